@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from squadlens import schema
-from squadlens.plans import reports, rows, validation
+from squadlens.plans import players, reports, rows, validation
 from squadlens.session import scratch_folder
 from squadlens.sources.tables import position_groups, roster
 
@@ -146,3 +146,75 @@ def striker_top_skills(spark: SparkSession, folder: str) -> DataFrame:
 
 def position_group_profile(spark: SparkSession, folder: str) -> DataFrame:
     return reports.position_group_profile(roster(spark, folder), position_groups(spark, folder))
+
+
+# Player-level jobs
+def _day_rows(spark: SparkSession, folder: str) -> DataFrame:
+    return players.day_rows_of(roster(spark, folder))
+
+
+def latest_roster_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge every delivered row into a current-state table and return it."""
+    out = scratch_folder(spark, "current_state")
+    path = players.write_current_state(players.upsert_latest(None, roster(spark, folder)), out)
+    return spark.read.parquet(path)
+
+
+def player_history_scd2(spark: SparkSession, folder: str) -> DataFrame:
+    return players.versions(_day_rows(spark, folder))
+
+
+def club_transfers(spark: SparkSession, folder: str) -> DataFrame:
+    return players.club_transfers(_day_rows(spark, folder))
+
+
+def roster_churn(spark: SparkSession, folder: str) -> DataFrame:
+    return players.roster_churn(roster(spark, folder))
+
+
+def wage_drift(spark: SparkSession, folder: str) -> DataFrame:
+    return players.wage_drift(_day_rows(spark, folder))
+
+
+def player_rating_progress(spark: SparkSession, folder: str) -> DataFrame:
+    return players.player_rating_progress(_day_rows(spark, folder))
+
+
+def late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
+    return players.late_arrivals(roster(spark, folder))
+
+
+def club_rating_trend(spark: SparkSession, folder: str) -> DataFrame:
+    return players.club_rating_trend(_day_rows(spark, folder))
+
+
+def potential_gap_leaders(spark: SparkSession, folder: str) -> DataFrame:
+    return players.potential_gap_leaders(_day_rows(spark, folder))
+
+
+def loan_report(spark: SparkSession, folder: str) -> DataFrame:
+    return players.loan_report(_day_rows(spark, folder))
+
+
+def contract_expiry(spark: SparkSession, folder: str) -> DataFrame:
+    return players.contract_expiry(_day_rows(spark, folder))
+
+
+def age_band_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return players.age_band_profile(_day_rows(spark, folder))
+
+
+def jersey_clashes(spark: SparkSession, folder: str) -> DataFrame:
+    return players.jersey_clashes(_day_rows(spark, folder))
+
+
+def shared_player_ids(spark: SparkSession, folder: str) -> DataFrame:
+    return players.shared_player_ids(roster(spark, folder))
+
+
+def foot_by_nation(spark: SparkSession, folder: str) -> DataFrame:
+    return players.foot_by_nation(_day_rows(spark, folder))
+
+
+def name_variants(spark: SparkSession, folder: str) -> DataFrame:
+    return players.name_variants(roster(spark, folder))

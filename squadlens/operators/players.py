@@ -11,13 +11,12 @@ from pyspark.sql import functions as F
 def player_day_rows(df: DataFrame, key: str = "rownum", day: str = "snapshot_date") -> DataFrame:
     """One row per (key, day): the latest received_at, then the largest wage text.
 
-    Rows with a null key are ignored. A null wage sorts smallest. The window is
-    partitioned by player and day, groups of a handful of rows, so no partition
-    grows with a hot club or nation.
+    Rows with a null key are ignored. A null wage sorts smallest; rows still
+    tied are ordered by their remaining columns, so the pick is repeatable. The
+    window is partitioned by player and day, groups of a handful of rows, so no
+    partition grows with a hot club or nation.
     """
-    w = Window.partitionBy(key, day).orderBy(
-        F.col("received_at").desc_nulls_last(), F.col("wage").desc_nulls_last()
-    )
+    w = Window.partitionBy(key, day).orderBy(*pick_order(df.columns, [key, day]))
     return (
         df.where(F.col(key).isNotNull())
         .withColumn("_pick", F.row_number().over(w))
@@ -26,6 +25,20 @@ def player_day_rows(df: DataFrame, key: str = "rownum", day: str = "snapshot_dat
     )
 
 
+def pick_order(columns: Sequence[str], partition: Sequence[str]) -> list[Column]:
+    """Latest arrival, then largest wage text (null smallest), then the other columns."""
+    first = ["received_at", "wage"]
+    rest = [c for c in columns if c not in first and c not in partition]
+    return [F.col(c).desc_nulls_last() for c in first if c in columns] + [F.col(c).asc_nulls_first() for c in rest]
+
+
+def pick_order_sql(columns: Sequence[str], partition: Sequence[str]) -> str:
+    """The same order as `pick_order`, as a DuckDB ORDER BY list."""
+    first = ["received_at", "wage"]
+    rest = [c for c in columns if c not in first and c not in partition]
+    return ", ".join([f"{c} DESC NULLS LAST" for c in first] + [f"{c} ASC NULLS FIRST" for c in rest])
+
+
 def latest_day(df: DataFrame, day: str = "snapshot_date") -> DataFrame:
     """The rows of the latest day in the table (a one-value aggregate, then a filter)."""
     last = df.agg(F.max(day).alias("_last_day"))
