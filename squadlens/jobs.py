@@ -9,11 +9,14 @@ read of what they wrote.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from squadlens import schema
-from squadlens.plans import players, reports, rows, validation
+from squadlens.functions.dates import stamp_for_day
+from squadlens.plans import ingest, players, reports, rows, validation
 from squadlens.session import scratch_folder
-from squadlens.sources.tables import position_groups, roster
+from squadlens.sources import csv_lines, history
+from squadlens.sources.tables import position_groups, read_table, roster
 
 
 def _codes(spark: SparkSession, folder: str, group: str) -> list[str]:
@@ -218,3 +221,70 @@ def foot_by_nation(spark: SparkSession, folder: str) -> DataFrame:
 
 def name_variants(spark: SparkSession, folder: str) -> DataFrame:
     return players.name_variants(roster(spark, folder))
+
+
+# Ingest and landed history
+def _history_table(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "roster_history")
+
+
+def incremental_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Land the latest delivered day's new rows as a batch over the landed history."""
+    root = scratch_folder(spark, "history")
+    return ingest.ingest_day(roster(spark, folder), _history_table(spark, folder), root, f"{root}_quarantine")
+
+
+def ingest_backfill_all_days(spark: SparkSession, folder: str) -> DataFrame:
+    """Replay every delivered day, in date order, over the landed history."""
+    root = scratch_folder(spark, "history")
+    return ingest.backfill(roster(spark, folder), _history_table(spark, folder), root, f"{root}_quarantine")
+
+
+def ingest_resume_after_stop(spark: SparkSession, folder: str) -> DataFrame:
+    """Replay every day after hiding the batch of the run that stopped part-way."""
+    root = scratch_folder(spark, "history")
+    return ingest.resume_after_stop(
+        roster(spark, folder), _history_table(spark, folder), read_table(spark, folder, "batch_log"),
+        root, f"{root}_quarantine",
+    )
+
+
+def history_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Land the history table's batches as CSV batch folders, then read them all back."""
+    root = scratch_folder(spark, "history")
+    history.write_batches(_history_table(spark, folder), root)
+    return history.read_history(spark, root)
+
+
+def history_consolidate(spark: SparkSession, folder: str) -> DataFrame:
+    return ingest.history_consolidate(_history_table(spark, folder))
+
+
+def batch_audit(spark: SparkSession, folder: str) -> DataFrame:
+    return ingest.batch_audit(_history_table(spark, folder), read_table(spark, folder, "batch_log"))
+
+
+def batch_csv_sink(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the latest day's rows as a CSV batch folder and read them back as text."""
+    root = scratch_folder(spark, "batches")
+    rows_ = roster(spark, folder)
+    day = rows_.agg(F.max("snapshot_date")).first()[0]
+    stamp = stamp_for_day(day)
+    history.write_batch(rows_.where(F.col("snapshot_date") == F.lit(day)), root, stamp)
+    return history.read_history(spark, root)
+
+
+# Raw CSV lines
+def snapshot_csv_parse(spark: SparkSession, folder: str) -> DataFrame:
+    """Parse each file's lines into typed rows; malformed lines go to a quarantine."""
+    good, bad = csv_lines.parse_lines(read_table(spark, folder, "snapshot_lines"))
+    csv_lines.write_malformed(bad, scratch_folder(spark, "malformed_lines"))
+    return good
+
+
+def csv_scan_strings(spark: SparkSession, folder: str) -> DataFrame:
+    return csv_lines.scan_strings(read_table(spark, folder, "snapshot_lines"))
+
+
+def csv_scan_inferred(spark: SparkSession, folder: str) -> DataFrame:
+    return csv_lines.infer_types(csv_lines.scan_strings(read_table(spark, folder, "snapshot_lines")))
