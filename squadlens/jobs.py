@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from squadlens import schema
 from squadlens.functions.dates import stamp_for_day
-from squadlens.plans import ingest, players, reports, rows, validation
+from squadlens.plans import approx, ingest, models, players, reports, rows, validation
 from squadlens.session import scratch_folder
 from squadlens.sources import csv_lines, history
 from squadlens.sources.tables import position_groups, read_table, roster
@@ -288,3 +288,49 @@ def csv_scan_strings(spark: SparkSession, folder: str) -> DataFrame:
 
 def csv_scan_inferred(spark: SparkSession, folder: str) -> DataFrame:
     return csv_lines.infer_types(csv_lines.scan_strings(read_table(spark, folder, "snapshot_lines")))
+
+
+# Networks, peers and models
+def transfer_network_components(spark: SparkSession, folder: str) -> DataFrame:
+    return players.transfer_network_components(_day_rows(spark, folder))
+
+
+def similar_players(spark: SparkSession, folder: str) -> DataFrame:
+    return players.similar_players(_day_rows(spark, folder))
+
+
+def value_model_fit(spark: SparkSession, folder: str) -> DataFrame:
+    return models.value_model_fit(_day_rows(spark, folder))
+
+
+def undervalued_players(spark: SparkSession, folder: str) -> DataFrame:
+    return models.undervalued_players(_day_rows(spark, folder))
+
+
+def wage_outliers(spark: SparkSession, folder: str) -> DataFrame:
+    return models.wage_outliers(_day_rows(spark, folder))
+
+
+def skill_correlation(spark: SparkSession, folder: str) -> DataFrame:
+    return models.skill_correlation(_day_rows(spark, folder))
+
+
+def skill_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    return models.skill_clusters(_day_rows(spark, folder))
+
+
+def position_classifier(spark: SparkSession, folder: str) -> DataFrame:
+    return models.position_classifier(_day_rows(spark, folder))
+
+
+# Estimates
+def approx_players_by_nation(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_players_by_nation(roster(spark, folder))
+
+
+def approx_wage_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_wage_quantiles(roster(spark, folder))
+
+
+def approx_frequent_nations(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_frequent_nations(roster(spark, folder))

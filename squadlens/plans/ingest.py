@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from squadlens import schema
 from squadlens.functions.dates import batch_stamp, stamp_for_day
+from squadlens.session import cut_lineage
 from squadlens.sources.history import BATCH, history_keys, write_batch, write_batches
 
 DAY = "snapshot_date"
@@ -62,7 +63,7 @@ def ingest_day(
     stamp = batch_id or stamp_for_day(day)
     todays = incoming.where(F.col(DAY) == F.lit(day))
     write_quarantine(todays, quarantine)
-    delta = _landed_form(new_rows(todays, history_keys(history)), stamp).checkpoint(eager=True)
+    delta = cut_lineage(_landed_form(new_rows(todays, history_keys(history)), stamp))
     if not delta.isEmpty():
         write_batch(delta, root, stamp)
     return delta
@@ -91,7 +92,7 @@ def backfill(incoming: DataFrame, history: DataFrame, root: str, quarantine: str
     """
     write_quarantine(incoming, quarantine)
     stamp = F.date_format(F.col(DAY).cast("timestamp_ntz"), "yyyyMMdd000000")
-    landed = _landed_form(first_landing_rows(incoming, history_keys(history)), stamp).checkpoint(eager=True)
+    landed = cut_lineage(_landed_form(first_landing_rows(incoming, history_keys(history)), stamp))
     write_batches(landed, root)
     return landed
 

@@ -18,7 +18,9 @@ from pyspark.sql import types as T
 from squadlens.functions.dates import contract_end_year
 from squadlens.functions.money import parse_money
 from squadlens import schema
-from squadlens.operators.players import pick_order, pick_order_sql, player_day_rows
+from squadlens.operators.graph import connected_components
+from squadlens.operators.neighbours import k_nearest
+from squadlens.operators.players import latest_day, pick_order, pick_order_sql, player_day_rows
 from squadlens.plans.sql_money import money
 
 DAY = "snapshot_date"
@@ -449,3 +451,23 @@ def name_variants(roster: DataFrame) -> DataFrame:
 def day_rows_of(roster: DataFrame) -> DataFrame:
     """A player's row for each day (the shared first step of these jobs)."""
     return player_day_rows(roster)
+
+
+# ----------------------------------------------------------- networks, peers
+
+def transfer_network_components(day_rows: DataFrame) -> DataFrame:
+    """Clubs grouped into networks linked by players who moved between them."""
+    nodes = day_rows.where(F.col("club").isNotNull()).select(F.col("club").alias("node")).distinct()
+    moves = club_transfers(day_rows).where(F.col("from_club").isNotNull() & F.col("to_club").isNotNull())
+    edges = moves.select(F.col("from_club").alias("src"), F.col("to_club").alias("dst"))
+    comps = connected_components(nodes, edges)
+    return comps.select(F.col("node").alias("club"), "component", "component_size")
+
+
+def similar_players(day_rows: DataFrame, k: int = 5) -> DataFrame:
+    """For each player of the latest day, the k players with the closest skill ratings."""
+    rows = latest_day(day_rows)
+    complete = F.lit(True)
+    for s in schema.SKILLS:
+        complete = complete & F.col(s).isNotNull()
+    return k_nearest(rows.where(complete).select(KEY, *schema.SKILLS), KEY, schema.SKILLS, k)

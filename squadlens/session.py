@@ -28,3 +28,13 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_folder(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder path under the checkpoint root for one run."""
     return f"{checkpoint_root(spark)}/squadlens/{name}-{uuid.uuid4().hex}"
+
+
+def cut_lineage(df):
+    """Checkpoint a DataFrame to the shared checkpoint folder and return it.
+
+    The result no longer depends on its inputs: it survives lost executors and
+    stays fixed even if the inputs change afterwards.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
