@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from squadlens import schema
 from squadlens.functions.dates import stamp_for_day
-from squadlens.plans import approx, ingest, models, players, reports, rows, validation
+from squadlens.plans import approx, export, ingest, models, players, reports, rows, validation
+from squadlens.plans import daily_run as daily
 from squadlens.session import scratch_folder
 from squadlens.sources import csv_lines, history
 from squadlens.sources.tables import position_groups, read_table, roster
@@ -334,3 +335,18 @@ def approx_wage_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_frequent_nations(spark: SparkSession, folder: str) -> DataFrame:
     return approx.approx_frequent_nations(roster(spark, folder))
+
+
+# Export and the daily run
+def roster_export(spark: SparkSession, folder: str) -> DataFrame:
+    """The nine-column export table of every delivered row (cleaned, then typed)."""
+    return export.roster_export(rows.clean_roster(roster(spark, folder)))
+
+
+def daily_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the latest delivered day end to end and return the summary of its outputs."""
+    run = scratch_folder(spark, "daily_run")
+    return daily.run_day(
+        roster(spark, folder), _history_table(spark, folder), position_groups(spark, folder),
+        run, f"{run}/history",
+    )
