@@ -33,8 +33,11 @@ def split_fields(line: Column) -> Column:
     def unquote(f: Column) -> Column:
         quoted = f.startswith('"') & f.endswith('"') & (F.length(f) >= 2)
         inner = f.substr(F.lit(2), F.length(f) - 2)
-        text = F.when(quoted, F.regexp_replace(inner, '""', '"')).otherwise(f)
-        return F.when(text != "", text)
+        return (
+            F.when((f == "") | (f == '""'), F.lit(None).cast("string"))
+            .when(quoted, F.regexp_replace(inner, '""', '"'))
+            .otherwise(f)
+        )
 
     return F.transform(raw, unquote)
 
@@ -50,11 +53,17 @@ def feed_name(header_cell: Column) -> Column:
 
 
 def headers(lines: DataFrame) -> DataFrame:
-    """One row per file: its header line as an array of roster column names."""
+    """One row per file: its header as roster column names, and where each roster column sits.
+
+    `_idx[i]` is the 1-based field position of roster column i in the file, or
+    0 if the file lacks it; it is computed once per file, not once per line.
+    """
     first = lines.where(F.col(LINE_NO) == 1).select(
         FILE, F.regexp_replace(F.col(LINE), f"^{BOM}", "").alias("_h")
     )
-    return first.select(FILE, F.transform(split_fields(F.col("_h")), feed_name).alias("_header"))
+    named = first.select(FILE, F.transform(split_fields(F.col("_h")), feed_name).alias("_header"))
+    idx = F.array(*[F.array_position(F.col("_header"), F.lit(c)).cast("int") for c in schema.FEED_COLUMNS])
+    return named.select(FILE, F.size("_header").alias("_width"), idx.alias("_idx"))
 
 
 def bound_lines(lines: DataFrame) -> DataFrame:
@@ -63,12 +72,12 @@ def bound_lines(lines: DataFrame) -> DataFrame:
         FILE, LINE_NO, LINE, split_fields(F.col(LINE)).alias("_fields")
     )
     joined = data.join(headers(lines), FILE, "inner")
-    return joined.withColumn("_well_formed", F.size("_fields") == F.size("_header"))
+    return joined.withColumn("_well_formed", F.size("_fields") == F.col("_width"))
 
 
 def _field(name: str) -> Column:
-    pos = F.array_position(F.col("_header"), F.lit(name))
-    return F.when(pos > 0, F.try_element_at(F.col("_fields"), pos.cast("int")))
+    pos = F.col("_idx")[schema.FEED_COLUMNS.index(name)]
+    return F.when(pos > 0, F.try_element_at(F.col("_fields"), pos))
 
 
 def _typed(name: str, text: Column) -> Column:
@@ -90,7 +99,7 @@ def parse_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     )
     bad = bound.where(~F.col("_well_formed")).select(
         FILE, LINE_NO, LINE,
-        F.size("_fields").alias("fields"), F.size("_header").alias("header_fields"),
+        F.size("_fields").alias("fields"), F.col("_width").alias("header_fields"),
     )
     return good, bad
 
