@@ -153,8 +153,8 @@ def position_group_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # Player-level jobs
-def _day_rows(spark: SparkSession, folder: str) -> DataFrame:
-    return players.day_rows_of(roster(spark, folder))
+def _day_rows(spark: SparkSession, folder: str, columns: list[str]) -> DataFrame:
+    return players.day_rows_of(roster(spark, folder), columns)
 
 
 def latest_roster_upsert(spark: SparkSession, folder: str) -> DataFrame:
@@ -165,11 +165,11 @@ def latest_roster_upsert(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def player_history_scd2(spark: SparkSession, folder: str) -> DataFrame:
-    return players.versions(_day_rows(spark, folder))
+    return players.versions(_day_rows(spark, folder, players.VERSION_COLUMNS))
 
 
 def club_transfers(spark: SparkSession, folder: str) -> DataFrame:
-    return players.club_transfers(_day_rows(spark, folder))
+    return players.club_transfers(_day_rows(spark, folder, players.TRANSFER_COLUMNS))
 
 
 def roster_churn(spark: SparkSession, folder: str) -> DataFrame:
@@ -177,11 +177,11 @@ def roster_churn(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def wage_drift(spark: SparkSession, folder: str) -> DataFrame:
-    return players.wage_drift(_day_rows(spark, folder))
+    return players.wage_drift(_day_rows(spark, folder, players.DRIFT_COLUMNS))
 
 
 def player_rating_progress(spark: SparkSession, folder: str) -> DataFrame:
-    return players.player_rating_progress(_day_rows(spark, folder))
+    return players.player_rating_progress(_day_rows(spark, folder, players.PROGRESS_COLUMNS))
 
 
 def late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
@@ -189,27 +189,27 @@ def late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def club_rating_trend(spark: SparkSession, folder: str) -> DataFrame:
-    return players.club_rating_trend(_day_rows(spark, folder))
+    return players.club_rating_trend(_day_rows(spark, folder, players.TREND_COLUMNS))
 
 
 def potential_gap_leaders(spark: SparkSession, folder: str) -> DataFrame:
-    return players.potential_gap_leaders(_day_rows(spark, folder))
+    return players.potential_gap_leaders(_day_rows(spark, folder, players.GAP_COLUMNS))
 
 
 def loan_report(spark: SparkSession, folder: str) -> DataFrame:
-    return players.loan_report(_day_rows(spark, folder))
+    return players.loan_report(_day_rows(spark, folder, players.LOAN_COLUMNS))
 
 
 def contract_expiry(spark: SparkSession, folder: str) -> DataFrame:
-    return players.contract_expiry(_day_rows(spark, folder))
+    return players.contract_expiry(_day_rows(spark, folder, players.CONTRACT_COLUMNS))
 
 
 def age_band_profile(spark: SparkSession, folder: str) -> DataFrame:
-    return players.age_band_profile(_day_rows(spark, folder))
+    return players.age_band_profile(_day_rows(spark, folder, players.AGE_BAND_COLUMNS))
 
 
 def jersey_clashes(spark: SparkSession, folder: str) -> DataFrame:
-    return players.jersey_clashes(_day_rows(spark, folder))
+    return players.jersey_clashes(_day_rows(spark, folder, players.JERSEY_COLUMNS))
 
 
 def shared_player_ids(spark: SparkSession, folder: str) -> DataFrame:
@@ -217,7 +217,7 @@ def shared_player_ids(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def foot_by_nation(spark: SparkSession, folder: str) -> DataFrame:
-    return players.foot_by_nation(_day_rows(spark, folder))
+    return players.foot_by_nation(_day_rows(spark, folder, players.FOOT_COLUMNS))
 
 
 def name_variants(spark: SparkSession, folder: str) -> DataFrame:
@@ -293,35 +293,35 @@ def csv_scan_inferred(spark: SparkSession, folder: str) -> DataFrame:
 
 # Networks, peers and models
 def transfer_network_components(spark: SparkSession, folder: str) -> DataFrame:
-    return players.transfer_network_components(_day_rows(spark, folder))
+    return players.transfer_network_components(_day_rows(spark, folder, players.TRANSFER_COLUMNS))
 
 
 def similar_players(spark: SparkSession, folder: str) -> DataFrame:
-    return players.similar_players(_day_rows(spark, folder))
+    return players.similar_players(_day_rows(spark, folder, players.SKILL_COLUMNS))
 
 
 def value_model_fit(spark: SparkSession, folder: str) -> DataFrame:
-    return models.value_model_fit(_day_rows(spark, folder))
+    return models.value_model_fit(_day_rows(spark, folder, models.VALUE_MODEL_COLUMNS))
 
 
 def undervalued_players(spark: SparkSession, folder: str) -> DataFrame:
-    return models.undervalued_players(_day_rows(spark, folder))
+    return models.undervalued_players(_day_rows(spark, folder, models.VALUE_MODEL_COLUMNS))
 
 
 def wage_outliers(spark: SparkSession, folder: str) -> DataFrame:
-    return models.wage_outliers(_day_rows(spark, folder))
+    return models.wage_outliers(_day_rows(spark, folder, models.OUTLIER_COLUMNS))
 
 
 def skill_correlation(spark: SparkSession, folder: str) -> DataFrame:
-    return models.skill_correlation(_day_rows(spark, folder))
+    return models.skill_correlation(_day_rows(spark, folder, players.SKILL_COLUMNS))
 
 
 def skill_clusters(spark: SparkSession, folder: str) -> DataFrame:
-    return models.skill_clusters(_day_rows(spark, folder))
+    return models.skill_clusters(_day_rows(spark, folder, models.PROFILE_COLUMNS))
 
 
 def position_classifier(spark: SparkSession, folder: str) -> DataFrame:
-    return models.position_classifier(_day_rows(spark, folder))
+    return models.position_classifier(_day_rows(spark, folder, models.PROFILE_COLUMNS))
 
 
 # Estimates

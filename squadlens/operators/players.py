@@ -8,14 +8,23 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def player_day_rows(df: DataFrame, key: str = "rownum", day: str = "snapshot_date") -> DataFrame:
+def player_day_rows(
+    df: DataFrame, key: str = "rownum", day: str = "snapshot_date", columns: Sequence[str] | None = None
+) -> DataFrame:
     """One row per (key, day): the latest received_at, then the largest wage text.
 
+    With `columns`, only those columns (besides key, day, arrival and wage)
+    are kept before the shuffle, and remaining ties are broken on them; a job
+    that reads five columns then shuffles five columns, not the whole row.
+
     Rows with a null key are ignored. A null wage sorts smallest; rows still
     tied are ordered by their remaining columns, so the pick is repeatable. The
     window is partitioned by player and day, groups of a handful of rows, so no
     partition grows with a hot club or nation.
     """
+    if columns is not None:
+        wanted = {key, day, "received_at", "wage", *columns}
+        df = df.select(*[c for c in df.columns if c in wanted])
     w = Window.partitionBy(key, day).orderBy(*pick_order(df.columns, [key, day]))
     return (
         df.where(F.col(key).isNotNull())

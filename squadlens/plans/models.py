@@ -19,13 +19,18 @@ from pyspark.sql import functions as F
 from squadlens import schema
 from squadlens.functions.money import parse_money
 from squadlens.operators.players import aggregate_on_rows, latest_day
-from squadlens.plans.players import PLAYER_DAY_ROWS_SQL
+from squadlens.plans.players import SKILL_COLUMNS, day_rows_sql
 from squadlens.plans.sql_money import money
 
 DAY = "snapshot_date"
 KEY = "rownum"
 FEATURES = ["overall", "potential", "age"]
 
+# Day-row columns each job reads (besides rownum, snapshot_date, received_at and wage).
+VALUE_MODEL_COLUMNS = ["name", "club", "value", *FEATURES]
+OUTLIER_COLUMNS = ["position"]
+PROFILE_COLUMNS = ["position", *SKILL_COLUMNS]
+
 
 # ------------------------------------------------------------ value model
 
@@ -121,7 +126,7 @@ def wage_outliers(day_rows: DataFrame, threshold: float = 3.0) -> DataFrame:
 
 
 WAGE_OUTLIERS_SQL = f"""
-WITH r AS (SELECT snapshot_date, rownum, position, {money('wage')} AS wage_amount FROM ({PLAYER_DAY_ROWS_SQL})),
+WITH r AS (SELECT snapshot_date, rownum, position, {money('wage')} AS wage_amount FROM ({day_rows_sql(OUTLIER_COLUMNS)})),
 s AS (SELECT *, avg(CAST(wage_amount AS DOUBLE)) OVER w AS position_mean, stddev_pop(CAST(wage_amount AS DOUBLE)) OVER w AS sd
       FROM r WHERE wage_amount IS NOT NULL WINDOW w AS (PARTITION BY snapshot_date, position))
 SELECT snapshot_date, rownum, position, wage_amount, position_mean, (CAST(wage_amount AS DOUBLE) - position_mean) / sd AS z
@@ -160,7 +165,7 @@ def skill_correlation(day_rows: DataFrame) -> DataFrame:
     )
 
 
-SKILL_CORRELATION_SQL = "WITH d AS (SELECT * FROM (" + PLAYER_DAY_ROWS_SQL + ") WHERE snapshot_date = (SELECT max(snapshot_date) FROM roster_snapshots))\n" + \
+SKILL_CORRELATION_SQL = "WITH d AS (SELECT * FROM (" + day_rows_sql(SKILL_COLUMNS) + ") WHERE snapshot_date = (SELECT max(snapshot_date) FROM roster_snapshots))\n" + \
     "\nUNION ALL\n".join(
         f"SELECT '{a}' AS skill_a, '{b}' AS skill_b, count(CASE WHEN {a} IS NOT NULL AND {b} IS NOT NULL THEN 1 END) AS pairs, "
         f"CASE WHEN count(CASE WHEN {a} IS NOT NULL AND {b} IS NOT NULL THEN 1 END) >= 2 AND NOT isnan(corr({a}, {b})) THEN corr({a}, {b}) END AS correlation FROM d"

@@ -26,15 +26,39 @@ from squadlens.plans.sql_money import money
 DAY = "snapshot_date"
 KEY = "rownum"
 
-# DuckDB form of a player's row for a day, shared by the reference SQL below.
-PLAYER_DAY_ROWS_SQL = f"""
+
+def day_rows_sql(columns: list[str] | None = None) -> str:
+    """DuckDB form of a player's row for a day, narrowed to `columns` as `day_rows_of` does."""
+    if columns is None:
+        cols = list(schema.ROSTER_COLUMNS)
+    else:
+        wanted = {KEY, DAY, "received_at", "wage", *columns}
+        cols = [c for c in schema.ROSTER_COLUMNS if c in wanted]
+    return f"""
 SELECT * EXCLUDE (_pick) FROM (
-  SELECT *, row_number() OVER (PARTITION BY rownum, snapshot_date
-                               ORDER BY {pick_order_sql(schema.ROSTER_COLUMNS, [KEY, DAY])}) AS _pick
+  SELECT {", ".join(cols)}, row_number() OVER (PARTITION BY rownum, snapshot_date
+                               ORDER BY {pick_order_sql(cols, [KEY, DAY])}) AS _pick
   FROM roster_snapshots WHERE rownum IS NOT NULL) WHERE _pick = 1
 """
 
 
+PLAYER_DAY_ROWS_SQL = day_rows_sql()
+
+# Day-row columns each job reads (besides rownum, snapshot_date, received_at and wage).
+VERSION_COLUMNS = ["club", "overall"]
+TRANSFER_COLUMNS = ["club"]
+DRIFT_COLUMNS: list[str] = []
+PROGRESS_COLUMNS = ["overall", "potential"]
+TREND_COLUMNS = ["club", "overall"]
+GAP_COLUMNS = ["name", "age", "overall", "potential"]
+LOAN_COLUMNS = ["loaned_from", "club"]
+CONTRACT_COLUMNS = ["club", "contract_valid_until", "loaned_from"]
+AGE_BAND_COLUMNS = ["age", "overall", "potential"]
+JERSEY_COLUMNS = ["club", "jersey_number"]
+FOOT_COLUMNS = ["nationality", "preferred_foot"]
+SKILL_COLUMNS = list(schema.SKILLS)
+
+
 # ------------------------------------------------------------- current state
 
 def latest_rows(rows: DataFrame) -> DataFrame:
@@ -124,7 +148,7 @@ def merge_versions(existing: DataFrame, new_day_rows: DataFrame, attributes: lis
 
 
 PLAYER_HISTORY_SCD2_SQL = f"""
-WITH d AS (SELECT rownum, snapshot_date, club, wage, overall FROM ({PLAYER_DAY_ROWS_SQL})),
+WITH d AS (SELECT rownum, snapshot_date, club, wage, overall FROM ({day_rows_sql(VERSION_COLUMNS)})),
 f AS (SELECT *, CASE WHEN row_number() OVER w = 1 THEN 1
                      WHEN club IS DISTINCT FROM lag(club) OVER w OR wage IS DISTINCT FROM lag(wage) OVER w
                        OR overall IS DISTINCT FROM lag(overall) OVER w THEN 1 ELSE 0 END AS n
@@ -151,7 +175,7 @@ def club_transfers(day_rows: DataFrame) -> DataFrame:
 
 CLUB_TRANSFERS_SQL = f"""
 WITH d AS (SELECT rownum, snapshot_date, club, lag(club) OVER w AS from_club, row_number() OVER w AS n
-           FROM ({PLAYER_DAY_ROWS_SQL}) WINDOW w AS (PARTITION BY rownum ORDER BY snapshot_date))
+           FROM ({day_rows_sql(TRANSFER_COLUMNS)}) WINDOW w AS (PARTITION BY rownum ORDER BY snapshot_date))
 SELECT rownum, snapshot_date, from_club, club AS to_club FROM d WHERE n > 1 AND club IS DISTINCT FROM from_club
 """
 
@@ -220,9 +244,9 @@ def player_rating_progress(day_rows: DataFrame) -> DataFrame:
     return out.withColumn("overall_gain", F.col("last_overall") - F.col("first_overall"))
 
 
-def _first_last_sql(cols: str) -> str:
+def _first_last_sql(cols: str, day_cols: list[str]) -> str:
     return f"""
-WITH d AS ({PLAYER_DAY_ROWS_SQL}),
+WITH d AS ({day_rows_sql(day_cols)}),
 b AS (SELECT rownum, min(snapshot_date) AS first_day, max(snapshot_date) AS last_day, count(*) AS days_present FROM d GROUP BY 1)
 SELECT b.*, {cols}
 FROM b JOIN d f ON f.rownum = b.rownum AND f.snapshot_date = b.first_day
@@ -232,14 +256,15 @@ FROM b JOIN d f ON f.rownum = b.rownum AND f.snapshot_date = b.first_day
 WAGE_DRIFT_SQL = (
     "SELECT rownum, first_day, last_day, CAST(days_present AS INT) AS days_present, first_wage, last_wage, "
     "last_wage - first_wage AS wage_change FROM ("
-    + _first_last_sql(f"{money('f.wage')} AS first_wage, {money('l.wage')} AS last_wage")
+    + _first_last_sql(f"{money('f.wage')} AS first_wage, {money('l.wage')} AS last_wage", DRIFT_COLUMNS)
     + ")"
 )
 PLAYER_RATING_PROGRESS_SQL = (
     "SELECT rownum, first_day, last_day, first_overall, last_overall, first_potential, "
     "last_potential, last_overall - first_overall AS overall_gain FROM ("
     + _first_last_sql(
-        "f.overall AS first_overall, l.overall AS last_overall, f.potential AS first_potential, l.potential AS last_potential"
+        "f.overall AS first_overall, l.overall AS last_overall, f.potential AS first_potential, l.potential AS last_potential",
+        PROGRESS_COLUMNS,
     )
     + ")"
 )
@@ -280,7 +305,7 @@ def club_rating_trend(day_rows: DataFrame) -> DataFrame:
 
 
 CLUB_RATING_TREND_SQL = f"""
-WITH g AS (SELECT snapshot_date, club, count(rownum) AS players, avg(overall) AS avg_overall FROM ({PLAYER_DAY_ROWS_SQL}) GROUP BY 1, 2)
+WITH g AS (SELECT snapshot_date, club, count(rownum) AS players, avg(overall) AS avg_overall FROM ({day_rows_sql(TREND_COLUMNS)}) GROUP BY 1, 2)
 SELECT *, lag(avg_overall) OVER w AS prev_avg_overall, avg_overall - lag(avg_overall) OVER w AS change
 FROM g WINDOW w AS (PARTITION BY club ORDER BY snapshot_date)
 """
@@ -307,7 +332,7 @@ def potential_gap_leaders(day_rows: DataFrame, max_age: int = 23, k: int = 10) -
 
 POTENTIAL_GAP_LEADERS_SQL = f"""
 WITH c AS (SELECT snapshot_date, rownum, name, age, overall, potential, potential - overall AS gap
-           FROM ({PLAYER_DAY_ROWS_SQL}) WHERE age <= 23 AND overall IS NOT NULL AND potential IS NOT NULL),
+           FROM ({day_rows_sql(GAP_COLUMNS)}) WHERE age <= 23 AND overall IS NOT NULL AND potential IS NOT NULL),
 r AS (SELECT *, CAST(rank() OVER (PARTITION BY snapshot_date ORDER BY gap DESC) AS INT) AS rank FROM c)
 SELECT * FROM r WHERE rank <= 10
 """
@@ -327,7 +352,7 @@ def loan_report(day_rows: DataFrame) -> DataFrame:
 
 LOAN_REPORT_SQL = f"""
 SELECT snapshot_date, trim(loaned_from) AS loaned_from, count(rownum) AS players, count(DISTINCT club) AS borrowing_clubs
-FROM ({PLAYER_DAY_ROWS_SQL}) WHERE loaned_from IS NOT NULL AND trim(loaned_from) <> '' GROUP BY 1, 2
+FROM ({day_rows_sql(LOAN_COLUMNS)}) WHERE loaned_from IS NOT NULL AND trim(loaned_from) <> '' GROUP BY 1, 2
 """
 
 
@@ -343,7 +368,7 @@ SELECT snapshot_date, club,
        CASE WHEN regexp_matches(trim(contract_valid_until), '(^|[^0-9])[0-9]{{4}}$')
             THEN CAST(right(trim(contract_valid_until), 4) AS INT) END AS end_year,
        count(rownum) AS players, count(loaned_from) AS on_loan
-FROM ({PLAYER_DAY_ROWS_SQL}) GROUP BY 1, 2, 3
+FROM ({day_rows_sql(CONTRACT_COLUMNS)}) GROUP BY 1, 2, 3
 """
 
 
@@ -358,7 +383,7 @@ def age_band_profile(day_rows: DataFrame, band: int = 5) -> DataFrame:
 AGE_BAND_PROFILE_SQL = f"""
 SELECT snapshot_date, CAST(floor(age / 5) * 5 AS INT) AS band_start, count(rownum) AS players,
        avg(overall) AS avg_overall, avg(potential) AS avg_potential
-FROM ({PLAYER_DAY_ROWS_SQL}) GROUP BY 1, 2
+FROM ({day_rows_sql(AGE_BAND_COLUMNS)}) GROUP BY 1, 2
 """
 
 
@@ -374,7 +399,7 @@ def jersey_clashes(day_rows: DataFrame) -> DataFrame:
 
 JERSEY_CLASHES_SQL = f"""
 SELECT snapshot_date, club, jersey_number, count(rownum) AS players, list_sort(list(rownum)) AS rownums
-FROM ({PLAYER_DAY_ROWS_SQL}) WHERE club IS NOT NULL AND jersey_number IS NOT NULL
+FROM ({day_rows_sql(JERSEY_COLUMNS)}) WHERE club IS NOT NULL AND jersey_number IS NOT NULL
 GROUP BY 1, 2, 3 HAVING count(rownum) >= 2
 """
 
@@ -414,7 +439,7 @@ SELECT snapshot_date, nationality,
        count(CASE WHEN lower(trim(preferred_foot)) = 'right' THEN 1 END) AS right_footed,
        count(CASE WHEN preferred_foot IS NULL OR lower(trim(preferred_foot)) NOT IN ('left', 'right') THEN 1 END) AS other_foot,
        count(CASE WHEN lower(trim(preferred_foot)) = 'left' THEN 1 END) / count(*) AS left_share
-FROM ({PLAYER_DAY_ROWS_SQL}) GROUP BY 1, 2
+FROM ({day_rows_sql(FOOT_COLUMNS)}) GROUP BY 1, 2
 """
 
 
@@ -448,9 +473,9 @@ def name_variants(roster: DataFrame) -> DataFrame:
     )
 
 
-def day_rows_of(roster: DataFrame) -> DataFrame:
-    """A player's row for each day (the shared first step of these jobs)."""
-    return player_day_rows(roster)
+def day_rows_of(roster: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """A player's row for each day (the shared first step of these jobs), narrowed to `columns`."""
+    return player_day_rows(roster, columns=columns)
 
 
 # ----------------------------------------------------------- networks, peers

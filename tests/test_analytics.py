@@ -10,8 +10,8 @@ from squadlens.plans import models, players
 from tests.oracle import assert_same, duck
 
 
-def _day_rows_pdf(spark, folder):
-    return players.day_rows_of(spark.read.parquet(f"{folder}/roster_snapshots.parquet")).toPandas()
+def _day_rows_pdf(spark, folder, columns):
+    return players.day_rows_of(spark.read.parquet(f"{folder}/roster_snapshots.parquet"), columns).toPandas()
 
 
 @pytest.mark.parametrize("folder_name", ["sf0.001", "odd"])
@@ -26,7 +26,7 @@ def test_matches_reference_sql(spark, data_root, folder_name, job, sql):
 @pytest.mark.parametrize("folder_name", ["sf0.001", "odd"])
 def test_similar_players_equals_brute_force(spark, data_root, folder_name):
     folder = f"{data_root}/{folder_name}"
-    pdf = _day_rows_pdf(spark, folder)
+    pdf = _day_rows_pdf(spark, folder, players.SKILL_COLUMNS)
     pdf = pdf[pdf["snapshot_date"] == pdf["snapshot_date"].max()].dropna(subset=schema.SKILLS)
     keys = pdf["rownum"].to_numpy(np.int64)
     x = pdf[schema.SKILLS].to_numpy(np.int64)
@@ -48,7 +48,7 @@ def test_similar_players_across_many_partitions(spark, data_root, monkeypatch):
 
 def test_transfer_components_equal_union_find(spark, data_root):
     folder = f"{data_root}/odd"
-    pdf = _day_rows_pdf(spark, folder).sort_values(["rownum", "snapshot_date"])
+    pdf = _day_rows_pdf(spark, folder, players.TRANSFER_COLUMNS).sort_values(["rownum", "snapshot_date"])
     parent = {}
 
     def find(a):
@@ -82,7 +82,7 @@ def test_value_model_matches_numpy(spark, data_root):
     folder = f"{data_root}/sf0.01"
     got = jobs.value_model_fit(spark, folder).first()
     roster = spark.read.parquet(f"{folder}/roster_snapshots.parquet")
-    rows = models.value_training_rows(players.day_rows_of(roster)).select("value_millions", *models.FEATURES).toPandas()
+    rows = models.value_training_rows(players.day_rows_of(roster, models.VALUE_MODEL_COLUMNS)).select("value_millions", *models.FEATURES).toPandas()
     X = np.column_stack([np.ones(len(rows))] + [rows[f].to_numpy(float) for f in models.FEATURES])
     y = rows["value_millions"].to_numpy(float)
     coef, *_ = np.linalg.lstsq(X, y, rcond=None)
@@ -142,7 +142,7 @@ def test_approx_frequent_nations_thresholds(spark, data_root):
 def test_skill_clusters_cover_every_complete_player(spark, data_root):
     folder = f"{data_root}/sf0.01"
     out = jobs.skill_clusters(spark, folder)
-    pdf = _day_rows_pdf(spark, folder)
+    pdf = _day_rows_pdf(spark, folder, models.PROFILE_COLUMNS)
     pdf = pdf[pdf["snapshot_date"] == pdf["snapshot_date"].max()].dropna(subset=schema.SKILLS)
     rows = out.toPandas()
     assert sorted(rows["rownum"]) == sorted(pdf["rownum"])
