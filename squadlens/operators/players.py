@@ -26,11 +26,8 @@ def player_day_rows(
         wanted = {key, day, "received_at", "wage", *columns}
         df = df.select(*[c for c in df.columns if c in wanted])
     w = Window.partitionBy(key, day).orderBy(*pick_order(df.columns, [key, day]))
-    # Hash-partitioning on the player alone also satisfies later windows over a
-    # player's days, so the pick and e.g. a lag over days share one shuffle.
     return (
         df.where(F.col(key).isNotNull())
-        .repartition(key)
         .withColumn("_pick", F.row_number().over(w))
         .where(F.col("_pick") == 1)
         .drop("_pick")
