@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from squadlens import schema
@@ -74,12 +74,13 @@ def first_landing_rows(incoming: DataFrame, known_keys: DataFrame) -> DataFrame:
 
     Replaying days in date order, each landing adds its keys to the history,
     so a key lands exactly on its first delivered day (all of that day's rows
-    with it) unless it was known beforehand. The first day is a window minimum
-    over each key's rows, a small partition per player.
+    with it) unless it was known beforehand. The first day per key is a grouped
+    minimum (combined map-side) joined back on (key, day), so even a key with a
+    huge number of repeated rows never gathers them into one task.
     """
     keyed = incoming.where(F.col(KEY).isNotNull())
-    first = keyed.withColumn("_first_day", F.min(DAY).over(Window.partitionBy(KEY)))
-    firsts = first.where(F.col(DAY) == F.col("_first_day")).drop("_first_day")
+    first_days = keyed.groupBy(KEY).agg(F.min(DAY).alias(DAY))
+    firsts = keyed.join(first_days, [KEY, DAY], "left_semi")
     return new_rows(firsts, known_keys)
 
 

@@ -66,12 +66,23 @@ def headers(lines: DataFrame) -> DataFrame:
     return named.select(FILE, F.size("_header").alias("_width"), idx.alias("_idx"))
 
 
+# Headers are one row per delivered file; up to this many are broadcast to the
+# line scan, beyond it the join shuffles (adaptive execution splits a hot file).
+MAX_BROADCAST_FILES = 100_000
+
+
+def small_side(headers_df: DataFrame) -> DataFrame:
+    """Broadcast the per-file header table when its row count is checked small."""
+    n = headers_df.limit(MAX_BROADCAST_FILES + 1).count()
+    return F.broadcast(headers_df) if n <= MAX_BROADCAST_FILES else headers_df
+
+
 def bound_lines(lines: DataFrame) -> DataFrame:
     """Non-empty data lines with their fields, their file's header and a well-formed flag."""
     data = lines.where((F.col(LINE_NO) > 1) & (F.col(LINE) != "")).select(
         FILE, LINE_NO, LINE, split_fields(F.col(LINE)).alias("_fields")
     )
-    joined = data.join(headers(lines), FILE, "inner")
+    joined = data.join(small_side(headers(lines)), FILE, "inner")
     return joined.withColumn("_well_formed", F.size("_fields") == F.col("_width"))
 
 
