@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from squadlens import schema
-from squadlens.sources.history import path_exists
 
 LINES_SCHEMA = T.StructType([
     T.StructField("source_file", T.StringType(), True),
@@ -38,34 +38,45 @@ def batch_path(root: str, batch_id: int) -> str:
 
 
 def write_for_batch(df: DataFrame, root: str, batch_id: int) -> None:
-    """Write a micro-batch's output to its own folder, replacing a previous attempt."""
-    df.write.mode("overwrite").parquet(batch_path(root, batch_id))
+    """Write a micro-batch's output into a fresh attempt folder of its batch.
 
-
-def read_batches(spark: SparkSession, root: str, empty_schema: T.StructType | str, before: int | None = None) -> DataFrame:
-    """Union of the per-batch folders under `root` (only batches < `before` if given)."""
-    if not path_exists(spark, root):
-        return spark.createDataFrame([], empty_schema)
-    ids = sorted(int(b) for b in _batch_ids(spark, root))
-    if before is not None:
-        ids = [i for i in ids if i < before]
-    if not ids:
-        return spark.createDataFrame([], empty_schema)
-    return spark.read.parquet(*[batch_path(root, i) for i in ids])
+    A batch replayed after a failure writes another attempt with the same rows;
+    readers take one committed attempt per batch, so nothing is ever deleted
+    or counted twice.
+    """
+    df.write.mode("errorifexists").parquet(f"{batch_path(root, batch_id)}/attempt={uuid.uuid4().hex}")
 
 
-def _batch_ids(spark: SparkSession, root: str) -> list[str]:
+def _committed_attempts(spark: SparkSession, root: str) -> dict[int, str]:
+    """Batch id -> path of one attempt that finished writing (has `_SUCCESS`)."""
     jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(root)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    out = []
-    for st in fs.listStatus(p):
-        name = st.getPath().getName()
-        if st.isDirectory() and name.startswith("batch="):
-            out.append(name.split("=", 1)[1])
+    base = jvm.org.apache.hadoop.fs.Path(root)
+    fs = base.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    out: dict[int, str] = {}
+    if not fs.exists(base):
+        return out
+    for batch in fs.listStatus(base):
+        name = batch.getPath().getName()
+        if not (batch.isDirectory() and name.startswith("batch=")):
+            continue
+        done = sorted(
+            a.getPath().toString() for a in fs.listStatus(batch.getPath())
+            if a.isDirectory() and fs.exists(jvm.org.apache.hadoop.fs.Path(a.getPath(), "_SUCCESS"))
+        )
+        if done:
+            out[int(name.split("=", 1)[1])] = done[0]
     return out
 
 
+def read_batches(spark: SparkSession, root: str, empty_schema: T.StructType | str, before: int | None = None) -> DataFrame:
+    """Union of one committed attempt per batch under `root` (only batches < `before` if given)."""
+    attempts = _committed_attempts(spark, root)
+    paths = [p for b, p in sorted(attempts.items()) if before is None or b < before]
+    if not paths:
+        return spark.createDataFrame([], empty_schema)
+    return spark.read.schema(spark.createDataFrame([], empty_schema).schema).parquet(*paths)
+
+
 def run_until_caught_up(stream: DataFrame, checkpoint: str, handler: Callable[[DataFrame, int], None],
                         output_mode: str = "update") -> None:
     """Process everything available now, in micro-batches, then stop.
