@@ -117,27 +117,27 @@ def stream_stamp(df: DataFrame) -> DataFrame:
 
 
 # DuckDB statements of what the ingest jobs land, over the given tables.
-_HISTORY_KEYS_SQL = "SELECT DISTINCT TRY_CAST(trim(rownum) AS BIGINT) AS rownum FROM {h} WHERE TRY_CAST(trim(rownum) AS BIGINT) IS NOT NULL"
+HISTORY_KEYS_SQL = "SELECT DISTINCT TRY_CAST(trim(rownum) AS BIGINT) AS rownum FROM {h} WHERE TRY_CAST(trim(rownum) AS BIGINT) IS NOT NULL"
 _FEED = ", ".join(schema.FEED_COLUMNS)
 
 INCREMENTAL_INGEST_SQL = f"""
 SELECT strftime(snapshot_date, '%Y%m%d') || '000000' AS batch_id, {_FEED}
 FROM roster_snapshots
 WHERE snapshot_date = (SELECT max(snapshot_date) FROM roster_snapshots) AND rownum IS NOT NULL
-  AND rownum NOT IN ({_HISTORY_KEYS_SQL.format(h='roster_history')})
+  AND rownum NOT IN ({HISTORY_KEYS_SQL.format(h='roster_history')})
 """
 
 INGEST_BACKFILL_ALL_DAYS_SQL = f"""
 WITH k AS (SELECT *, min(snapshot_date) OVER (PARTITION BY rownum) AS first_day FROM roster_snapshots WHERE rownum IS NOT NULL)
 SELECT strftime(snapshot_date, '%Y%m%d') || '000000' AS batch_id, {_FEED}
-FROM k WHERE snapshot_date = first_day AND rownum NOT IN ({_HISTORY_KEYS_SQL.format(h='roster_history')})
+FROM k WHERE snapshot_date = first_day AND rownum NOT IN ({HISTORY_KEYS_SQL.format(h='roster_history')})
 """
 
 INGEST_RESUME_AFTER_STOP_SQL = f"""
 WITH k AS (SELECT *, min(snapshot_date) OVER (PARTITION BY rownum) AS first_day FROM roster_snapshots WHERE rownum IS NOT NULL),
 h AS (SELECT * FROM roster_history WHERE batch_id IN (SELECT batch_id FROM batch_log WHERE complete))
 SELECT strftime(snapshot_date, '%Y%m%d') || '000000' AS batch_id, {_FEED}
-FROM k WHERE snapshot_date = first_day AND rownum NOT IN ({_HISTORY_KEYS_SQL.format(h='h')})
+FROM k WHERE snapshot_date = first_day AND rownum NOT IN ({HISTORY_KEYS_SQL.format(h='h')})
 """
 
 

@@ -496,3 +496,31 @@ def similar_players(day_rows: DataFrame, k: int = 5) -> DataFrame:
     for s in schema.SKILLS:
         complete = complete & F.col(s).isNotNull()
     return k_nearest(rows.where(complete).select(KEY, *schema.SKILLS), KEY, schema.SKILLS, k)
+
+
+def _latest_complete_sql(columns: list[str]) -> str:
+    complete = " AND ".join(f"{c} IS NOT NULL" for c in schema.SKILLS)
+    return f"""
+SELECT * FROM ({day_rows_sql(columns)}) WHERE snapshot_date = (SELECT max(snapshot_date) FROM ({day_rows_sql(columns)}))
+  AND {complete}"""
+
+
+# Brute force over all pairs of the latest day's players; a statement of the result, not of the method.
+SIMILAR_PLAYERS_SQL = f"""
+WITH d AS ({_latest_complete_sql(SKILL_COLUMNS)}),
+p AS (SELECT a.rownum, b.rownum AS neighbour,
+             {" + ".join(f"CAST(a.{c} - b.{c} AS BIGINT) * CAST(a.{c} - b.{c} AS BIGINT)" for c in schema.SKILLS)} AS d2
+      FROM d a JOIN d b ON a.rownum <> b.rownum),
+r AS (SELECT *, row_number() OVER (PARTITION BY rownum ORDER BY d2, neighbour) AS rank FROM p)
+SELECT rownum, neighbour, sqrt(d2) AS distance, CAST(rank AS INT) AS rank FROM r WHERE rank <= 5
+"""
+
+TRANSFER_NETWORK_COMPONENTS_SQL = f"""
+WITH RECURSIVE d AS ({day_rows_sql(TRANSFER_COLUMNS)}),
+t AS (SELECT club AS to_club, lag(club) OVER (PARTITION BY rownum ORDER BY snapshot_date) AS from_club FROM d),
+e AS (SELECT from_club AS src, to_club AS dst FROM t WHERE from_club IS NOT NULL AND to_club IS NOT NULL AND from_club <> to_club
+      UNION SELECT to_club, from_club FROM t WHERE from_club IS NOT NULL AND to_club IS NOT NULL AND from_club <> to_club),
+n AS (SELECT DISTINCT club FROM d WHERE club IS NOT NULL),
+reach(club, other) AS (SELECT club, club FROM n UNION SELECT r.club, e.dst FROM reach r JOIN e ON r.other = e.src)
+SELECT club, min(other) AS component, count(DISTINCT other) AS component_size FROM reach GROUP BY club
+"""

@@ -16,8 +16,10 @@ def _day_rows_pdf(spark, folder, columns):
 
 @pytest.mark.parametrize("folder_name", ["sf0.001", "odd"])
 @pytest.mark.parametrize("job,sql", [(jobs.wage_outliers, models.WAGE_OUTLIERS_SQL),
-                                     (jobs.skill_correlation, models.SKILL_CORRELATION_SQL)],
-                         ids=["wage_outliers", "skill_correlation"])
+                                     (jobs.skill_correlation, models.SKILL_CORRELATION_SQL),
+                                     (jobs.similar_players, players.SIMILAR_PLAYERS_SQL),
+                                     (jobs.transfer_network_components, players.TRANSFER_NETWORK_COMPONENTS_SQL)],
+                         ids=["wage_outliers", "skill_correlation", "similar_players", "transfer_network_components"])
 def test_matches_reference_sql(spark, data_root, folder_name, job, sql):
     folder = f"{data_root}/{folder_name}"
     assert_same(job(spark, folder), duck(folder), sql)
