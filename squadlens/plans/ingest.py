@@ -50,10 +50,13 @@ def ingest_day(
     quarantine: str,
     day: dt.date | None = None,
     batch_id: str | None = None,
+    known_keys: DataFrame | None = None,
 ) -> DataFrame:
     """Land one delivered day's new rows as batch `batch_id` under `root`.
 
     `history` is the landed history as text (batch_id plus the feed columns).
+    `known_keys` (one `rownum` column), when given, replaces the keys derived
+    from `history`, e.g. the compact index `sources.history.landed_keys`.
     The day defaults to the latest delivered day and the stamp to that day at
     00:00:00. An empty delta writes no batch; an existing batch folder is never
     overwritten. Returns the landed rows: batch_id, then the typed feed columns.
@@ -63,7 +66,8 @@ def ingest_day(
     stamp = batch_id or stamp_for_day(day)
     todays = incoming.where(F.col(DAY) == F.lit(day))
     write_quarantine(todays, quarantine)
-    delta = cut_lineage(_landed_form(new_rows(todays, history_keys(history)), stamp))
+    keys = known_keys if known_keys is not None else history_keys(history)
+    delta = cut_lineage(_landed_form(new_rows(todays, keys), stamp))
     if not delta.isEmpty():
         write_batch(delta, root, stamp)
     return delta

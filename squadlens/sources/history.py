@@ -62,10 +62,25 @@ def as_feed_text(df: DataFrame) -> DataFrame:
     return df.select(*[F.col(c).cast("string").alias(c) for c in schema.FEED_COLUMNS])
 
 
+KEYS = "_keys"
+
+
+def _key_column() -> F.Column:
+    return F.trim(F.col("rownum").cast("string")).try_cast(T.LongType()).alias("rownum")
+
+
 def write_batch(df: DataFrame, root: str, batch_id: str) -> str:
-    """Write rows as a new batch folder; fails if the folder already exists."""
+    """Write rows as a new batch folder; fails if the folder already exists.
+
+    The batch's distinct keys also go to `<root>/_keys/batch_id=<stamp>` (Parquet),
+    a compact index that later ingests read instead of the whole text history.
+    Spark skips folders starting with `_` when it reads the root as CSV.
+    """
     path = batch_path(root, batch_id)
     as_feed_text(df).write.mode("errorifexists").options(**CSV_OPTIONS).csv(path)
+    df.select(_key_column()).where(F.col("rownum").isNotNull()).distinct().write.mode("errorifexists").parquet(
+        batch_path(f"{root.rstrip('/')}/{KEYS}", batch_id)
+    )
     return path
 
 
@@ -84,6 +99,9 @@ def write_batches(df: DataFrame, root: str) -> list[str]:
     df.select(*[F.col(c).cast("string").alias(c) for c in schema.FEED_COLUMNS], F.col(BATCH)).write.mode(
         "append"
     ).partitionBy(BATCH).options(**CSV_OPTIONS).csv(root)
+    df.select(_key_column(), F.col(BATCH)).where(F.col("rownum").isNotNull()).distinct().write.mode(
+        "append"
+    ).partitionBy(BATCH).parquet(f"{root.rstrip('/')}/{KEYS}")
     return [batch_path(root, b) for b in sorted(wanted)]
 
 
@@ -115,3 +133,11 @@ def history_keys(history: DataFrame) -> DataFrame:
     """Distinct landed keys: rownum text trimmed and read as a 64-bit integer."""
     k = F.trim(F.col("rownum")).try_cast(T.LongType())
     return history.select(k.alias("rownum")).where(F.col("rownum").isNotNull()).distinct()
+
+
+def landed_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct keys of every batch landed under a root, from its key index."""
+    path = f"{root.rstrip('/')}/{KEYS}"
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], "rownum bigint")
+    return spark.read.parquet(path).select("rownum").distinct()

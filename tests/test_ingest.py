@@ -158,3 +158,16 @@ def test_csv_scan_strings_keeps_every_line(spark, data_root):
     inferred = csv_lines.infer_types(text)
     types = dict(inferred.dtypes)
     assert types["name"] == "string" and types["id"] in ("int", "bigint")
+
+
+def test_key_index_matches_landed_history(spark, data_root):
+    roster, hist = _tables(spark, f"{data_root}/sf0.001")
+    root = scratch_folder(spark, "history")
+    ingest.backfill(roster, hist, root, f"{root}_q")
+    from_text = history.history_keys(history.read_history(spark, root))
+    from_index = history.landed_keys(spark, root)
+    assert sorted(from_text.collect()) == sorted(from_index.collect())
+    assert set(history.read_history(spark, root).columns) == {"batch_id", *schema.FEED_COLUMNS}
+    keys = history.history_keys(hist).unionByName(from_index)
+    again = ingest.ingest_day(roster, hist, scratch_folder(spark, "h"), f"{root}_q3", known_keys=keys)
+    assert again.count() == 0
