@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from squadlens import schema
 from squadlens.functions.dates import stamp_for_day
+from squadlens.operators.players import on_latest_day
 from squadlens.plans import approx, export, ingest, models, players, reports, rows, validation
 from squadlens.plans import daily_run as daily
 from squadlens.session import scratch_folder
@@ -157,6 +158,11 @@ def _day_rows(spark: SparkSession, folder: str, columns: list[str]) -> DataFrame
     return players.day_rows_of(roster(spark, folder), columns)
 
 
+def _latest_day_rows(spark: SparkSession, folder: str, columns: list[str]) -> DataFrame:
+    """Players' rows on the table's latest day only (filtered before the pick)."""
+    return players.day_rows_of(on_latest_day(roster(spark, folder)), columns)
+
+
 def latest_roster_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Merge every delivered row into a current-state table and return it."""
     out = scratch_folder(spark, "current_state")
@@ -297,15 +303,15 @@ def transfer_network_components(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def similar_players(spark: SparkSession, folder: str) -> DataFrame:
-    return players.similar_players(_day_rows(spark, folder, players.SKILL_COLUMNS))
+    return players.similar_players(_latest_day_rows(spark, folder, players.SKILL_COLUMNS))
 
 
 def value_model_fit(spark: SparkSession, folder: str) -> DataFrame:
-    return models.value_model_fit(_day_rows(spark, folder, models.VALUE_MODEL_COLUMNS))
+    return models.value_model_fit(_latest_day_rows(spark, folder, models.VALUE_MODEL_COLUMNS))
 
 
 def undervalued_players(spark: SparkSession, folder: str) -> DataFrame:
-    return models.undervalued_players(_day_rows(spark, folder, models.VALUE_MODEL_COLUMNS))
+    return models.undervalued_players(_latest_day_rows(spark, folder, models.VALUE_MODEL_COLUMNS))
 
 
 def wage_outliers(spark: SparkSession, folder: str) -> DataFrame:
@@ -313,15 +319,15 @@ def wage_outliers(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def skill_correlation(spark: SparkSession, folder: str) -> DataFrame:
-    return models.skill_correlation(_day_rows(spark, folder, players.SKILL_COLUMNS))
+    return models.skill_correlation(_latest_day_rows(spark, folder, players.SKILL_COLUMNS))
 
 
 def skill_clusters(spark: SparkSession, folder: str) -> DataFrame:
-    return models.skill_clusters(_day_rows(spark, folder, models.PROFILE_COLUMNS))
+    return models.skill_clusters(_latest_day_rows(spark, folder, models.PROFILE_COLUMNS))
 
 
 def position_classifier(spark: SparkSession, folder: str) -> DataFrame:
-    return models.position_classifier(_day_rows(spark, folder, models.PROFILE_COLUMNS))
+    return models.position_classifier(_latest_day_rows(spark, folder, models.PROFILE_COLUMNS))
 
 
 # Estimates

@@ -48,6 +48,16 @@ def pick_order_sql(columns: Sequence[str], partition: Sequence[str]) -> str:
     return ", ".join([f"{c} DESC NULLS LAST" for c in first] + [f"{c} ASC NULLS FIRST" for c in rest])
 
 
+def on_latest_day(df: DataFrame, day: str = "snapshot_date") -> DataFrame:
+    """The rows of the table's latest day, as a literal filter that reaches the scan.
+
+    Only the day column is read to find the latest day (one value comes back);
+    the filter then lets Parquet skip row groups of other days.
+    """
+    last = df.agg(F.max(day)).first()[0]
+    return df.where(F.col(day) == F.lit(last)) if last is not None else df.limit(0)
+
+
 def latest_day(df: DataFrame, day: str = "snapshot_date") -> DataFrame:
     """The rows of the latest day in the table (a one-value aggregate, then a filter)."""
     last = df.agg(F.max(day).alias("_last_day"))
