@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from squadlens import schema
+from squadlens.session import cut_lineage
 
 FILE = "source_file"
 LINE_NO = "line_no"
@@ -104,7 +105,9 @@ def parse_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     A line whose field count differs from its header's is malformed; other
     data lines give one row each. Integer columns take integer text, else null.
     """
-    bound = bound_lines(lines)
+    # Both outputs come from one parse: the bound lines are written once to the
+    # shared checkpoint folder instead of being split and matched twice.
+    bound = cut_lineage(bound_lines(lines))
     good = bound.where(F.col("_well_formed")).select(
         FILE, LINE_NO, *[_typed(c, _field(c)).alias(c) for c in schema.FEED_COLUMNS]
     )

@@ -41,3 +41,17 @@ CASES = [
 def test_matches_reference_sql(spark, data_root, folder_name, job, sql):
     folder = f"{data_root}/{folder_name}"
     assert_same(job(spark, folder), duck(folder), sql)
+
+
+def test_left_footed_midfielders_order(spark, data_root):
+    folder = f"{data_root}/odd"
+    assert_same(jobs.left_footed_midfielders(spark, folder), duck(folder), reports.LEFT_FOOTED_MIDFIELDERS_SQL, ordered=True)
+
+
+def test_preview_rows_are_the_first_twenty_in_key_order(spark, data_root):
+    folder = f"{data_root}/odd"
+    got = [(r["snapshot_date"], r["rownum"]) for r in jobs.preview_rows(spark, folder).collect()]
+    want = duck(folder).execute(
+        "SELECT snapshot_date, rownum FROM roster_snapshots ORDER BY snapshot_date, rownum NULLS LAST LIMIT 20"
+    ).fetchall()
+    assert got == [tuple(w) for w in want]
