@@ -48,6 +48,39 @@ def test_similar_players_across_many_partitions(spark, data_root, monkeypatch):
     test_similar_players_equals_brute_force(spark, data_root, "sf0.001")
 
 
+def _brute_force_neighbours(keys, x, k):
+    want = set()
+    for i in range(len(keys)):
+        d2 = ((x - x[i]) ** 2).sum(axis=1)
+        order = sorted((int(d2[j]), int(keys[j])) for j in range(len(keys)) if j != i)[:k]
+        for r, (d, kk) in enumerate(order, 1):
+            want.add((int(keys[i]), kk, round(math.sqrt(d), 9), r))
+    return want
+
+
+@pytest.mark.parametrize("target", [8192, 5], ids=["one_partition", "many_partitions"])
+def test_nearest_with_one_vector_held_by_a_third(spark, monkeypatch, target):
+    from squadlens.operators import neighbours
+    monkeypatch.setattr(neighbours, "TARGET_PARTITION_POINTS", target)
+    rng = np.random.default_rng(7)
+    k = 3
+    hot = np.array([50, 60, 70, 80])
+    rows = [hot] * 40
+    # Vectors held by exactly k, k + 1 and k + 2 points, around the copy cut-off.
+    for copies, v in [(k, [10, 10, 10, 10]), (k + 1, [11, 10, 10, 10]), (k + 2, [90, 1, 1, 1])]:
+        rows += [np.array(v)] * copies
+    # Distinct vectors with the same plain sum as the hot vector, and scattered ones.
+    rows += [np.array([60, 50, 70, 80]), np.array([80, 70, 60, 50]), np.array([51, 60, 70, 79])]
+    rows += list(rng.integers(0, 100, size=(60, 4)))
+    x = np.stack(rows).astype(np.int64)
+    keys = rng.permutation(np.arange(1000, 1000 + len(x))).astype(np.int64)
+    cols = ["a", "b", "c", "d"]
+    pdf = {"key": keys.tolist(), **{c: x[:, i].tolist() for i, c in enumerate(cols)}}
+    df = spark.createDataFrame([tuple(r) for r in zip(*pdf.values())], "key bigint, a int, b int, c int, d int")
+    got = {(r[0], r[1], round(r[2], 9), r[3]) for r in neighbours.k_nearest(df, "key", cols, k).collect()}
+    assert got == _brute_force_neighbours(keys, x, k)
+
+
 def test_transfer_components_equal_union_find(spark, data_root):
     folder = f"{data_root}/odd"
     pdf = _day_rows_pdf(spark, folder, players.TRANSFER_COLUMNS).sort_values(["rownum", "snapshot_date"])
