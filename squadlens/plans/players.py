@@ -129,22 +129,46 @@ def versions(day_rows: DataFrame, attributes: list[str] = VERSIONED) -> DataFram
     )
 
 
-def merge_versions(existing: DataFrame, new_day_rows: DataFrame, attributes: list[str] = VERSIONED) -> DataFrame:
+def merge_versions(
+    existing: DataFrame,
+    new_day_rows: DataFrame,
+    attributes: list[str] = VERSIONED,
+    known_day_rows: DataFrame | None = None,
+) -> DataFrame:
     """Merge new days into a versioned table.
 
     Each existing run is re-expressed by its two end days; those and the new
     day rows are re-walked for the affected players only, and other players'
-    runs are kept as they are. Exact when new days come after a player's
-    known days, which is how a daily load arrives.
+    runs are kept as they are. That is exact when a player's new days come
+    after the player's known days, which is how a daily load arrives.
+
+    A run does not record the days inside it on which the player was seen, so
+    a late day at or before a player's last known day cannot be placed from the
+    runs alone. Pass `known_day_rows` (the day rows `existing` was built from)
+    and such players are rebuilt from their own day rows, a new row replacing
+    a known row of the same day. Without it, late days are merged by run ends.
     """
-    touched = new_day_rows.select(KEY).distinct()
-    old = existing.join(touched, KEY, "left_semi")
+    new = new_day_rows.select(KEY, DAY, *attributes)
+    touched = new.groupBy(KEY).agg(F.min(DAY).alias("_first_new"))
+    old = existing.join(touched, KEY)
+    parts = [existing.join(touched, KEY, "left_anti")]
+    in_order = touched.select(KEY)
+    if known_day_rows is not None:
+        late = old.where(F.col("valid_to") >= F.col("_first_new")).select(KEY).distinct()
+        in_order = in_order.join(late, KEY, "left_anti")
+        replaced = known_day_rows.select(KEY, DAY, *attributes).join(late, KEY, "left_semi").join(
+            new.select(KEY, DAY), [KEY, DAY], "left_anti"
+        )
+        parts.append(versions(replaced.unionByName(new.join(late, KEY, "left_semi")), attributes))
+    old = old.join(in_order, KEY, "left_semi")
     ends = old.select(KEY, F.col("valid_from").alias(DAY), *attributes).unionByName(
         old.select(KEY, F.col("valid_to").alias(DAY), *attributes)
     ).distinct()
-    redone = versions(ends.unionByName(new_day_rows.select(KEY, DAY, *attributes)), attributes)
-    kept = existing.join(touched, KEY, "left_anti")
-    return kept.unionByName(redone)
+    parts.append(versions(ends.unionByName(new.join(in_order, KEY, "left_semi")), attributes))
+    merged = parts[0]
+    for part in parts[1:]:
+        merged = merged.unionByName(part)
+    return merged
 
 
 PLAYER_HISTORY_SCD2_SQL = f"""

@@ -1,4 +1,5 @@
 import pytest
+from pyspark.sql import functions as F
 
 from squadlens import jobs
 from squadlens.plans import players
@@ -61,6 +62,27 @@ def test_versions_merge_equals_rebuild(spark, data_root):
     assert sorted(merged.select(cols).collect()) == sorted(full.select(cols).collect())
 
 
+@pytest.mark.parametrize("folder_name", ["sf0.001", "odd"])
+def test_versions_merge_of_late_days_equals_rebuild(spark, data_root, folder_name):
+    roster = spark.read.parquet(f"{data_root}/{folder_name}/roster_snapshots.parquet")
+    rows = players.day_rows_of(roster)
+    days = sorted(r[0] for r in rows.select("snapshot_date").distinct().collect())
+    # Days delivered late: one inside the known range, plus the first and the last day.
+    late_days = sorted({days[len(days) // 2], days[0], days[-1]})
+    late = rows.where(F.col("snapshot_date").isin(late_days))
+    known = rows.where(~F.col("snapshot_date").isin(late_days))
+    merged = players.merge_versions(players.versions(known), late, known_day_rows=known)
+    full = players.versions(rows)
+    cols = ["rownum", "valid_from", "valid_to", "club", "wage", "overall", "is_current"]
+
+    def order(r):
+        return tuple((v is None, "" if v is None else str(v)) for v in r)
+
+    got = sorted(merged.select(cols).collect(), key=order)
+    want = sorted(full.select(cols).collect(), key=order)
+    assert len(got) == len(want) and got == want
+
+
 def test_upsert_in_any_order_gives_same_table(spark, data_root):
     roster = spark.read.parquet(f"{data_root}/sf0.001/roster_snapshots.parquet")
     days = sorted(r[0] for r in roster.select("snapshot_date").distinct().collect())
