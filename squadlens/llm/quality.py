@@ -23,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from squadlens.llm.calibration import logistic_curve, probability
 from squadlens.llm.words import hash_spans, mix, text_slices, word_bounds
 
 BITS = 18
@@ -79,7 +80,7 @@ class Model:
 
     def score(self, found: np.ndarray) -> float:
         margin = float(self.weights[found].sum()) / max(len(found), 1) ** 0.5
-        return float(1 / (1 + np.exp(-np.clip(self.slope * (margin - self.middle), -30, 30))))
+        return probability(margin, self.slope, self.middle)
 
 
 def fit(rows: list[np.ndarray], labels: np.ndarray) -> Model:
@@ -92,7 +93,7 @@ def fit(rows: list[np.ndarray], labels: np.ndarray) -> Model:
     weights = _descend([r for r in rows[:split]], 2 * labels[:split] - 1, ratio) * ratio
     held = slice(split, None) if split < len(rows) and len(set(labels[split:].tolist())) == 2 else slice(None)
     margins = np.array([weights[r].sum() / max(len(r), 1) ** 0.5 for r in rows[held]])
-    return Model(weights.astype(np.float32), *_curve(margins, labels[held]))
+    return Model(weights.astype(np.float32), *logistic_curve(margins, labels[held]))
 
 
 def _descend(rows: list[np.ndarray], signs: np.ndarray, ratio: np.ndarray) -> np.ndarray:
@@ -112,20 +113,6 @@ def _descend(rows: list[np.ndarray], signs: np.ndarray, ratio: np.ndarray) -> np
     return weights
 
 
-def _curve(margins: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
-    """Slope and middle of the logistic curve of labels over margins, by Newton's method."""
-    spread = margins.std() or 1.0
-    x = np.c_[(margins - margins.mean()) / spread, np.ones(len(margins))]
-    target = np.where(labels == 1, (labels.sum() + 1) / (labels.sum() + 2), 1 / ((1 - labels).sum() + 2))
-    line = np.array([1.0, 0.0])
-    for _ in range(30):
-        p = 1 / (1 + np.exp(-np.clip(x @ line, -30, 30)))
-        curved = (x * (p * (1 - p) + 1e-6)[:, None]).T @ x + 1e-3 * np.eye(2)
-        line = line - np.clip(np.linalg.solve(curved, x.T @ (p - target) + 1e-3 * line), -2, 2)
-    slope = max(line[0], 1e-3) / spread
-    return float(slope), float(margins.mean() - line[1] / slope)
-
-
 def train(docs: DataFrame, labels: DataFrame, sample: int = TRAINING_DOCUMENTS) -> Model:
     """Learn from at most `sample` documents of `labels` (doc_id, label), drawn by a hash of their ids.
 
@@ -143,7 +130,7 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = TRAINING_DOCUMENTS)
     chosen = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(
         F.broadcast(drawn.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("label").cast("int").alias("label"))), "doc_id")
     rows = chosen.mapInArrow(describe, "doc_id long, label int, found binary").collect()
-    rows.sort(key=lambda r: (hash((r["doc_id"], 7)), r["doc_id"], r["found"]))
+    rows.sort(key=lambda r: (r["doc_id"], r["found"]))
     rng = np.random.default_rng(1)
     rows = [rows[k] for k in rng.permutation(len(rows))]
     return fit([np.frombuffer(r["found"], np.int32) for r in rows], np.array([r["label"] for r in rows], int))

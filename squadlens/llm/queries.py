@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from squadlens.llm import exact_dedup, mixing, packing, sharding
+from squadlens.llm import exact_dedup, mixing, packing, quality, sharding, shingle_join, toxicity
 from squadlens.sources.tables import read_table
 
+#: From this score on, a document counts as one of those looked for.
+LIKELY = 0.7
+
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "documents")
@@ -33,3 +36,31 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     """24 shards of near equal bytes, with equal texts in one shard."""
     rows = sharding.assign_shards(documents(spark, folder), 24)
     return rows.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def _fold(parts: int) -> Column:
+    """Which of `parts` folds a document is in, by its id alone."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % parts
+
+
+def _judged(docs: DataFrame, scores: DataFrame, held_out: Column) -> DataFrame:
+    return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= LIKELY).cast("int").alias("predicted"))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is a good one; a quarter of the labels is held out of training."""
+    docs, held_out = documents(spark, folder), _fold(4) == 2
+    labels = read_table(spark, folder, "labels").where(~held_out).select("doc_id", F.col("quality").alias("label"))
+    return _judged(docs, quality.score_quality(docs, quality.train(docs, labels)), held_out)
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is toxic; a third of the labels is held out of training."""
+    docs, held_out = documents(spark, folder), _fold(3) == 1
+    labels = read_table(spark, folder, "labels").where(~held_out).select("doc_id", F.col("toxic").alias("label"))
+    return _judged(docs, toxicity.score_toxicity(docs, toxicity.train(docs, labels)), held_out)
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near copies that every document belongs to."""
+    return shingle_join.near_duplicates(documents(spark, folder)).select("doc_id", "n_shingles", "component_id")
