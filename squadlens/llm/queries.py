@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from squadlens.llm import exact_dedup, mixing, packing, quality, sharding, shingle_join, toxicity
+from squadlens.llm import exact_dedup, fingerprints, mixing, packing, quality, sharding, shingle_join, toxicity
 from squadlens.sources.tables import read_table
 
 #: From this score on, a document counts as one of those looked for.
@@ -64,3 +64,8 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near copies that every document belongs to."""
     return shingle_join.near_duplicates(documents(spark, folder)).select("doc_id", "n_shingles", "component_id")
+
+
+def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """The fingerprint of every document, beside those of its edited text and of the next document."""
+    return fingerprints.compare_with_edits(documents(spark, folder))
