@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from squadlens.llm import exact_dedup, fingerprints, mixing, packing, quality, sharding, shingle_join, toxicity
+from squadlens.llm import exact_dedup, fingerprints, mixing, packing, quality, sharding, shingle_join, toxicity, unigram_tokens
 from squadlens.sources.tables import read_table
 
 #: From this score on, a document counts as one of those looked for.
@@ -69,3 +69,8 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     """The fingerprint of every document, beside those of its edited text and of the next document."""
     return fingerprints.compare_with_edits(documents(spark, folder))
+
+
+def token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """How many tokens every document has under a unigram tokenizer."""
+    return unigram_tokens.count_tokens(documents(spark, folder))
