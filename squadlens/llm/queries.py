@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from squadlens.llm import exact_dedup, fingerprints, mixing, packing, quality, sharding, shingle_join, toxicity, unigram_tokens
+from squadlens.llm import exact_dedup, fingerprints, hidden_markov, mixing, packing, quality, sharding, shingle_join, toxicity, unigram_tokens
 from squadlens.sources.tables import read_table
 
 #: From this score on, a document counts as one of those looked for.
@@ -74,3 +74,10 @@ def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
 def token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """How many tokens every document has under a unigram tokenizer."""
     return unigram_tokens.count_tokens(documents(spark, folder))
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The log-probability of every document under a hidden Markov model; a tenth is held out of training."""
+    docs, held_out = documents(spark, folder), _fold(10) == 0
+    scores = hidden_markov.score_texts(docs, docs.where(~held_out))
+    return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
