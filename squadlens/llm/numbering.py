@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-ROWS_PER_RUN = 200_000
-
 
-def salt(rows: int, *columns: str) -> Column:
-    """A part number that spreads `rows` rows over runs of about ROWS_PER_RUN."""
-    return F.pmod(F.xxhash64(*columns), F.lit(rows // ROWS_PER_RUN + 1))
+def salt(rows: int, *columns: str | Column) -> Column:
+    """A part number that spreads `rows` rows over about as many runs as each run then has rows."""
+    return F.pmod(F.xxhash64(*columns), F.lit(math.isqrt(rows) + 1))
 
 
 def number_rows(df: DataFrame, group: str, runs: list[str], order: list[str], to: str) -> DataFrame:

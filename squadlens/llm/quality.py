@@ -146,3 +146,14 @@ def score_quality(docs: DataFrame, model: Model) -> DataFrame:
             yield pa.record_batch([batch["doc_id"], scores], ["doc_id", "score"])
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(score, "doc_id long, score double")
+
+
+def drop_poor(docs: DataFrame, model: Model, least: float) -> DataFrame:
+    """`docs` without the documents that score below `least`; all columns kept."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array([shared.value.score(x) >= least for x in indicators(batch["text"])], pa.bool_()))
+
+    return docs.mapInArrow(keep, docs.schema)

@@ -43,22 +43,26 @@ def _fold(parts: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % parts
 
 
-def _judged(docs: DataFrame, scores: DataFrame, held_out: Column) -> DataFrame:
+def _judged(scores: DataFrame, held_out: Column) -> DataFrame:
     return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= LIKELY).cast("int").alias("predicted"))
 
 
+def quality_model(spark: SparkSession, folder: str) -> quality.Model:
+    """The quality classifier; a quarter of the labels is held out of its training."""
+    labels = read_table(spark, folder, "labels").where(_fold(4) != 2).select("doc_id", F.col("quality").alias("label"))
+    return quality.train(documents(spark, folder), labels)
+
+
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """How likely each document is a good one; a quarter of the labels is held out of training."""
-    docs, held_out = documents(spark, folder), _fold(4) == 2
-    labels = read_table(spark, folder, "labels").where(~held_out).select("doc_id", F.col("quality").alias("label"))
-    return _judged(docs, quality.score_quality(docs, quality.train(docs, labels)), held_out)
+    """How likely each document is a good one."""
+    return _judged(quality.score_quality(documents(spark, folder), quality_model(spark, folder)), _fold(4) == 2)
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How likely each document is toxic; a third of the labels is held out of training."""
     docs, held_out = documents(spark, folder), _fold(3) == 1
     labels = read_table(spark, folder, "labels").where(~held_out).select("doc_id", F.col("toxic").alias("label"))
-    return _judged(docs, toxicity.score_toxicity(docs, toxicity.train(docs, labels)), held_out)
+    return _judged(toxicity.score_toxicity(docs, toxicity.train(docs, labels)), held_out)
 
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:

@@ -212,6 +212,16 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     return sizes.join(of_class, "class", "left").select("doc_id", "n_shingles", "class", F.coalesce("_component", "doc_id").alias("component_id"))
 
 
+def drop_near_copies(docs: DataFrame) -> DataFrame:
+    """`docs` with the document of the smallest doc_id of each group of near copies; all columns kept.
+
+    Rows that share a doc_id stay or go together; rows without one stay.
+    """
+    groups = near_duplicates(docs)
+    extra = groups.groupBy(F.col("doc_id").alias("_id")).agg(F.min("component_id").alias("_kept")).where("_id <> _kept").select("_id")
+    return docs.join(extra, F.col("doc_id").cast("long") == F.col("_id"), "left_anti")
+
+
 def _link_components(shared: DataFrame, sets: DataFrame, sizes: DataFrame) -> DataFrame:
     """Links (src, dst) between classes that give the same components as all links."""
     links = sets.select(F.col("class").alias("src"), F.col("class").alias("dst")).limit(0)
