@@ -3,12 +3,12 @@
 A word's evidence is the log-odds of finding it in toxic rather than in other documents,
 drawn towards its overall frequency by a Dirichlet prior, less its standard error. Word
 beginnings of four to six bytes are weighed like words, which covers inflected forms;
-the strongest of a word's forms counts. Words without positive evidence cost a little.
+the strongest of a word's forms counts. Words without clear evidence cost a little.
 One scan then finds every maximal segment whose sum no shorter or longer one beats.
 
 How large such sums become by chance follows an extreme-value law. Its scale and rate are
-fitted on non-toxic documents that the evidence wasn't counted on. A document's segments
-are combined into one significance, and a logistic curve turns that into a probability.
+fitted on non-toxic documents that the evidence wasn't counted on. By it, a document's
+best segment has a significance, which a logistic curve turns into a probability.
 """
 
 from __future__ import annotations
@@ -27,8 +27,9 @@ from squadlens.llm.words import hash_spans, text_slices, word_bounds
 
 TRAINING_DOCUMENTS = 12_000
 BEGINNINGS = (4, 5, 6)
-PRIOR_PART = 0.03
-ERRORS = 1.5
+PRIOR_DOCUMENTS = 3
+ERRORS = 3
+LEAST_EVIDENCE = 1.0
 COST = 0.3
 COUNTED_TENTHS = 7
 _SCREEN = np.uint64((1 << 20) - 1)
@@ -103,25 +104,24 @@ class Model:
                 yield int(end - first), maximal_segments(hits[lo:hi] - first, best[hits[lo:hi]])
 
     def significance(self, words: int, segments: list[tuple[int, int, float]]) -> float:
-        """Minus the logarithm of the chance of segments like the best r, for the r that makes it largest."""
-        chance = math.log(max(words * self.rate, 1e-3))
-        best = total = -chance
-        for r, strength in enumerate(sorted((s for _, _, s in segments), reverse=True), 1):
-            total = (0.0 if r == 1 else total) + self.scale * strength - chance + math.log(r)
-            best = max(best, total)
-        return math.copysign(math.log1p(abs(best)), best)
+        """Minus the logarithm of the chance that ordinary text of this length has a segment like the best."""
+        if not segments:
+            return 0.0
+        expected = max(words, 1) * self.rate * math.exp(-self.scale * max(s for _, _, s in segments))
+        return -math.log(-math.expm1(-expected))
 
     def score(self, words: int, segments: list[tuple[int, int, float]]) -> float:
         return probability(self.significance(words, segments), self.slope, self.middle)
 
 
 def log_odds(toxic: np.ndarray, other: np.ndarray, n_toxic: float, n_other: float) -> np.ndarray:
-    """Log-odds of forms found in so many documents of each kind, less ERRORS standard errors."""
+    """Log-odds of forms found in so many documents of each kind, less ERRORS standard errors.
+
+    The prior adds PRIOR_DOCUMENTS to each form's counts, dealt as documents in general are.
+    """
     n = n_toxic + n_other
-    prior = PRIOR_PART * n
-    a, b = (side + prior * (toxic + other) / n * own / n + 0.01 for side, own in ((toxic, n_toxic), (other, n_other)))
-    odds = np.log(a / np.maximum(n_toxic + prior - a, 1)) - np.log(b / np.maximum(n_other + prior - b, 1))
-    return np.minimum(odds, 8.0) - ERRORS * np.sqrt(1 / a + 1 / (b + 1))
+    a, b = toxic + PRIOR_DOCUMENTS * n_toxic / n, other + PRIOR_DOCUMENTS * n_other / n
+    return np.log(a / b) - np.log(n_toxic / n_other) - ERRORS * np.sqrt(1 / a + 1 / b)
 
 
 def train(docs: DataFrame, labels: DataFrame, sample: int = TRAINING_DOCUMENTS) -> Model:
@@ -148,10 +148,11 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = TRAINING_DOCUMENTS)
         return Model(np.zeros(0, np.uint64), np.zeros(0), middle=math.inf if not n_toxic else -math.inf)
     counted = chosen.where("counted").select("label", "text").mapInArrow(present, "form long, label int").groupBy("form").agg(
         F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("other"))
-    # Only forms that are several times as frequent in toxic documents can have positive evidence.
+    # Only forms that are several times as frequent in toxic documents can have clear evidence.
     often = counted.where((F.col("toxic") >= 2) & (F.col("toxic") * n_other > 2 * F.col("other") * n_toxic)).toPandas()
     values = log_odds(often["toxic"].to_numpy(float), often["other"].to_numpy(float), n_toxic, n_other)
-    hashes, values = often["form"].to_numpy(np.int64).astype(np.uint64)[values > 0], values[values > 0]
+    strong = values > LEAST_EVIDENCE
+    hashes, values = often["form"].to_numpy(np.int64).astype(np.uint64)[strong], values[strong]
     order = np.argsort(hashes)
     model = Model(hashes[order], values[order])
 
