@@ -36,6 +36,8 @@ PERCENT = 75
 SKETCH_BITS = 20
 SKETCH_PARTS = 16
 HUB_ROUNDS = 8
+#: Up to so many classes with the same prefix shingle are compared with each other directly.
+FEW_CLASSES = 32
 
 _PLACES = np.random.default_rng(4).integers(1, 1 << 63, WORDS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _ORDERS = np.random.default_rng(5).integers(1, 1 << 63, 2, dtype=np.uint64)
@@ -161,6 +163,23 @@ def _verify(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return whole.where(common * 100 >= (F.col("src_n") + F.col("dst_n") - common) * PERCENT).select("src", "dst")
 
 
+def _with_prospects(shared: DataFrame, classes: DataFrame) -> DataFrame:
+    """The classes that can have a link at all, so that only their whole sets are stored.
+
+    Pairs are counted over the tokens of few classes. Tokens of many might all be common
+    to a pair too, so they are added to its count, and a class that has any is kept.
+    """
+    holders = shared.groupBy("token").agg(F.count(F.lit(1)).alias("_holders"))
+    members = shared.join(holders, "token").join(classes.select("class", "n"), "class")
+    wide = cut_lineage(members.where(F.col("_holders") > FEW_CLASSES).groupBy("class").agg(F.count(F.lit(1)).alias("wide")))
+    narrow = members.where(F.col("_holders") <= FEW_CLASSES).join(wide, "class", "left").select("token", "class", "n", F.coalesce("wide", F.lit(0)).alias("wide"))
+    left, right = (narrow.select("token", F.struct("class", "n", "wide").alias(side)) for side in ("src", "dst"))
+    near = (F.col("src.class") < F.col("dst.class")) & (F.least("src.n", "dst.n") * 100 >= F.greatest("src.n", "dst.n") * PERCENT)
+    counted = left.join(right, "token").where(near).groupBy("src", "dst").agg(F.count(F.lit(1)).alias("_times"))
+    fitting = counted.where(_fits(F.col("_times") + F.least("src.wide", "dst.wide"), F.col("src.n"), F.col("dst.n")))
+    return fitting.select(F.explode(F.array("src.class", "dst.class")).alias("class")).unionByName(wide.select("class")).distinct()
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """(doc_id, n_shingles, class, component_id) for every row.
 
@@ -198,8 +217,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
                      for kind in ([prefix(x, sketch.value, 1) for x in found], found)]
             yield pa.record_batch([pa.array(map(_class_of, found), pa.int64()), pa.array(map(len, found), pa.int64()), *lists], ["class", "n", "prefix", "shingles"])
 
-    chosen = shared.select("class").distinct().join(classes, "class").select("doc_id").distinct()
-    sets = cut_lineage(rows.join(chosen, "doc_id").select("text").mapInArrow(
+    chosen = cut_lineage(_with_prospects(shared, classes).join(classes, "class").select("class", "doc_id"))
+    shared = shared.join(chosen.select("class"), "class").select("token", "class")
+    sets = cut_lineage(rows.join(chosen.select("doc_id").distinct(), "doc_id").select("text").mapInArrow(
         whole_sets, "class long, n long, prefix array<long>, shingles array<long>").dropDuplicates(["class"]))
 
     links = _link_components(shared, sets, classes.select("class", "n"))
@@ -232,7 +252,7 @@ def _link_components(shared: DataFrame, sets: DataFrame, sizes: DataFrame) -> Da
         parts = members.groupBy("token", "component").agg(F.count(F.lit(1)).alias("n")).groupBy("token").agg(
             F.sum("n").alias("n"), F.sum(F.col("n") * F.col("n")).alias("within"))
         pairs, rows = parts.agg(F.coalesce(F.sum(F.col("n") * F.col("n") - F.col("within")) / 2, F.lit(0)), F.coalesce(F.sum("n"), F.lit(0))).first()
-        if pairs <= 2 * rows:
+        if pairs <= FEW_CLASSES * rows:
             break
         hub = F.min_by(F.struct("class", "component"), F.xxhash64("class", F.lit(draw)))
         hubs = members.groupBy("token").agg(hub.alias("hub")).select("token", F.col("hub.class").alias("src"), F.col("hub.component").alias("_other"))
