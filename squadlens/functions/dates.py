@@ -10,7 +10,6 @@ ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 # leading zero, a comma, a blank and a four-digit year: `Mar 31, 2014`.
 MONTH_NAME_PATTERN = r"^[A-Z][a-z]{2} [0-9]{1,2}, [0-9]{4}\z"
 MONTH_NAME_FORMAT = "MMM d, yyyy"
-STAMP_FORMAT = "yyyyMMddHHmmss"
 
 
 def _col(c: str | Column) -> Column:
@@ -34,10 +33,10 @@ def contract_end_year(text: str | Column) -> Column:
 def batch_stamp(ts: str | Column) -> Column:
     """Timestamp written as yyyyMMddHHmmss; fractions of a second are dropped.
 
-    Timestamps in the roster table are wall-clock UTC without a zone, so the
-    formatted text does not depend on the session time zone.
+    Timestamps in the roster table are wall-clock UTC without a zone. The stamp is
+    made from their text, so clock changes of the session time zone don't touch it.
     """
-    return F.date_format(_col(ts), STAMP_FORMAT)
+    return F.regexp_replace(F.substring(_col(ts).cast("string"), 1, 19), "[^0-9]", "")
 
 
 def stamp_for_day(day) -> str:

@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 MONEY_PATTERN = r"^€?([0-9]+(?:[.][0-9]+)?)([KM]?)\z"
 
 MONEY_TYPE = T.DecimalType(20, 2)
-_NUMBER_TYPE = T.DecimalType(18, 6)
+_NUMBER_TYPE = T.DecimalType(26, 8)
 
 
 def _col(c: str | Column) -> Column:

@@ -15,13 +15,14 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from squadlens import schema
 from squadlens.functions.dates import batch_stamp, stamp_for_day
 from squadlens.session import cut_lineage
-from squadlens.sources.history import BATCH, history_keys, write_batch, write_batches
+from squadlens.sources.csv_lines import FILE, parse_lines, read_lines, write_malformed
+from squadlens.sources.history import BATCH, history_keys, landed_keys, write_batch, write_batches
 
 DAY = "snapshot_date"
 KEY = "rownum"
@@ -56,7 +57,7 @@ def ingest_day(
 
     `history` is the landed history as text (batch_id plus the feed columns).
     `known_keys` (one `rownum` column), when given, replaces the keys derived
-    from `history`, e.g. the compact index `sources.history.landed_keys`.
+    from `history`. Keys of complete batches under `root` are always known.
     The day defaults to the latest delivered day and the stamp to that day at
     00:00:00. An empty delta writes no batch; an existing batch folder is never
     overwritten. Returns the landed rows: batch_id, then the typed feed columns.
@@ -66,7 +67,7 @@ def ingest_day(
     stamp = batch_id or stamp_for_day(day)
     todays = incoming.where(F.col(DAY) == F.lit(day))
     write_quarantine(todays, quarantine)
-    keys = known_keys if known_keys is not None else history_keys(history)
+    keys = (known_keys if known_keys is not None else history_keys(history)).unionByName(landed_keys(incoming.sparkSession, root))
     delta = cut_lineage(_landed_form(new_rows(todays, keys), stamp))
     if not delta.isEmpty():
         write_batch(delta, root, stamp)
@@ -93,11 +94,12 @@ def backfill(incoming: DataFrame, history: DataFrame, root: str, quarantine: str
 
     Day D lands as batch `D 00:00:00`; days with nothing new write no batch.
     Equal to running `ingest_day` for each day in order, in a single job, and a
-    rerun (with the landed batches now in the history) lands nothing.
+    rerun on the same root lands nothing.
     """
     write_quarantine(incoming, quarantine)
-    stamp = F.date_format(F.col(DAY).cast("timestamp_ntz"), "yyyyMMdd000000")
-    landed = cut_lineage(_landed_form(first_landing_rows(incoming, history_keys(history)), stamp))
+    stamp = batch_stamp(F.col(DAY).cast("timestamp_ntz"))
+    known = history_keys(history).unionByName(landed_keys(incoming.sparkSession, root))
+    landed = cut_lineage(_landed_form(first_landing_rows(incoming, known), stamp))
     write_batches(landed, root)
     return landed
 
@@ -115,9 +117,22 @@ def resume_after_stop(
     return backfill(incoming, completed_history(history, batch_log), root, quarantine)
 
 
-def stream_stamp(df: DataFrame) -> DataFrame:
-    """Stamp rows by their arrival time (for rows landed as they stream in)."""
-    return df.withColumn(BATCH, batch_stamp("received_at"))
+def ingest_files(spark: SparkSession, files: str, history: DataFrame, root: str, quarantine: str) -> DataFrame:
+    """Land the CSV files of a folder in order of name, each as a batch named after it.
+
+    A row lands if its key wasn't known before its file. Malformed lines and rows without
+    a key are set aside under `quarantine`. Returns every well-formed row with its
+    source_file and whether it landed; a second run on the same root lands nothing.
+    """
+    good, bad = parse_lines(read_lines(spark, files))
+    write_malformed(bad, f"{quarantine}/malformed")
+    write_quarantine(good, f"{quarantine}/no_key")
+    known = history_keys(history).unionByName(landed_keys(spark, root)).distinct().withColumn("_known", F.lit(True))
+    first = good.where(F.col(KEY).isNotNull()).groupBy(KEY).agg(F.min(FILE).alias("_first"))
+    new = F.coalesce((F.col(FILE) == F.col("_first")) & F.col("_known").isNull(), F.lit(False))
+    rows = cut_lineage(good.join(first, KEY, "left").join(known, KEY, "left").select(FILE, *schema.FEED_COLUMNS, new.alias("landed")))
+    write_batches(rows.where("landed").withColumn(BATCH, F.col(FILE)), root)
+    return rows
 
 
 # DuckDB statements of what the ingest jobs land, over the given tables.

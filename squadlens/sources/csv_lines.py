@@ -9,7 +9,7 @@ the file name (one header row per file).
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -23,10 +23,24 @@ BOM = "﻿"
 
 # One field after a separating comma: a quoted field (doubled quotes inside) or
 # a run of non-commas. The line gets a leading comma so every field has one.
-FIELD_PATTERN = r',("(?:[^"]|"")*"|[^,]*)'
+# Possessive repeats never go back, so fields of any length match without recursion.
+FIELD_PATTERN = r',("(?:[^"]++|"")*+"|[^,]*)'
 INTEGER_TEXT = r"^[+-]?[0-9]+\z"
 
 
+def read_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines of the CSV files in a folder: source_file, line_no, line.
+
+    A file's first line has line_no 1. The others have larger numbers that tell them apart.
+    """
+    start = F.col("_metadata.file_block_start")
+    text = cut_lineage(spark.read.text(folder).select(
+        F.col("_metadata.file_name").alias(FILE), start.alias("_start"), F.monotonically_increasing_id().alias("_id"), F.col("value").alias(LINE)))
+    first = text.where(F.col("_start") == 0).groupBy(FILE).agg(F.min("_id").alias("_first"))
+    number = F.when(F.col("_id") == F.col("_first"), F.lit(1)).otherwise(F.col("_id") + 2)
+    return text.join(first, FILE).select(FILE, number.cast("bigint").alias(LINE_NO), LINE)
+
+
 def split_fields(line: Column) -> Column:
     """Array of a CSV line's fields, unquoted; empty fields become null."""
     raw = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(FIELD_PATTERN), 1)
@@ -67,23 +81,12 @@ def headers(lines: DataFrame) -> DataFrame:
     return named.select(FILE, F.size("_header").alias("_width"), idx.alias("_idx"))
 
 
-# Headers are one row per delivered file; up to this many are broadcast to the
-# line scan, beyond it the join shuffles (adaptive execution splits a hot file).
-MAX_BROADCAST_FILES = 100_000
-
-
-def small_side(headers_df: DataFrame) -> DataFrame:
-    """Broadcast the per-file header table when its row count is checked small."""
-    n = headers_df.limit(MAX_BROADCAST_FILES + 1).count()
-    return F.broadcast(headers_df) if n <= MAX_BROADCAST_FILES else headers_df
-
-
 def bound_lines(lines: DataFrame) -> DataFrame:
     """Non-empty data lines with their fields, their file's header and a well-formed flag."""
     data = lines.where((F.col(LINE_NO) > 1) & (F.col(LINE) != "")).select(
         FILE, LINE_NO, LINE, split_fields(F.col(LINE)).alias("_fields")
     )
-    joined = data.join(small_side(headers(lines)), FILE, "inner")
+    joined = data.join(headers(lines), FILE, "inner")
     return joined.withColumn("_well_formed", F.size("_fields") == F.col("_width"))
 
 

@@ -1,16 +1,22 @@
 """The landed history: one CSV folder per ingest batch under a single root.
 
-Layout: `<root>/batch_id=<yyyyMMddHHmmss>/part-*.csv`, each file with a header
+Layout: `<root>/batch_id=<stamp>/attempt=<id>/part-*.csv`, each file with a header
 of the 51 feed columns in the feed's order, every value written as text. The
 `batch_id=` folder names make the stamp a partition column, so a reader that
 filters on batch_id lists only the matching folders.
 
+A batch is complete once the root's log names its attempt. The log is written last,
+after the rows and their key index, so a run that stopped part-way leaves an attempt
+that doesn't count, and its stamp can land again.
+
 CSV cannot tell an empty string from a missing value: both are read back as
 null. A root has a single writer; plain files offer no transactions.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -63,54 +69,58 @@ def as_feed_text(df: DataFrame) -> DataFrame:
 
 
 KEYS = "_keys"
+LOG = "_log"
+ATTEMPT = "attempt"
+ROWS_PER_FILE = 1_000_000
 
 
 def _key_column() -> F.Column:
     return F.trim(F.col("rownum").cast("string")).try_cast(T.LongType()).alias("rownum")
 
 
-def write_batch(df: DataFrame, root: str, batch_id: str) -> str:
-    """Write rows as a new batch folder; fails if the folder already exists.
+def completed_attempts(spark: SparkSession, root: str) -> dict[str, str]:
+    """Attempt and stamp of the root's complete batches (one small log row each)."""
+    path = f"{root.rstrip('/')}/{LOG}"
+    if not path_exists(spark, path):
+        return {}
+    return {r[ATTEMPT]: r[BATCH] for r in spark.read.schema(f"{BATCH} string, {ATTEMPT} string").parquet(path).collect()}
 
-    The batch's distinct keys also go to `<root>/_keys/batch_id=<stamp>` (Parquet),
-    a compact index that later ingests read instead of the whole text history.
-    Spark skips folders starting with `_` when it reads the root as CSV.
-    """
-    path = batch_path(root, batch_id)
-    as_feed_text(df).write.mode("errorifexists").options(**CSV_OPTIONS).csv(path)
-    df.select(_key_column()).where(F.col("rownum").isNotNull()).distinct().write.mode("errorifexists").parquet(
-        batch_path(f"{root.rstrip('/')}/{KEYS}", batch_id)
-    )
-    return path
+
+def write_batch(df: DataFrame, root: str, batch_id: str) -> str:
+    """Write rows as the batch `batch_id`; fails if that batch is complete already."""
+    write_batches(df.withColumn(BATCH, F.lit(batch_id)), root)
+    return batch_path(root, batch_id)
 
 
 def write_batches(df: DataFrame, root: str) -> list[str]:
     """Write rows carrying a `batch_id` column as one folder per batch, in one job.
 
-    Refuses to write if any of the batches already exists under the root.
+    The batches' distinct keys go to `<root>/_keys` (Parquet), a compact index that later
+    ingests read instead of the text. Spark skips folders starting with `_` when it reads
+    the root as CSV. Refuses to write if any of the batches is complete already.
     """
-    spark = df.sparkSession
-    wanted = [r[0] for r in df.select(BATCH).distinct().collect()]
-    clash = sorted(set(wanted) & set(landed_batch_ids(spark, root)))
-    if clash:
+    spark, root, attempt = df.sparkSession, root.rstrip("/"), uuid.uuid4().hex
+    wanted = sorted(r[0] for r in df.select(BATCH).distinct().collect())
+    if clash := sorted(set(wanted) & set(completed_attempts(spark, root).values())):
         raise FileExistsError(f"batches already landed under {root}: {clash[:5]}")
     if not wanted:
         return []
-    df.select(*[F.col(c).cast("string").alias(c) for c in schema.FEED_COLUMNS], F.col(BATCH)).write.mode(
-        "append"
-    ).partitionBy(BATCH).options(**CSV_OPTIONS).csv(root)
-    df.select(_key_column(), F.col(BATCH)).where(F.col("rownum").isNotNull()).distinct().write.mode(
-        "append"
-    ).partitionBy(BATCH).parquet(f"{root.rstrip('/')}/{KEYS}")
-    return [batch_path(root, b) for b in sorted(wanted)]
+    labels = [F.col(BATCH), F.lit(attempt).alias(ATTEMPT)]
+    df.select(*[F.col(c).cast("string").alias(c) for c in schema.FEED_COLUMNS], *labels).write.mode("append").partitionBy(
+        BATCH, ATTEMPT).options(**CSV_OPTIONS, maxRecordsPerFile=ROWS_PER_FILE).csv(root)
+    df.select(_key_column(), *labels).where(F.col("rownum").isNotNull()).distinct().write.mode("append").partitionBy(
+        BATCH, ATTEMPT).parquet(f"{root}/{KEYS}")
+    spark.createDataFrame([(b, attempt) for b in wanted], f"{BATCH} string, {ATTEMPT} string").coalesce(1).write.mode(
+        "append").parquet(f"{root}/{LOG}")
+    return [batch_path(root, b) for b in wanted]
 
 
 def history_text_schema() -> T.StructType:
-    return T.StructType(schema.feed_schema(as_text=True).fields + [T.StructField(BATCH, T.StringType(), True)])
+    return T.StructType(schema.feed_schema(as_text=True).fields + [T.StructField(c, T.StringType(), True) for c in (BATCH, ATTEMPT)])
 
 
 def read_history(spark: SparkSession, root: str) -> DataFrame:
-    """Every batch under a root as one text table: batch_id, then the 51 feed columns.
+    """Every batch under a root, complete or not, as one text table: batch_id, then the 51 feed columns.
 
     A missing root is an empty history. The header of each file is checked
     against the feed's column names (a file in another order fails rather than
@@ -136,8 +146,10 @@ def history_keys(history: DataFrame) -> DataFrame:
 
 
 def landed_keys(spark: SparkSession, root: str) -> DataFrame:
-    """Distinct keys of every batch landed under a root, from its key index."""
+    """Distinct keys of every complete batch under a root, from its key index."""
+    done = completed_attempts(spark, root)
     path = f"{root.rstrip('/')}/{KEYS}"
-    if not path_exists(spark, path):
+    if not done or not path_exists(spark, path):
         return spark.createDataFrame([], "rownum bigint")
-    return spark.read.parquet(path).select("rownum").distinct()
+    keys = spark.read.schema(f"rownum bigint, {BATCH} string, {ATTEMPT} string").parquet(path)
+    return keys.where(F.col(ATTEMPT).isin(list(done))).select("rownum").distinct()

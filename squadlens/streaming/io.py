@@ -68,10 +68,12 @@ def _committed_attempts(spark: SparkSession, root: str) -> dict[int, str]:
     return out
 
 
-def read_batches(spark: SparkSession, root: str, empty_schema: T.StructType | str, before: int | None = None) -> DataFrame:
-    """Union of one committed attempt per batch under `root` (only batches < `before` if given)."""
+def read_batches(
+    spark: SparkSession, root: str, empty_schema: T.StructType | str, before: int | None = None, since: int = 0
+) -> DataFrame:
+    """Union of one committed attempt per batch under `root`, from batch `since` to before `before` if given."""
     attempts = _committed_attempts(spark, root)
-    paths = [p for b, p in sorted(attempts.items()) if before is None or b < before]
+    paths = [p for b, p in sorted(attempts.items()) if b >= since and (before is None or b < before)]
     if not paths:
         return spark.createDataFrame([], empty_schema)
     return spark.read.schema(spark.createDataFrame([], empty_schema).schema).parquet(*paths)

@@ -116,14 +116,12 @@ def parse_line_stream(spark: SparkSession, source: str, work: str) -> DataFrame:
     """
     headers_root, pending_root = f"{work}/headers", f"{work}/pending"
     parsed_root, bad_root = f"{work}/parsed", f"{work}/malformed"
-    bad_schema = "source_file string, line_no bigint, line string, fields int, header_fields int"
 
     def handle(batch: DataFrame, b: int) -> None:
         write_for_batch(batch.where(F.col("line_no") == 1), headers_root, b)
         header_lines = read_batches(spark, headers_root, LINES_SCHEMA, before=b + 1)
-        done = read_batches(spark, parsed_root, csv_parse_schema(), before=b).select("source_file", "line_no").unionByName(
-            read_batches(spark, bad_root, bad_schema, before=b).select("source_file", "line_no"))
-        waiting = read_batches(spark, pending_root, LINES_SCHEMA, before=b).join(done, ["source_file", "line_no"], "left_anti")
+        # Each batch hands on all lines that still wait, so only the last set is read.
+        waiting = read_batches(spark, pending_root, LINES_SCHEMA, before=b, since=b - 1)
         candidates = batch.where(F.col("line_no") > 1).unionByName(waiting)
         good, bad = csv_lines.parse_lines(header_lines.unionByName(candidates))
         write_for_batch(good, parsed_root, b)

@@ -73,14 +73,22 @@ def test_resume_twice_lands_nothing(spark, data_root):
     roster, hist = _tables(spark, folder)
     log = spark.read.parquet(f"{folder}/batch_log.parquet")
     root = scratch_folder(spark, "history")
-    ingest.resume_after_stop(roster, hist, log, root, f"{root}_q")
-    landed = history.read_history(spark, root)
-    all_hist = hist.unionByName(landed)
-    log2 = log.unionByName(landed.select("batch_id").distinct().select(
-        "batch_id", F.current_timestamp().cast("timestamp_ntz").alias("started_at"),
-        F.current_timestamp().cast("timestamp_ntz").alias("finished_at"), F.lit(True).alias("complete")))
-    again = ingest.resume_after_stop(roster, all_hist, log2, scratch_folder(spark, "h"), f"{root}_q2")
-    assert again.count() == 0
+    assert ingest.resume_after_stop(roster, hist, log, root, f"{root}_q").count() > 0
+    assert ingest.resume_after_stop(roster, hist, log, root, f"{root}_q").count() == 0
+
+
+def test_stop_before_the_log_loses_and_repeats_nothing(spark, data_root, monkeypatch):
+    roster, hist = _tables(spark, f"{data_root}/sf0.001")
+    root = scratch_folder(spark, "history")
+    with monkeypatch.context() as stopped:
+        stopped.setattr(history, "LOG", "_missing/\0")  # the log can't be written, as if the run had stopped there
+        with pytest.raises(Exception):
+            ingest.ingest_day(roster, hist, root, f"{root}_q")
+    assert history.landed_keys(spark, root).count() == 0
+    landed = ingest.ingest_day(roster, hist, root, f"{root}_q")
+    want = ingest.ingest_day(roster, hist, scratch_folder(spark, "history"), f"{root}_q")
+    assert landed.count() == want.count() > 0
+    assert ingest.ingest_day(roster, hist, root, f"{root}_q").count() == 0
 
 
 def test_batch_csv_sink_round_trip(spark, data_root):
@@ -171,3 +179,12 @@ def test_key_index_matches_landed_history(spark, data_root):
     keys = history.history_keys(hist).unionByName(from_index)
     again = ingest.ingest_day(roster, hist, scratch_folder(spark, "h"), f"{root}_q3", known_keys=keys)
     assert again.count() == 0
+
+
+def test_long_quoted_fields_parse(spark):
+    # made-up lines for the test
+    name = 'a,"" ' * 20_000
+    lines = spark.createDataFrame([("f.csv", 1, ",Name,Age"), ("f.csv", 2, f'7,"{name}",30')], "source_file string, line_no long, line string")
+    good, bad = csv_lines.parse_lines(lines)
+    row = good.first()
+    assert (row["rownum"], row["name"], row["age"]) == (7, name.replace('""', '"'), 30) and bad.isEmpty()
