@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from squadlens import schema
 from squadlens.functions.dates import stamp_for_day
-from squadlens.operators.players import on_latest_day
+from squadlens.operators.players import on_latest_day, split_latest_day
 from squadlens.plans import approx, export, ingest, models, players, reports, rows, validation
 from squadlens.plans import daily_run as daily
 from squadlens.session import scratch_folder
@@ -21,7 +21,7 @@ from squadlens.sources import csv_lines, history
 from squadlens.sources.tables import position_groups, read_table, roster
 
 
-def _codes(spark: SparkSession, folder: str, group: str) -> list[str]:
+def _codes(spark: SparkSession, folder: str, group: str) -> DataFrame:
     return reports.group_codes(position_groups(spark, folder), group)
 
 
@@ -164,14 +164,20 @@ def _latest_day_rows(spark: SparkSession, folder: str, columns: list[str]) -> Da
 
 
 def latest_roster_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    """Merge every delivered row into a current-state table and return it."""
+    """Write the current state of all earlier days, then upsert the latest day into it."""
     out = scratch_folder(spark, "current_state")
-    path = players.write_current_state(players.upsert_latest(None, roster(spark, folder)), out)
+    earlier, latest = split_latest_day(roster(spark, folder))
+    known = players.write_current_state(players.upsert_latest(None, earlier), f"{out}/earlier")
+    path = players.write_current_state(players.upsert_latest(spark.read.parquet(known), latest), f"{out}/latest")
     return spark.read.parquet(path)
 
 
 def player_history_scd2(spark: SparkSession, folder: str) -> DataFrame:
-    return players.versions(_day_rows(spark, folder, players.VERSION_COLUMNS))
+    """Write the versions of all earlier days, then merge the latest day into them."""
+    out = scratch_folder(spark, "player_versions")
+    earlier, latest = (players.day_rows_of(rows_, players.VERSION_COLUMNS) for rows_ in split_latest_day(roster(spark, folder)))
+    players.versions(earlier).write.parquet(out)
+    return players.merge_versions(spark.read.parquet(out), latest)
 
 
 def club_transfers(spark: SparkSession, folder: str) -> DataFrame:

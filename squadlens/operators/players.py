@@ -7,31 +7,39 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from squadlens.session import cut_lineage
+
 
 def player_day_rows(
     df: DataFrame, key: str = "rownum", day: str = "snapshot_date", columns: Sequence[str] | None = None
 ) -> DataFrame:
     """One row per (key, day): the latest received_at, then the largest wage text.
 
-    With `columns`, only those columns (besides key, day, arrival and wage)
-    are kept before the shuffle, and remaining ties are broken on them; a job
-    that reads five columns then shuffles five columns, not the whole row.
+    Rows still tied are ordered by their other columns in table order, so the pick is
+    the same for every job. With `columns`, only those (besides key, day, arrival and
+    wage) are kept. They are all that is shuffled, except for players whose tied rows
+    differ in them: these are picked from whole rows.
 
-    Rows with a null key are ignored. A null wage sorts smallest; rows still
-    tied are ordered by their remaining columns, so the pick is repeatable. The
-    window is partitioned by player and day, groups of a handful of rows, so no
-    partition grows with a hot club or nation.
+    Rows with a null key are ignored. The window is partitioned by player and day,
+    groups of a handful of rows, so no partition grows with a hot club or nation.
     """
-    if columns is not None:
-        wanted = {key, day, "received_at", "wage", *columns}
-        df = df.select(*[c for c in df.columns if c in wanted])
-    w = Window.partitionBy(key, day).orderBy(*pick_order(df.columns, [key, day]))
-    return (
-        df.where(F.col(key).isNotNull())
-        .withColumn("_pick", F.row_number().over(w))
-        .where(F.col("_pick") == 1)
-        .drop("_pick")
-    )
+    keyed = df.where(F.col(key).isNotNull())
+    of_day = Window.partitionBy(key, day)
+
+    def first(rows: DataFrame) -> DataFrame:
+        place = F.row_number().over(of_day.orderBy(*pick_order(rows.columns, [key, day])))
+        return rows.withColumn("_pick", place).where(F.col("_pick") == 1).drop("_pick")
+
+    if columns is None:
+        return first(keyed)
+    names = [c for c in df.columns if c in {key, day, "received_at", "wage", *columns}]
+    place = F.rank().over(of_day.orderBy(*pick_order(["received_at", "wage"], [])))
+    best = keyed.select(*names).withColumn("_place", place).where(F.col("_place") == 1).drop("_place").dropDuplicates()
+    counted = cut_lineage(best.withColumn("_rows", F.count(F.lit(1)).over(of_day)))
+    clear, tied = counted.where(F.col("_rows") == 1).drop("_rows"), counted.where(F.col("_rows") > 1).select(key, day).distinct()
+    if tied.isEmpty():
+        return clear
+    return clear.unionByName(first(keyed.join(tied, [key, day], "left_semi")).select(*names))
 
 
 def pick_order(columns: Sequence[str], partition: Sequence[str]) -> list[Column]:
@@ -58,10 +66,10 @@ def on_latest_day(df: DataFrame, day: str = "snapshot_date") -> DataFrame:
     return df.where(F.col(day) == F.lit(last)) if last is not None else df.limit(0)
 
 
-def latest_day(df: DataFrame, day: str = "snapshot_date") -> DataFrame:
-    """The rows of the latest day in the table (a one-value aggregate, then a filter)."""
-    last = df.agg(F.max(day).alias("_last_day"))
-    return df.join(last, F.col(day) == F.col("_last_day"), "inner").drop("_last_day")
+def split_latest_day(df: DataFrame, day: str = "snapshot_date") -> tuple[DataFrame, DataFrame]:
+    """The rows before the table's latest day, and those of that day."""
+    last = F.lit(df.agg(F.max(day)).first()[0])
+    return df.where(F.col(day) < last), df.where(F.col(day) == last)
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

@@ -30,10 +30,3 @@ def rank_within(
     """
     w = Window.partitionBy(*partition).orderBy(*rank_order(metric, key, ascending))
     return df.withColumn(name, F.row_number().over(w).cast("int"))
-
-
-def top_k_within(
-    df: DataFrame, partition: Sequence[str], metric: str, key: str | Sequence[str], k: int, name: str = "rank"
-) -> DataFrame:
-    """Rows ranked 1..k inside each partition."""
-    return rank_within(df, partition, metric, key, name).where(F.col(name) <= k)

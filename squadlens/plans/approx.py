@@ -1,9 +1,8 @@
-"""Estimates over all delivered rows: distinct players per nation, wage
-quantiles per position, and the nations that dominate the feed.
+"""Figures over all delivered rows: distinct players per nation, wage quantiles
+per position, and the nations that dominate the feed.
 
-Each is one aggregation with a mergeable summary per group (HyperLogLog++
-sketches, quantile summaries, partial counts), so the shuffle carries one
-small summary per group and task instead of the rows.
+Each aggregates before the shuffle, so that carries small summaries or distinct
+pairs instead of the rows.
 """
 
 from __future__ import annotations
@@ -12,34 +11,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from squadlens.functions.money import parse_money
-from squadlens.operators.players import null_safe_join
-
-# Relative standard deviation of the distinct-count sketch; 5% error is five
-# standard deviations away.
-DISTINCT_RSD = 0.01
-# Groups whose sketch estimate is at most this many are recounted exactly, so
-# small nations are never off by one.
-EXACT_BELOW = 1000
 
 
 def approx_players_by_nation(roster: DataFrame) -> DataFrame:
-    """Distinct non-null rownums per nationality (null its own group).
+    """Distinct non-null rownums per nationality (null its own group), counted exactly.
 
-    Large groups keep their HyperLogLog++ estimate; groups estimated small are
-    recounted exactly from their distinct (nation, rownum) pairs.
+    Players are far fewer than rows, so distinct pairs cost little more than sketches.
     """
-    keyed = roster.select("nationality", "rownum")
-    est = keyed.groupBy("nationality").agg(F.approx_count_distinct("rownum", DISTINCT_RSD).alias("_est"))
-    small = est.where(F.col("_est") <= EXACT_BELOW).select("nationality")
-    exact = (
-        null_safe_join(keyed.where(F.col("rownum").isNotNull()), small, ["nationality"], "left_semi")
-        .distinct()
-        .groupBy("nationality")
-        .agg(F.count(F.lit(1)).alias("_exact"))
-    )
-    out = null_safe_join(est, exact, ["nationality"], "left")
-    estimate = F.when(F.col("_est") <= EXACT_BELOW, F.coalesce(F.col("_exact"), F.lit(0))).otherwise(F.col("_est"))
-    return out.select("nationality", estimate.cast("bigint").alias("players_estimate"))
+    pairs = roster.select("nationality", "rownum").distinct()
+    return pairs.groupBy("nationality").agg(F.count("rownum").alias("players_estimate"))
 
 
 APPROX_PLAYERS_BY_NATION_EXACT_SQL = """

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from squadlens import schema
 from squadlens.functions.money import parse_money
-from squadlens.operators.players import aggregate_on_rows, latest_day
+from squadlens.operators.players import aggregate_on_rows
 from squadlens.plans.players import SKILL_COLUMNS, day_rows_sql
 from squadlens.plans.sql_money import money
 
@@ -36,7 +36,7 @@ PROFILE_COLUMNS = ["position", *SKILL_COLUMNS]
 
 def value_training_rows(day_rows: DataFrame) -> DataFrame:
     """The latest day's players with a parsed value and all three features."""
-    rows = latest_day(day_rows).withColumn("value_millions", parse_money("value").cast("double") / 1_000_000)
+    rows = day_rows.withColumn("value_millions", parse_money("value").cast("double") / 1_000_000)
     cond = F.col("value_millions").isNotNull()
     for f in FEATURES:
         cond = cond & F.col(f).isNotNull()
@@ -141,28 +141,21 @@ def skill_pairs(skills: list[str] = schema.SKILLS) -> list[tuple[str, str]]:
 
 
 def skill_correlation(day_rows: DataFrame) -> DataFrame:
-    """Pearson correlation of every pair of skills over the latest day's players.
+    """Pearson correlation of every pair of skills over one day's players.
 
-    All 561 pairs are computed in a single aggregation pass (each pair skips
-    players missing either skill); a constant skill gives null.
+    Each pair skips players missing either skill; a constant skill gives null.
     """
-    rows = latest_day(day_rows)
-    pairs = skill_pairs()
-    aggs = []
-    for i, (a, b) in enumerate(pairs):
-        both = F.col(a).isNotNull() & F.col(b).isNotNull()
-        aggs += [F.count_if(both).alias(f"n{i}"), F.corr(F.col(a).cast("double"), F.col(b).cast("double")).alias(f"c{i}")]
-    wide = rows.agg(*aggs)
-    structs = [
-        F.struct(F.lit(a).alias("skill_a"), F.lit(b).alias("skill_b"), F.col(f"n{i}").alias("pairs"),
-                 F.col(f"c{i}").alias("correlation"))
-        for i, (a, b) in enumerate(pairs)
-    ]
-    long = wide.select(F.explode(F.array(*structs)).alias("p")).select("p.*")
-    corr = F.col("correlation")
-    return long.withColumn(
-        "correlation", F.when((F.col("pairs") >= 2) & ~F.isnan(corr), corr)
-    )
+    skills = F.array(*[F.col(s).cast("double") for s in schema.SKILLS])
+    last = len(schema.SKILLS) - 1
+    first = day_rows.select(skills.alias("_all")).select("_all", F.explode(F.sequence(F.lit(0), F.lit(last - 1))).alias("_a"))
+    both = first.select("_all", "_a", F.explode(F.sequence(F.col("_a") + 1, F.lit(last))).alias("_b")).select(
+        "_a", "_b", F.get("_all", F.col("_a")).alias("_x"), F.get("_all", F.col("_b")).alias("_y"))
+    present = F.col("_x").isNotNull() & F.col("_y").isNotNull()
+    x, y = F.when(present, F.col("_x")), F.when(present, F.col("_y"))
+    correlation = F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
+    found = both.groupBy("_a", "_b").agg(F.count(x).alias("pairs"), correlation.alias("correlation"))
+    names = F.array(*[F.lit(s) for s in schema.SKILLS])
+    return found.select(F.get(names, F.col("_a")).alias("skill_a"), F.get(names, F.col("_b")).alias("skill_b"), "pairs", "correlation")
 
 
 SKILL_CORRELATION_SQL = "WITH d AS (SELECT * FROM (" + day_rows_sql(SKILL_COLUMNS) + ") WHERE snapshot_date = (SELECT max(snapshot_date) FROM roster_snapshots))\n" + \
@@ -177,11 +170,7 @@ SKILL_CORRELATION_SQL = "WITH d AS (SELECT * FROM (" + day_rows_sql(SKILL_COLUMN
 
 def complete_skill_rows(day_rows: DataFrame) -> DataFrame:
     """The latest day's players with all 34 skills present, with a skills vector."""
-    rows = latest_day(day_rows)
-    cond = F.lit(True)
-    for s in schema.SKILLS:
-        cond = cond & F.col(s).isNotNull()
-    rows = rows.where(cond)
+    rows = day_rows.dropna(subset=list(schema.SKILLS))
     return VectorAssembler(inputCols=schema.SKILLS, outputCol="features").transform(rows)
 
 
@@ -203,8 +192,8 @@ def skill_clusters(day_rows: DataFrame, k: int = 8, seed: int = 7) -> DataFrame:
         F.zip_with(F.array(*[F.col(s).cast("double") for s in schema.SKILLS]), F.col("centre"), lambda a, b: (a - b) * (a - b)),
         F.lit(0.0), lambda acc, x: acc + x,
     )
-    sizes = F.count(F.lit(1)).over(Window.partitionBy("cluster"))
-    return assigned.select(KEY, DAY, "position", "cluster", F.sqrt(sq).alias("distance"), sizes.alias("cluster_size"))
+    sizes = assigned.groupBy("cluster").agg(F.count(F.lit(1)).alias("cluster_size"))
+    return assigned.join(sizes, "cluster").select(KEY, DAY, "position", "cluster", F.sqrt(sq).alias("distance"), "cluster_size")
 
 
 # ------------------------------------------------------ position classifier
@@ -217,7 +206,7 @@ def position_classifier(day_rows: DataFrame, test_share: float = 0.3, seed: int
     per held-out position plus an `ALL` row, with rows and accuracy, beside the
     accuracy of always guessing the most common training position.
     """
-    rows = latest_day(day_rows).where(F.col("position").isNotNull())
+    rows = day_rows.where(F.col("position").isNotNull())
     rows = rows.select(KEY, "position", *[F.coalesce(F.col(s), F.lit(0)).alias(s) for s in schema.SKILLS])
     bucket = F.abs(F.xxhash64(F.col(KEY), F.lit(seed))) % 1000
     rows = rows.withColumn("_test", bucket < int(test_share * 1000))

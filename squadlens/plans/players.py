@@ -20,7 +20,7 @@ from squadlens.functions.money import parse_money
 from squadlens import schema
 from squadlens.operators.graph import connected_components
 from squadlens.operators.neighbours import k_nearest
-from squadlens.operators.players import latest_day, pick_order, pick_order_sql, player_day_rows
+from squadlens.operators.players import pick_order, pick_order_sql, player_day_rows
 from squadlens.plans.sql_money import money
 
 DAY = "snapshot_date"
@@ -37,7 +37,7 @@ def day_rows_sql(columns: list[str] | None = None) -> str:
     return f"""
 SELECT * EXCLUDE (_pick) FROM (
   SELECT {", ".join(cols)}, row_number() OVER (PARTITION BY rownum, snapshot_date
-                               ORDER BY {pick_order_sql(cols, [KEY, DAY])}) AS _pick
+                               ORDER BY {pick_order_sql(schema.ROSTER_COLUMNS, [KEY, DAY])}) AS _pick
   FROM roster_snapshots WHERE rownum IS NOT NULL) WHERE _pick = 1
 """
 
@@ -514,12 +514,8 @@ def transfer_network_components(day_rows: DataFrame) -> DataFrame:
 
 
 def similar_players(day_rows: DataFrame, k: int = 5) -> DataFrame:
-    """For each player of the latest day, the k players with the closest skill ratings."""
-    rows = latest_day(day_rows)
-    complete = F.lit(True)
-    for s in schema.SKILLS:
-        complete = complete & F.col(s).isNotNull()
-    return k_nearest(rows.where(complete).select(KEY, *schema.SKILLS), KEY, schema.SKILLS, k)
+    """For each player of one day, the k players with the closest skill ratings."""
+    return k_nearest(day_rows.dropna(subset=list(schema.SKILLS)).select(KEY, *schema.SKILLS), KEY, schema.SKILLS, k)
 
 
 def _latest_complete_sql(columns: list[str]) -> str:

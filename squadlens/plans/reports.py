@@ -19,37 +19,31 @@ from squadlens.operators.ranking import rank_within
 from squadlens.plans.sql_money import money
 
 DAY = "snapshot_date"
-MAX_GROUP_CODES = 10_000
 
 
-def group_codes(groups: DataFrame, group_name: str) -> list[str]:
-    """Distinct position codes of a named group of the position_groups table.
+def group_codes(groups: DataFrame, group_name: str) -> DataFrame:
+    """The position codes of a named group of the position_groups table."""
+    return groups.where(F.col("group_name") == group_name).select("position")
 
-    The table is a fixed-size list of codes; the guard keeps it that way, and
-    the codes become an IN filter that reaches the Parquet scan.
-    """
-    rows = (
-        groups.where(F.col("group_name") == group_name)
-        .select("position").distinct().limit(MAX_GROUP_CODES + 1).collect()
-    )
-    if len(rows) > MAX_GROUP_CODES:
-        raise ValueError(f"group {group_name} lists more than {MAX_GROUP_CODES} codes")
-    return sorted(r["position"] for r in rows)
+
+def in_positions(roster: DataFrame, codes: Sequence[str] | DataFrame) -> DataFrame:
+    """The rows whose position is one of the codes, given as a list or as a table."""
+    if isinstance(codes, DataFrame):
+        return roster.join(codes, "position", "left_semi")
+    return roster.where(F.col("position").isin(list(codes)))
 
 
 # ---------------------------------------------------------------- club reports
 
 def left_footed_midfielders(
-    roster: DataFrame, codes: Sequence[str] = schema.MIDFIELD, max_age: int = 30, foot: str = "Left"
+    roster: DataFrame, codes: Sequence[str] | DataFrame = schema.MIDFIELD, max_age: int = 30, foot: str = "Left"
 ) -> DataFrame:
     """Left-footed midfielders under 30 per club and day, highest count first.
 
     A null age counts as 0 and a null club as `Unknown`, as after cleaning.
     """
-    cohort = roster.where(
-        (F.col("preferred_foot") == foot)
-        & F.col("position").isin(list(codes))
-        & (F.coalesce(F.col("age"), F.lit(0)) < max_age)
+    cohort = in_positions(roster, codes).where(
+        (F.col("preferred_foot") == foot) & (F.coalesce(F.col("age"), F.lit(0)) < max_age)
     )
     return (
         cohort.groupBy(DAY, F.coalesce(F.col("club"), F.lit(schema.UNKNOWN)).alias("club"))
@@ -69,10 +63,10 @@ ORDER BY 1, 3 DESC, 2
 """
 
 
-def formation_strength(roster: DataFrame, codes: Sequence[str] = schema.FORMATION_442) -> DataFrame:
+def formation_strength(roster: DataFrame, codes: Sequence[str] | DataFrame = schema.FORMATION_442) -> DataFrame:
     """Clubs ranked per day by the mean overall rating of players in 4-4-2 positions."""
     agg = (
-        roster.where(F.col("position").isin(list(codes)))
+        in_positions(roster, codes)
         .groupBy(DAY, F.coalesce(F.col("club"), F.lit(schema.UNKNOWN)).alias("club"))
         .agg(F.avg(F.coalesce(F.col("overall"), F.lit(0))).alias("avg_rating"))
     )
@@ -234,19 +228,23 @@ FROM g
 
 # ----------------------------------------------------------------- profiles
 
-def _skill_mean(skill: str, member) -> F.Column:
+def _skill_mean(skill: str) -> F.Column:
     value = F.coalesce(F.col(skill), F.lit(0)) if skill in schema.ZERO_FILLED_SKILLS else F.col(skill)
-    return F.avg(F.when(member, value)).alias(f"avg_{skill}")
+    return F.avg(value).alias(f"avg_{skill}")
 
 
-def elite_profile(roster: DataFrame, position: str, skills: Sequence[str], min_overall: int = 80) -> DataFrame:
+def elite_means(roster: DataFrame, position: str, skills: Sequence[str], min_overall: int = 80) -> DataFrame:
     """Per day, the mean of each skill over players of a position rated above a bar.
 
-    One pass with conditional means: every day of the table gets a row, and a
-    day without cohort rows gets null means.
+    The filter reaches the scan. Days without such players have no row.
     """
-    member = (F.col("position") == position) & (F.col("overall") > min_overall)
-    return roster.groupBy(DAY).agg(*[_skill_mean(s, F.coalesce(member, F.lit(False))) for s in skills])
+    cohort = roster.where((F.col("position") == position) & (F.col("overall") > min_overall))
+    return cohort.groupBy(DAY).agg(*[_skill_mean(s) for s in skills])
+
+
+def elite_profile(roster: DataFrame, position: str, skills: Sequence[str], min_overall: int = 80) -> DataFrame:
+    """`elite_means` with a row for every day of the table; a day without such players has null means."""
+    return roster.select(DAY).distinct().join(elite_means(roster, position, skills, min_overall), DAY, "left")
 
 
 STRIKER_SKILLS = [s for s in schema.SKILLS if s != "sliding_tackle"]
@@ -263,7 +261,7 @@ def striker_profile(roster: DataFrame, position: str = "ST", min_overall: int =
 
 
 def top_skills(profile: DataFrame, k: int) -> DataFrame:
-    """The k skills with the highest non-null means of a profile, per day."""
+    """The k skills with the highest non-null means, per day."""
     means = [c for c in profile.columns if c.startswith("avg_")]
     long = profile.unpivot([DAY], means, "skill", "mean").where(F.col("mean").isNotNull())
     long = long.withColumn("skill", F.substring(F.col("skill"), 5, 1000))
@@ -271,11 +269,11 @@ def top_skills(profile: DataFrame, k: int) -> DataFrame:
 
 
 def goalkeeper_top_skills(roster: DataFrame, k: int = 4) -> DataFrame:
-    return top_skills(goalkeeper_profile(roster), k)
+    return top_skills(elite_means(roster, "GK", schema.SKILLS), k)
 
 
 def striker_top_skills(roster: DataFrame, k: int = 5) -> DataFrame:
-    return top_skills(striker_profile(roster), k)
+    return top_skills(elite_means(roster, "ST", STRIKER_SKILLS), k)
 
 
 def _profile_sql(position: str, skills: Sequence[str]) -> str:
@@ -306,15 +304,10 @@ STRIKER_TOP_SKILLS_SQL = _top_skills_sql(STRIKER_PROFILE_SQL, 5)
 def position_group_profile(roster: DataFrame, groups: DataFrame) -> DataFrame:
     """Per day and named position group: head count and the 34 skill means.
 
-    The group list is a fixed-size table; it is checked small and broadcast,
-    so the roster is never shuffled for the membership join. A row whose code
-    is in several groups counts in each.
+    A row whose code is in several groups counts in each.
     """
-    members = groups.select("group_name", "position").distinct()
-    n = members.count()
-    members = F.broadcast(members) if n <= MAX_GROUP_CODES else members
-    joined = roster.join(members, "position", "inner")
-    aggs = [F.count(F.lit(1)).alias("players")] + [_skill_mean(s, F.lit(True)) for s in schema.SKILLS]
+    joined = roster.join(groups.select("group_name", "position").distinct(), "position")
+    aggs = [F.count(F.lit(1)).alias("players")] + [_skill_mean(s) for s in schema.SKILLS]
     return joined.groupBy(DAY, "group_name").agg(*aggs)
 
 

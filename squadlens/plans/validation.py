@@ -58,7 +58,7 @@ def write_conflict_split(roster: DataFrame, folder: str) -> tuple[str, str]:
     """
     bad = conflicting_rows(roster)
     bad.write.mode("errorifexists").parquet(f"{folder}/conflicts")
-    bad_keys = bad.select(DAY, "rownum").distinct()
+    bad_keys = roster.sparkSession.read.parquet(f"{folder}/conflicts").select(DAY, "rownum").distinct()
     accepted = drop_exact_repeats(roster).where(F.col("rownum").isNotNull()).join(bad_keys, [DAY, "rownum"], "left_anti")
     accepted.write.mode("errorifexists").parquet(f"{folder}/accepted")
     return f"{folder}/accepted", f"{folder}/conflicts"
@@ -67,36 +67,27 @@ def write_conflict_split(roster: DataFrame, folder: str) -> tuple[str, str]:
 def snapshot_validation(roster: DataFrame) -> DataFrame:
     """One validation row per delivered file.
 
-    Three per-file aggregates, each a partial aggregation before its shuffle,
-    joined on the file name (one row per file on each side).
+    Full rows are shuffled once, to count their repeats. What remains is a row's
+    file, key, flags and count, which is summed up by file and key, then by file.
     """
-    per_row = roster.groupBy("source_file").agg(
-        F.min(DAY).alias(DAY),
-        F.count(F.lit(1)).alias("rows"),
-        F.count_if(F.col("rownum").isNull()).alias("null_keys"),
-        F.count_if(is_bad_money("wage")).alias("bad_wage"),
-        F.count_if(is_bad_money("value")).alias("bad_value"),
-        F.count_if(is_bad_money("release_clause")).alias("bad_release_clause"),
-        F.count_if(F.col("joined").isNotNull() & parse_joined("joined").isNull()).alias("bad_joined"),
-        F.min("received_at").alias("min_received_at"),
-        F.max("received_at").alias("max_received_at"),
+    repeats = roster.groupBy(*roster.columns).agg(F.count(F.lit(1)).alias("_times"))
+    flags = {
+        "bad_wage": is_bad_money("wage"), "bad_value": is_bad_money("value"), "bad_release_clause": is_bad_money("release_clause"),
+        "bad_joined": F.col("joined").isNotNull() & parse_joined("joined").isNull(),
+    }
+    by_key = repeats.groupBy("source_file", "rownum").agg(
+        F.min(DAY).alias(DAY), F.sum("_times").alias("_rows"), F.count(F.lit(1)).alias("_distinct"),
+        F.min("received_at").alias("_first"), F.max("received_at").alias("_last"),
+        *[F.sum(F.when(bad, F.col("_times")).otherwise(0)).alias(name) for name, bad in flags.items()],
     )
-    distinct = drop_exact_repeats(roster)
-    distinct_counts = distinct.groupBy("source_file").agg(F.count(F.lit(1)).alias("_distinct"))
-    conflicted = (
-        distinct.where(F.col("rownum").isNotNull())
-        .groupBy("source_file", "rownum").agg(F.count(F.lit(1)).alias("_n"))
-        .where(F.col("_n") >= 2)
-        .groupBy("source_file").agg(F.count(F.lit(1)).alias("conflicting_keys"))
-    )
-    out = per_row.join(distinct_counts, "source_file", "left").join(conflicted, "source_file", "left")
-    return out.select(
-        "source_file", DAY, "rows",
-        (F.col("rows") - F.col("_distinct")).alias("exact_repeats"),
-        "null_keys",
-        F.coalesce(F.col("conflicting_keys"), F.lit(0)).alias("conflicting_keys"),
-        "bad_wage", "bad_value", "bad_release_clause", "bad_joined",
-        "min_received_at", "max_received_at",
+    keyed = F.col("rownum").isNotNull()
+    return by_key.groupBy("source_file").agg(
+        F.min(DAY).alias(DAY), F.sum("_rows").alias("rows"),
+        F.sum(F.col("_rows") - F.col("_distinct")).alias("exact_repeats"),
+        F.sum(F.when(keyed, 0).otherwise(F.col("_rows"))).alias("null_keys"),
+        F.count_if(keyed & (F.col("_distinct") >= 2)).alias("conflicting_keys"),
+        *[F.sum(name).alias(name) for name in flags],
+        F.min("_first").alias("min_received_at"), F.max("_last").alias("max_received_at"),
     )
 
 
@@ -127,6 +118,6 @@ FROM r JOIN dc USING (source_file) LEFT JOIN ck USING (source_file)
 def publish_validation(report: DataFrame, folder: str) -> str:
     """Write the per-file validation report as Parquet; fails if it exists."""
     path = f"{folder}/validation"
-    report.coalesce(1).write.mode("errorifexists").parquet(path)
+    report.write.mode("errorifexists").parquet(path)
     return path
 

@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 
 from squadlens import jobs, schema
 from squadlens.functions.money import parse_money
+from squadlens.operators.neighbours import k_nearest
+from squadlens.operators.players import on_latest_day
 from squadlens.plans import models, players
 from tests.oracle import assert_same, duck
 
@@ -44,7 +46,7 @@ def test_similar_players_equals_brute_force(spark, data_root, folder_name):
 
 def test_similar_players_across_many_partitions(spark, data_root, monkeypatch):
     from squadlens.operators import neighbours
-    monkeypatch.setattr(neighbours, "TARGET_PARTITION_POINTS", 7)
+    monkeypatch.setattr(neighbours, "BLOCK_POINTS", 7)
     test_similar_players_equals_brute_force(spark, data_root, "sf0.001")
 
 
@@ -61,7 +63,7 @@ def _brute_force_neighbours(keys, x, k):
 @pytest.mark.parametrize("target", [8192, 5], ids=["one_partition", "many_partitions"])
 def test_nearest_with_one_vector_held_by_a_third(spark, monkeypatch, target):
     from squadlens.operators import neighbours
-    monkeypatch.setattr(neighbours, "TARGET_PARTITION_POINTS", target)
+    monkeypatch.setattr(neighbours, "BLOCK_POINTS", target)
     rng = np.random.default_rng(7)
     k = 3
     hot = np.array([50, 60, 70, 80])
@@ -117,7 +119,7 @@ def test_value_model_matches_numpy(spark, data_root):
     folder = f"{data_root}/sf0.01"
     got = jobs.value_model_fit(spark, folder).first()
     roster = spark.read.parquet(f"{folder}/roster_snapshots.parquet")
-    rows = models.value_training_rows(players.day_rows_of(roster, models.VALUE_MODEL_COLUMNS)).select("value_millions", *models.FEATURES).toPandas()
+    rows = models.value_training_rows(players.day_rows_of(on_latest_day(roster), models.VALUE_MODEL_COLUMNS)).select("value_millions", *models.FEATURES).toPandas()
     X = np.column_stack([np.ones(len(rows))] + [rows[f].to_numpy(float) for f in models.FEATURES])
     y = rows["value_millions"].to_numpy(float)
     coef, *_ = np.linalg.lstsq(X, y, rcond=None)
@@ -131,6 +133,26 @@ def test_value_model_matches_numpy(spark, data_root):
     assert np.allclose([u["residual"] for u in under], np.sort(resid)[:20], atol=1e-6)
 
 
+def test_constant_skill_has_no_correlation(spark):
+    rows = spark.createDataFrame([(i, *[50 if s == "vision" else (i * 7 + k * i * i) % 90 for k, s in enumerate(schema.SKILLS)]) for i in range(9)],
+                                 ["rownum", *schema.SKILLS])
+    found = {(r["skill_a"], r["skill_b"]): r for r in models.skill_correlation(rows).collect()}
+    assert found["crossing", "vision"]["correlation"] is None and found["crossing", "vision"]["pairs"] == 9
+    assert found["crossing", "finishing"]["correlation"] is not None
+
+
+def test_nearest_over_many_blocks_equals_brute_force(spark, monkeypatch):
+    monkeypatch.setattr("squadlens.operators.neighbours.BLOCK_POINTS", 40)
+    rng = np.random.default_rng(3)
+    x = np.concatenate([rng.integers(0, 60, (400, 3)), np.tile([[5, 5, 5]], (60, 1)), [[900, 900, 900]]])
+    points = spark.createDataFrame([(i, *map(int, v)) for i, v in enumerate(x)], "id long, a int, b int, c int")
+    got = {(r["id"], r["rank"]): (r["neighbour"], round(r["distance"], 6)) for r in k_nearest(points, "id", ["a", "b", "c"], 4).collect()}
+    for i in range(len(x)):
+        d2 = ((x - x[i]) ** 2).sum(1)
+        order = [j for j in np.lexsort((np.arange(len(x)), d2)) if j != i][:4]
+        assert [got[i, r] for r in range(1, 5)] == [(j, round(math.sqrt(d2[j]), 6)) for j in order]
+
+
 def test_approx_players_by_nation_within_error(spark, data_root):
     folder = f"{data_root}/sf0.1"
     got = {r[0]: r[1] for r in jobs.approx_players_by_nation(spark, folder).collect()}

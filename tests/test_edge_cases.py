@@ -4,8 +4,9 @@ from decimal import Decimal
 import pytest
 
 from squadlens import schema
-from squadlens.functions.dates import contract_end_year, parse_joined
+from squadlens.functions.dates import batch_stamp, contract_end_year, parse_joined
 from squadlens.functions.money import parse_money
+from squadlens.operators.graph import connected_components
 from squadlens.plans import ingest, reports
 from squadlens.session import scratch_folder
 from squadlens.sources import history
@@ -123,3 +124,22 @@ def test_ingest_cases(spark, history_keys, incoming, landed):
     assert history.landed_batch_ids(spark, root) == (["20190101000000"] if landed else [])
     quarantined = spark.read.parquet(f"{root}_q").count()
     assert quarantined == sum(1 for k in incoming if k is None)
+
+
+def test_money_is_exact_and_stamps_ignore_clock_changes(spark):
+    texts = {"€1.23456789M": "1234567.89", "€1234567890123": "1234567890123.00", "€1.5K": "1500.00", "€1.5k": None}
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select("t", parse_money("t").alias("m")).collect()
+    assert {r["t"]: None if r["m"] is None else str(r["m"]) for r in rows} == texts
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        stamp = spark.sql("SELECT TIMESTAMP_NTZ'2019-03-10 02:30:00.5' AS t").select(batch_stamp("t")).first()[0]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert stamp == "20190310023000"
+
+
+def test_components_of_a_long_chain(spark):
+    edges = spark.range(600).selectExpr("id AS src", "id + 1 AS dst")
+    out = connected_components(spark.range(602).withColumnRenamed("id", "node"), edges)
+    assert {tuple(r) for r in out.select("component", "component_size").distinct().collect()} == {(0, 601), (601, 1)}
