@@ -20,6 +20,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from squadlens.llm.bitmaps import bitmap, holds
 from squadlens.session import cut_lineage
 
 CELL_BITS = 22
@@ -37,18 +38,14 @@ def terms(text: Column) -> Column:
 
 
 def lexicon(texts: DataFrame, fewest: float = FEWEST_DOCUMENTS, most: float = MOST_DOCUMENTS) -> DataFrame:
-    """One row with the bitmap of the terms in the band: `bits`, 64 terms in each number.
+    """The bitmap of the terms in the band.
 
     `fewest` and `most` are shares of the documents. A term of a single document is never in.
     """
     count = texts.count()
     found = texts.select(F.explode(terms(F.col("text"))).alias("term")).groupBy("term").count()
     band = found.where(F.col("count").between(max(2, fewest * count), max(2, most * count)))
-    words = band.groupBy(F.shiftright("term", 6).alias("place")).agg(
-        F.bit_or(F.expr("shiftleft(1L, cast(term & 63 as int))")).alias("word"))
-    every = texts.sparkSession.range(1 << (CELL_BITS - 6)).withColumnRenamed("id", "place")
-    filled = every.join(words, "place", "left").select(F.struct("place", F.coalesce("word", F.lit(0)).alias("word")).alias("entry"))
-    return filled.agg(F.transform(F.array_sort(F.collect_list("entry")), lambda entry: entry["word"]).alias("bits"))
+    return bitmap(band.select(F.col("term").alias("cell")), CELL_BITS)
 
 
 def _half(chosen: Column, family: int, halving: int) -> Column:
@@ -68,7 +65,7 @@ def with_fingerprint(df: DataFrame, text: str, bits: str, to: str) -> DataFrame:
     A text without terms in the lexicon is described by all its terms instead.
     """
     columns = df.columns
-    inside = F.filter("_all", lambda term: F.getbit(F.get(F.col(bits), F.shiftright(term, 6).cast("int")), term.bitwiseAND(63).cast("int")) == 1)
+    inside = F.filter("_all", lambda term: holds(F.col(bits), term))
     df = df.withColumn("_all", terms(F.col(text))).withColumn("_known", inside)
     df = df.withColumn("_0", F.array_sort(F.when(F.size("_known") > 0, F.col("_known")).otherwise(F.col("_all"))))
     hashes = [F.lpad(F.hex(F.xxhash64("_0")), 16, "0")]

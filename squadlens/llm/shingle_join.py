@@ -27,6 +27,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from squadlens.llm.bitmaps import bitmap, holds
 from squadlens.llm.words import mix, text_slices, word_hashes
 from squadlens.operators.graph import connected_components
 from squadlens.session import cut_lineage
@@ -36,6 +37,7 @@ PERCENT = 75
 SKETCH_BITS = 20
 SKETCH_PARTS = 16
 HUB_ROUNDS = 8
+FILTER_BITS = 24
 #: Up to so many classes with the same prefix shingle are compared with each other directly.
 FEW_CLASSES = 32
 
@@ -211,16 +213,23 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
                          .where("_low <> _high").select("token", "class").dropDuplicates())
 
     def whole_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[int] = set()
         for batch in batches:
-            found = [x for x in shingle_sets(batch["text"]) if len(x)]
-            lists = [pa.array([x.astype(np.int64) for x in kind], pa.list_(pa.int64()))
-                     for kind in ([prefix(x, sketch.value, 1) for x in found], found)]
-            yield pa.record_batch([pa.array(map(_class_of, found), pa.int64()), pa.array(map(len, found), pa.int64()), *lists], ["class", "n", "prefix", "shingles"])
+            found = {name: x for x in shingle_sets(batch["text"]) if len(x) and (name := _class_of(x)) not in seen}
+            seen.update(found)
+            # Half of each key is enough for a filter: it can only let more pairs pass.
+            prefixes = pa.array([prefix(x, sketch.value, 1).astype(np.uint32).view(np.int32) for x in found.values()], pa.list_(pa.int32()))
+            sets = pa.array([x.view(np.int64) for x in found.values()], pa.list_(pa.int64()))
+            yield pa.record_batch([pa.array(found, pa.int64()), pa.array(map(len, found.values()), pa.int64()), prefixes, sets], ["class", "n", "prefix", "shingles"])
 
     chosen = cut_lineage(_with_prospects(shared, classes).join(classes, "class").select("class", "doc_id"))
     shared = shared.join(chosen.select("class"), "class").select("token", "class")
-    sets = cut_lineage(rows.join(chosen.select("doc_id").distinct(), "doc_id").select("text").mapInArrow(
-        whole_sets, "class long, n long, prefix array<long>, shingles array<long>").dropDuplicates(["class"]))
+    # Most other texts are left out before the shuffle; rows that share an id come to one task.
+    cell = F.shiftrightunsigned(F.xxhash64("doc_id"), 64 - FILTER_BITS)
+    wanted = cut_lineage(bitmap(chosen.select(cell.alias("cell")), FILTER_BITS))
+    likely = rows.withColumn("_wanted", wanted.scalar()).where(holds(F.col("_wanted"), cell)).drop("_wanted")
+    sets = cut_lineage(likely.repartition("doc_id").join(chosen.select("doc_id").distinct(), "doc_id").select("text").mapInArrow(
+        whole_sets, "class long, n long, prefix array<int>, shingles array<long>"))
 
     links = _link_components(shared, sets, classes.select("class", "n"))
     components = connected_components(links.select(F.explode(F.array("src", "dst")).alias("node")), links)
