@@ -94,12 +94,11 @@ def find_copies(docs: DataFrame) -> DataFrame:
 
 def drop_copies(docs: DataFrame) -> DataFrame:
     """`docs` with one row of each text, all columns kept."""
-    columns = docs.columns
-    digests = cut_lineage(text_digests(docs).select("doc_id", "text_sha256"))
-    repeated = build_index(digests).where("group_size > 1").withColumnRenamed("text_sha256", "_digest").select("_digest", "keep_id")
-    marked = docs.withColumn("_digest", F.sha2(F.coalesce(F.col("text"), F.lit("")).cast("binary"), 256))
-    found = marked.join(cut_lineage(repeated).withColumn("_found", F.lit(True)), "_digest", "left")
-    unique = found.where(F.col("_found").isNull()).select(columns)
+    digest = F.sha2(F.coalesce(F.col("text"), F.lit("")).cast("binary"), 256)
+    rows = docs.select(F.struct("*").alias("doc"), F.col("doc_id").cast("long").alias("doc_id"), digest.alias("text_sha256"))
+    repeated = cut_lineage(build_index(cut_lineage(rows.select("doc_id", "text_sha256"))).where("group_size > 1"))
+    found = rows.join(repeated, "text_sha256", "left")
+    unique = found.where(F.col("group_size").isNull())
     # Of each repeated text only the rows that carry the id to keep are left; these are few.
-    stays = found.where(F.col("_found") & F.col("doc_id").eqNullSafe(F.col("keep_id")))
-    return unique.unionByName(stays.dropDuplicates(["_digest"]).select(columns))
+    stays = found.where(F.col("group_size").isNotNull() & F.col("doc_id").eqNullSafe(F.col("keep_id")))
+    return unique.unionByName(stays.dropDuplicates(["text_sha256"])).select("doc.*")

@@ -81,9 +81,9 @@ def sample_copies(docs: DataFrame, seed: int = 1, max_repeat: int = 3) -> DataFr
 
 def mix_sources(docs: DataFrame, seed: int = 1, max_repeat: int = 3) -> DataFrame:
     """`docs` as the mix takes them: each row as often as its copies, all columns kept."""
-    copies = sample_copies(docs, seed, max_repeat).groupBy(F.col("doc_id").alias("_id")).agg(
-        F.sum("copies").alias("_copies"), F.count(F.lit(1)).alias("_rows"))
-    joined = docs.join(copies.where("_copies > 0"), docs["doc_id"].eqNullSafe(F.col("_id")))
+    taken = sample_copies(docs, seed, max_repeat).groupBy(F.col("doc_id").alias("id")).agg(
+        F.sum("copies").alias("copies"), F.count(F.lit(1)).alias("rows")).where("copies > 0")
+    joined = docs.select(F.struct("*").alias("doc"), "doc_id").join(taken, F.col("doc_id").eqNullSafe(F.col("id")))
     # Rows that share an id take its copies in equal parts, rounded up.
-    each = F.ceil(F.col("_copies") / F.col("_rows"))
-    return joined.withColumn("_copy", F.explode(F.sequence(F.lit(1), each))).select(docs.columns)
+    copies = F.sequence(F.lit(1), F.ceil(F.col("copies") / F.col("rows")))
+    return joined.select("doc", F.explode(copies)).select("doc.*")

@@ -248,7 +248,7 @@ def drop_near_copies(docs: DataFrame) -> DataFrame:
     """
     groups = near_duplicates(docs)
     extra = groups.groupBy(F.col("doc_id").alias("_id")).agg(F.min("component_id").alias("_kept")).where("_id <> _kept").select("_id")
-    return docs.join(extra, F.col("doc_id").cast("long") == F.col("_id"), "left_anti")
+    return docs.join(extra, docs["doc_id"].cast("long") == extra["_id"], "left_anti")
 
 
 def _link_components(shared: DataFrame, sets: DataFrame, sizes: DataFrame) -> DataFrame:
