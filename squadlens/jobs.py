@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from squadlens import schema
 from squadlens.functions.dates import stamp_for_day
 from squadlens.operators.players import on_latest_day, split_latest_day
-from squadlens.plans import approx, export, ingest, models, players, reports, rows, validation
+from squadlens.plans import approx, export, ingest, models, players, reports, rows, squads, validation
 from squadlens.plans import daily_run as daily
 from squadlens.session import scratch_folder
 from squadlens.sources import csv_lines, history
@@ -269,6 +269,12 @@ def history_scan(spark: SparkSession, folder: str) -> DataFrame:
     return history.read_history(spark, root)
 
 
+def landed_history_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Landed values that are out of date; the players' current rows are written beside the history."""
+    current = players.upsert_latest(None, roster(spark, folder))
+    return ingest.refresh_landed(_history_table(spark, folder), current, scratch_folder(spark, "refreshed"))
+
+
 def history_consolidate(spark: SparkSession, folder: str) -> DataFrame:
     return ingest.history_consolidate(_history_table(spark, folder))
 
@@ -336,6 +342,19 @@ def position_classifier(spark: SparkSession, folder: str) -> DataFrame:
     return models.position_classifier(_latest_day_rows(spark, folder, models.PROFILE_COLUMNS))
 
 
+# Squads
+def club_best_eleven_442(spark: SparkSession, folder: str) -> DataFrame:
+    return squads.club_best_eleven_442(_day_rows(spark, folder, squads.ELEVEN_COLUMNS))
+
+
+def club_value_bridge(spark: SparkSession, folder: str) -> DataFrame:
+    return squads.club_value_bridge(_day_rows(spark, folder, squads.BRIDGE_COLUMNS), roster(spark, folder))
+
+
+def replacement_shortlist(spark: SparkSession, folder: str) -> DataFrame:
+    return squads.replacement_shortlist(_latest_day_rows(spark, folder, squads.SHORTLIST_COLUMNS))
+
+
 # Estimates
 def approx_players_by_nation(spark: SparkSession, folder: str) -> DataFrame:
     return approx.approx_players_by_nation(roster(spark, folder))

@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from squadlens import schema
@@ -162,6 +162,31 @@ FROM k WHERE snapshot_date = first_day AND rownum NOT IN ({HISTORY_KEYS_SQL.form
 
 # ----------------------------------------------------------- history reports
 
+def refresh_landed(history: DataFrame, current: DataFrame, folder: str) -> DataFrame:
+    """Every value by which a player's last landed row differs from its current row.
+
+    Landing only adds players, so landed values grow old. Values are compared as text
+    without edge blanks, empty text as null. The current rows of players with a difference
+    are written to `folder`; landed batches stay as they are. Returns rownum, column_name,
+    landed_value and current_value.
+    """
+    columns = [c for c in schema.FEED_COLUMNS if c != KEY]
+    key = F.trim(F.col(KEY)).try_cast("bigint")
+    last = Window.partitionBy("_key").orderBy(F.col(BATCH).desc(), *[F.col(c).asc_nulls_first() for c in schema.FEED_COLUMNS])
+    landed = history.withColumn("_key", key).where(F.col("_key").isNotNull()).withColumn("_n", F.row_number().over(last)).where(F.col("_n") == 1)
+
+    def text(df: DataFrame, key: str, name: str) -> DataFrame:
+        return df.select(F.col(key).alias(KEY), F.array(*[F.nullif(F.trim(F.col(c).cast("string")), F.lit("")) for c in columns]).alias(name))
+
+    pairs = text(landed, "_key", "_landed").join(text(current, KEY, "_current"), KEY)
+    values = F.arrays_zip(F.array(*map(F.lit, columns)).alias("column_name"), F.col("_landed").alias("landed_value"), F.col("_current").alias("current_value"))
+    changed = F.filter(values, lambda v: ~v["landed_value"].eqNullSafe(v["current_value"]))
+    found = cut_lineage(pairs.select(KEY, F.explode(changed).alias("v")).select(KEY, "v.*"))
+    current.join(found.select(KEY).distinct(), KEY, "left_semi").write.mode("errorifexists").parquet(folder)
+    return found
+
+
+
 def history_consolidate(history: DataFrame) -> DataFrame:
     """One row per landed rownum: first batch holding it, batches and rows with it."""
     k = F.trim(F.col(KEY)).try_cast("bigint")
