@@ -24,13 +24,14 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from squadlens.llm.bitmaps import bitmap, holds
 from squadlens.llm.words import mix, text_slices, word_hashes
 from squadlens.operators.graph import connected_components
-from squadlens.session import cut_lineage
+from squadlens.session import cut_lineage, scratch_folder
 
 WORDS = 5
 PERCENT = 75
@@ -151,35 +152,91 @@ def _fits(shared: Column, n: Column, m: Column) -> Column:
     return (F.least(n, m) * 100 >= F.greatest(n, m) * PERCENT) & (shared + left >= _matched(n, m))
 
 
-def _verify(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """(src, dst) of those pairs that are linked, by the second order's prefixes and then the whole sets."""
-    def with_columns(pairs: DataFrame, *names: str) -> DataFrame:
-        for side in ("src", "dst"):
-            pairs = pairs.join(sets.select(F.col("class").alias(side), *[F.col(x).alias(f"{side}_{x}") for x in names]), side)
-        return pairs
+def _written(df: DataFrame, name: str) -> DataFrame:
+    """The rows as a table in the shared folder, which takes less space than a checkpoint."""
+    path = scratch_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
 
-    close = with_columns(pairs.select("src", "dst"), "prefix", "n")
-    close = close.where(_fits(F.size(F.array_intersect("src_prefix", "dst_prefix")), F.col("src_n"), F.col("dst_n")))
-    whole = with_columns(close.select("src", "dst", "src_n", "dst_n"), "shingles")
-    common = F.size(F.array_intersect("src_shingles", "dst_shingles"))
-    return whole.where(common * 100 >= (F.col("src_n") + F.col("dst_n") - common) * PERCENT).select("src", "dst")
 
-
-def _with_prospects(shared: DataFrame, classes: DataFrame) -> DataFrame:
-    """The classes that can have a link at all, so that only their whole sets are stored.
+def _likely(rows: DataFrame, doc_ids: DataFrame) -> DataFrame:
+    """The rows with one of these ids, and a few others, found without a shuffle."""
+    cell = F.shiftrightunsigned(F.xxhash64("doc_id"), 64 - FILTER_BITS)
+    wanted = cut_lineage(bitmap(doc_ids.select(cell.alias("cell")), FILTER_BITS))
+    return rows.withColumn("_wanted", wanted.scalar()).where(holds(F.col("_wanted"), cell)).drop("_wanted")
+
+
+def _of_both(pairs: DataFrame, columns: DataFrame) -> DataFrame:
+    """Add the columns of both classes of each pair."""
+    for side in ("src", "dst"):
+        pairs = pairs.join(columns.select(*[F.col(c).alias(side if c == "class" else f"{side}_{c}") for c in columns.columns]), side)
+    return pairs
+
+
+class _Texts:
+    """The texts of the classes that can have a link, looked at only as far as needed."""
+
+    def __init__(self, rows: DataFrame, chosen: DataFrame, sketch: Broadcast) -> None:
+        self.rows, self.chosen = rows, chosen
+
+        def second_prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                found = {_class_of(x): x for x in shingle_sets(batch["text"]) if len(x)}
+                # Half of each key is enough for a filter: it can only let more pairs pass.
+                prefixes = [prefix(x, sketch.value, 1).astype(np.uint32).view(np.int32) for x in found.values()]
+                yield pa.record_batch([pa.array(found, pa.int64()), pa.array(map(len, found.values()), pa.int64()), pa.array(prefixes, pa.list_(pa.int32()))], ["class", "n", "prefix"])
+
+        self.prefixes = cut_lineage(_likely(rows, chosen).select("text").mapInArrow(
+            second_prefixes, "class long, n long, prefix array<int>").dropDuplicates(["class"]))
+
+    def sets(self, classes: DataFrame) -> DataFrame:
+        """(class, shingles): the whole sets of these classes."""
+        def whole_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            seen: set[int] = set()
+            for batch in batches:
+                found = {name: x for x in shingle_sets(batch["text"]) if len(x) and (name := _class_of(x)) not in seen}
+                seen.update(found)
+                yield pa.record_batch([pa.array(found, pa.int64()), pa.array([x.view(np.int64) for x in found.values()], pa.list_(pa.int64()))], ["class", "shingles"])
+
+        doc_ids = cut_lineage(self.chosen.join(classes, "class").select("doc_id").distinct())
+        # Rows that share an id come to one task, which keeps each set once.
+        texts = _likely(self.rows, doc_ids).repartition("doc_id").join(doc_ids, "doc_id").select("text")
+        return cut_lineage(texts.mapInArrow(whole_sets, "class long, shingles array<long>"))
+
+    def linked(self, pairs: DataFrame) -> DataFrame:
+        """(src, dst) of those pairs that are linked, by the second order's prefixes and then the whole sets."""
+        close = _of_both(pairs.select("src", "dst"), self.prefixes)
+        shared = F.size(F.array_intersect("src_prefix", "dst_prefix"))
+        close = cut_lineage(close.where(_fits(shared, F.col("src_n"), F.col("dst_n"))).select("src", "dst", "src_n", "dst_n"))
+        whole = _of_both(close, self.sets(close.select(F.explode(F.array("src", "dst")).alias("class")).distinct()))
+        common = F.size(F.array_intersect("src_shingles", "dst_shingles"))
+        return whole.where(common * 100 >= (F.col("src_n") + F.col("dst_n") - common) * PERCENT).select("src", "dst").distinct()
+
+
+def _near_pairs(members: DataFrame, *kept: str) -> DataFrame:
+    """(src, dst, _n, _m, _times): pairs of classes of like size, and how many prefix shingles they share."""
+    left, right = (members.select("token", F.col("class").alias(name), F.col("n").alias(n), *[F.col(c).alias(f"{name}_{c}") for c in kept])
+                   for name, n in (("src", "_n"), ("dst", "_m")))
+    near = (F.col("src") < F.col("dst")) & (F.least("_n", "_m") * 100 >= F.greatest("_n", "_m") * PERCENT)
+    pairs = left.join(right, "token").where(near)
+    for c in kept:
+        pairs = pairs.where(F.col(f"src_{c}") != F.col(f"dst_{c}"))
+    return pairs.groupBy("src", "dst").agg(F.first("_n").alias("_n"), F.first("_m").alias("_m"), F.count(F.lit(1)).alias("_times"))
+
+
+def _with_prospects(shared: DataFrame) -> DataFrame:
+    """The classes that can have a link at all.
 
     Pairs are counted over the tokens of few classes. Tokens of many might all be common
     to a pair too, so they are added to its count, and a class that has any is kept.
     """
-    holders = shared.groupBy("token").agg(F.count(F.lit(1)).alias("_holders"))
-    members = shared.join(holders, "token").join(classes.select("class", "n"), "class")
-    wide = cut_lineage(members.where(F.col("_holders") > FEW_CLASSES).groupBy("class").agg(F.count(F.lit(1)).alias("wide")))
-    narrow = members.where(F.col("_holders") <= FEW_CLASSES).join(wide, "class", "left").select("token", "class", "n", F.coalesce("wide", F.lit(0)).alias("wide"))
-    left, right = (narrow.select("token", F.struct("class", "n", "wide").alias(side)) for side in ("src", "dst"))
-    near = (F.col("src.class") < F.col("dst.class")) & (F.least("src.n", "dst.n") * 100 >= F.greatest("src.n", "dst.n") * PERCENT)
-    counted = left.join(right, "token").where(near).groupBy("src", "dst").agg(F.count(F.lit(1)).alias("_times"))
-    fitting = counted.where(_fits(F.col("_times") + F.least("src.wide", "dst.wide"), F.col("src.n"), F.col("dst.n")))
-    return fitting.select(F.explode(F.array("src.class", "dst.class")).alias("class")).unionByName(wide.select("class")).distinct()
+    wide = cut_lineage(shared.where(F.col("holders") > FEW_CLASSES).groupBy("class").agg(F.count(F.lit(1)).alias("wide")))
+    pairs = _near_pairs(shared.where(F.col("holders") <= FEW_CLASSES))
+    for side in ("src", "dst"):
+        pairs = pairs.join(wide.select(F.col("class").alias(side), F.col("wide").alias(f"_{side}")), side, "left")
+    more = F.least(F.coalesce("_src", F.lit(0)), F.coalesce("_dst", F.lit(0)))
+    fitting = pairs.where(_fits(F.col("_times") + more, F.col("_n"), F.col("_m")))
+    return fitting.select(F.explode(F.array("src", "dst")).alias("class")).unionByName(wide.select("class")).distinct()
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -193,47 +250,30 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     described = cut_lineage(rows.mapInArrow(_describe, "doc_id long, n_shingles long, class long, part int, counts binary"))
     sizes = described.where("part is null").select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.col("class")).alias("class"))
     sketch = spark.sparkContext.broadcast(_sketch(described.where("part is not null").select("part", "counts")))
-    classes = sizes.where("class is not null").groupBy("class").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"))
+    classes = sizes.where("class is not null").groupBy("class").agg(F.min("doc_id").alias("doc_id"))
 
     def first_prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
         for batch in batches:
-            tokens, owners = [], []
+            tokens, owners, counts = [], [], []
             for shingles in shingle_sets(batch["text"]):
                 if len(shingles) and (name := _class_of(shingles)) not in seen:
                     seen.add(name)
                     tokens.append(prefix(shingles, sketch.value, 0))
                     owners.append(np.full(len(tokens[-1]), name))
+                    counts.append(np.full(len(tokens[-1]), len(shingles)))
             if tokens:
-                yield pa.record_batch([pa.array(np.concatenate(tokens).astype(np.int64)), pa.array(np.concatenate(owners))], ["token", "class"])
+                yield pa.record_batch([pa.array(np.concatenate(tokens).astype(np.int64)), pa.array(np.concatenate(owners)), pa.array(np.concatenate(counts))], ["token", "class", "n"])
 
-    postings = rows.where("doc_id is not null").select("text").mapInArrow(first_prefixes, "token long, class long")
+    postings = rows.where("doc_id is not null").select("text").mapInArrow(first_prefixes, "token long, class long, n long")
     of_token = Window.partitionBy("token")
-    shared = cut_lineage(postings.where("token is not null").withColumn("_low", F.min("class").over(of_token)).withColumn("_high", F.max("class").over(of_token))
-                         .where("_low <> _high").select("token", "class").dropDuplicates())
+    several = postings.withColumn("_low", F.min("class").over(of_token)).withColumn("_high", F.max("class").over(of_token)).where("_low <> _high")
+    shared = _written(several.select("token", "class", "n").dropDuplicates().withColumn("holders", F.count(F.lit(1)).over(of_token)), "prefixes")
+    chosen = cut_lineage(_with_prospects(shared).join(classes, "class").select("class", "doc_id"))
 
-    def whole_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: set[int] = set()
-        for batch in batches:
-            found = {name: x for x in shingle_sets(batch["text"]) if len(x) and (name := _class_of(x)) not in seen}
-            seen.update(found)
-            # Half of each key is enough for a filter: it can only let more pairs pass.
-            prefixes = pa.array([prefix(x, sketch.value, 1).astype(np.uint32).view(np.int32) for x in found.values()], pa.list_(pa.int32()))
-            sets = pa.array([x.view(np.int64) for x in found.values()], pa.list_(pa.int64()))
-            yield pa.record_batch([pa.array(found, pa.int64()), pa.array(map(len, found.values()), pa.int64()), prefixes, sets], ["class", "n", "prefix", "shingles"])
-
-    chosen = cut_lineage(_with_prospects(shared, classes).join(classes, "class").select("class", "doc_id"))
-    shared = shared.join(chosen.select("class"), "class").select("token", "class")
-    # Most other texts are left out before the shuffle; rows that share an id come to one task.
-    cell = F.shiftrightunsigned(F.xxhash64("doc_id"), 64 - FILTER_BITS)
-    wanted = cut_lineage(bitmap(chosen.select(cell.alias("cell")), FILTER_BITS))
-    likely = rows.withColumn("_wanted", wanted.scalar()).where(holds(F.col("_wanted"), cell)).drop("_wanted")
-    sets = cut_lineage(likely.repartition("doc_id").join(chosen.select("doc_id").distinct(), "doc_id").select("text").mapInArrow(
-        whole_sets, "class long, n long, prefix array<int>, shingles array<long>"))
-
-    links = _link_components(shared, sets, classes.select("class", "n"))
+    links = _link_components(shared, _Texts(rows, chosen, sketch))
     components = connected_components(links.select(F.explode(F.array("src", "dst")).alias("node")), links)
-    named = classes.select("class", "doc_id").join(components.select(F.col("node").alias("class"), "component"), "class")
+    named = classes.join(components.select(F.col("node").alias("class"), "component"), "class")
     smallest = named.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     linked = named.join(smallest, "component").select("class", "component_id")
     alone = classes.select("class", F.col("doc_id").alias("_first"))
@@ -251,32 +291,28 @@ def drop_near_copies(docs: DataFrame) -> DataFrame:
     return docs.join(extra, docs["doc_id"].cast("long") == extra["_id"], "left_anti")
 
 
-def _link_components(shared: DataFrame, sets: DataFrame, sizes: DataFrame) -> DataFrame:
+def _link_components(shared: DataFrame, texts: _Texts) -> DataFrame:
     """Links (src, dst) between classes that give the same components as all links."""
-    links = sets.select(F.col("class").alias("src"), F.col("class").alias("dst")).limit(0)
-    members = shared.join(sizes, "class").select("token", "class", "n", F.col("class").alias("component"))
+    links = shared.select(F.col("class").alias("src"), F.col("class").alias("dst")).limit(0)
+    members = shared.select("token", "class", "n", F.col("class").alias("component"))
+    pairs, rows = shared.agg(F.coalesce(F.sum(F.col("holders") - 1) / 2, F.lit(0)), F.count(F.lit(1))).first()
     for draw in range(HUB_ROUNDS):
-        members = cut_lineage(members)
-        # Pairs that a join within each token would give, of classes not yet connected.
-        parts = members.groupBy("token", "component").agg(F.count(F.lit(1)).alias("n")).groupBy("token").agg(
-            F.sum("n").alias("n"), F.sum(F.col("n") * F.col("n")).alias("within"))
-        pairs, rows = parts.agg(F.coalesce(F.sum(F.col("n") * F.col("n") - F.col("within")) / 2, F.lit(0)), F.coalesce(F.sum("n"), F.lit(0))).first()
         if pairs <= FEW_CLASSES * rows:
             break
         hub = F.min_by(F.struct("class", "component"), F.xxhash64("class", F.lit(draw)))
         hubs = members.groupBy("token").agg(hub.alias("hub")).select("token", F.col("hub.class").alias("src"), F.col("hub.component").alias("_other"))
         offers = members.join(hubs, "token").where(F.col("component") != F.col("_other")).groupBy("src", F.col("class").alias("dst"), "n").agg(F.count(F.lit(1)).alias("_times"))
         # Worth a look: a tenth of the prefix meets the hub. What this leaves out comes last.
-        found = cut_lineage(_verify(offers.where(F.col("_times") * 40 >= F.col("n")), sets))
+        found = cut_lineage(texts.linked(offers.where(F.col("_times") * 40 >= F.col("n"))))
         if found.isEmpty():
             break
         links = cut_lineage(links.unionByName(found))
         merged = connected_components(links.select(F.explode(F.array("src", "dst")).alias("node")), links)
-        members = members.drop("component").join(merged.select(F.col("node").alias("class"), "component"), "class", "left").select(
-            "token", "class", "n", F.coalesce("component", "class").alias("component"))
-    left = members.select("token", F.col("class").alias("src"), F.col("n").alias("_n"), F.col("component").alias("_c"))
-    right = members.select("token", F.col("class").alias("dst"), F.col("n").alias("_m"), F.col("component").alias("_d"))
-    near = (F.col("src") < F.col("dst")) & (F.col("_c") != F.col("_d")) & (F.least("_n", "_m") * 100 >= F.greatest("_n", "_m") * PERCENT)
-    counted = left.join(right, "token").where(near).groupBy("src", "dst", "_n", "_m").agg(F.count(F.lit(1)).alias("_times"))
-    last = _verify(counted.where(_fits(F.col("_times"), F.col("_n"), F.col("_m"))), sets)
-    return cut_lineage(links.unionByName(last))
+        members = _written(members.drop("component").join(merged.select(F.col("node").alias("class"), "component"), "class", "left").select(
+            "token", "class", "n", F.coalesce("component", "class").alias("component")), "prefixes")
+        # Pairs that a join within each token would give, of classes not yet connected.
+        parts = members.groupBy("token", "component").agg(F.count(F.lit(1)).alias("n")).groupBy("token").agg(
+            F.sum("n").alias("n"), F.sum(F.col("n") * F.col("n")).alias("within"))
+        pairs, rows = parts.agg(F.coalesce(F.sum(F.col("n") * F.col("n") - F.col("within")) / 2, F.lit(0)), F.coalesce(F.sum("n"), F.lit(0))).first()
+    counted = _near_pairs(members, "component")
+    return cut_lineage(links.unionByName(texts.linked(counted.where(_fits(F.col("_times"), F.col("_n"), F.col("_m"))))))
