@@ -2,7 +2,6 @@ import math
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from squadlens import jobs, schema
 from squadlens.functions.money import parse_money
