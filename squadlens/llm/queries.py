@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from squadlens.llm import exact_dedup, fingerprints, hidden_markov, mixing, packing, quality, sharding, shingle_join, toxicity, unigram_tokens
+from squadlens.llm import (
+    decontamination, exact_dedup, fingerprints, hidden_markov, mixing, packing, phrases, quality, sharding, shingle_join, toxicity, unigram_tokens, whitening)
 from squadlens.sources.tables import read_table
 
 #: From this score on, a document counts as one of those looked for.
@@ -85,3 +86,18 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     docs, held_out = documents(spark, folder), _fold(10) == 0
     scores = hidden_markov.score_texts(docs, docs.where(~held_out))
     return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding along the 32 directions of most variance, each scaled to variance 1."""
+    return whitening.whiten(read_table(spark, folder, "embeddings"))
+
+
+def collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 phrases of each language whose words keep together most."""
+    return phrases.best_phrases(documents(spark, folder))
+
+
+def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of every document repeat ten words or more of a benchmark item."""
+    return decontamination.contamination(documents(spark, folder), read_table(spark, folder, "benchmark"))

@@ -75,12 +75,15 @@ def text_slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[tuple[int,
         first = end
 
 
-def word_bounds(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Starts and ends of all words, and the index of the first word of each text (with an end mark)."""
+def word_bounds(data: np.ndarray, offsets: np.ndarray, blank: np.ndarray = _BLANK) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Starts and ends of all words, and the index of the first word of each text (with an end mark).
+
+    `blank` tells for each of the 256 bytes whether it separates words.
+    """
     if not len(data):
         none = np.zeros(0, np.int64)
         return none, none, np.zeros(len(offsets), np.int64)
-    solid = ~_BLANK[data]
+    solid = ~blank[data]
     edge = np.zeros(len(data) + 1, bool)
     edge[offsets] = True
     before = np.r_[False, solid[:-1]]
