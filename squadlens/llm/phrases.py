@@ -138,10 +138,14 @@ def _pair_cells(part: _Slice, first: np.ndarray) -> np.ndarray:
     return _cells(part.names[first], part.names[first + 1])
 
 
-def _filter(cells: DataFrame) -> np.ndarray:
-    """Whether each cell is in column `cell`, for a fixed number of cells."""
-    bits = np.array(bitmap(cells, FILTER_BITS).first()["bits"], np.int64)
-    return np.unpackbits(bits.view(np.uint8), bitorder="little").view(bool)
+class _Cells:
+    """A set of cells with one bit for each cell that there can be."""
+
+    def __init__(self, cells: DataFrame) -> None:
+        self.bits = np.array(bitmap(cells, FILTER_BITS).first()["bits"], np.int64).view(np.uint8)
+
+    def __getitem__(self, cells: np.ndarray) -> np.ndarray:
+        return (self.bits[cells >> 3] >> (cells & 7).astype(np.uint8) & 1).view(bool)
 
 
 class _Bounds:
@@ -155,19 +159,22 @@ class _Bounds:
             if held > HELD_WORDS:
                 break
             limit = 1 << row["digits"] - 1
-        others = _filter(words.where(F.col("n") < limit).select(_cell(F.col("w1"), F.lit(0).cast("long")).alias("cell")))
-        self.most = np.where(others, math.ceil(STEPS * math.log2(limit)), 0).astype(np.uint8)
+        cell = _cell(F.col("w1"), F.lit(0).cast("long")).alias("cell")
+        self.frequent = _Cells(words.select(cell))
+        # Counts have a quarter of the cells that words have.
+        others = np.unpackbits(_Cells(words.where(F.col("n") < limit).select(cell)).bits, bitorder="little").reshape(-1, 4).any(axis=1)
+        self.most = np.where(others, min(255, math.ceil(STEPS * math.log2(limit))), 0).astype(np.uint8)
         self.least = np.where(others, math.floor(STEPS * math.log2(LEAST_COUNT)), 255).astype(np.uint8)
         known = words.where(F.col("n") >= limit).select("w1", "n").toArrow()
-        cells, counts = _cells(known["w1"].to_numpy()), STEPS * np.log2(known["n"].to_numpy())
+        cells, counts = _cells(known["w1"].to_numpy()) >> 2, STEPS * np.log2(known["n"].to_numpy())
         np.maximum.at(self.most, cells, np.ceil(counts).astype(np.uint8))
         np.minimum.at(self.least, cells, np.floor(counts).astype(np.uint8))
 
     def reached(self, names: np.ndarray, first: np.ndarray, words: int, bar: int) -> np.ndarray:
         """Whether the phrases of so many words that begin at `first` can reach the bar."""
         cells = _cells(names)
-        most = self.most[cells].astype(np.int16)
-        least = self.least[cells].astype(np.int16)
+        most = self.most[cells >> 2].astype(np.int16) * self.frequent[cells]
+        least = self.least[cells >> 2].astype(np.int16)
         rarest = np.min([most[first + k] for k in range(words)], axis=0)
         level = STEPS * math.log2(bar / MILLION) if bar else -math.inf
         return (rarest > 0) & (rarest - np.maximum(least[first], least[first + words - 1]) >= level)
@@ -198,7 +205,7 @@ def _pairs(texts: DataFrame, words: DataFrame, bounds: Broadcast, bar: int) -> D
 def _triples(texts: DataFrame, words: DataFrame, pairs: DataFrame, bounds: Broadcast, bar: int) -> DataFrame:
     """(w1, w2, w3, n, f1, lang, f3) of three words that can reach the bar, or swallow a pair that does."""
     cell = _cell(F.col("w1"), F.col("w2")).alias("cell")
-    filters = pairs.sparkSession.sparkContext.broadcast((_filter(pairs.select(cell)), _filter(pairs.where(F.col("score") >= bar).select(cell))))
+    filters = pairs.sparkSession.sparkContext.broadcast((_Cells(pairs.select(cell)), _Cells(pairs.where(F.col("score") >= bar).select(cell))))
 
     def chosen(part: _Slice) -> list[np.ndarray]:
         counted, strong = filters.value
@@ -228,7 +235,7 @@ def _survivors(texts: DataFrame, words: DataFrame, bounds: Broadcast, bar: int)
     counted = pairs.select("w1", "w2", "n")
     missing = cut_lineage(needed.join(counted, ["w1", "w2"], "left_anti"))
     if not missing.isEmpty():
-        wanted = pairs.sparkSession.sparkContext.broadcast(_filter(missing.select(_cell(F.col("w1"), F.col("w2")).alias("cell"))))
+        wanted = pairs.sparkSession.sparkContext.broadcast(_Cells(missing.select(_cell(F.col("w1"), F.col("w2")).alias("cell"))))
 
         def chosen(part: _Slice) -> list[np.ndarray]:
             first = np.flatnonzero(part.goes_on)
@@ -249,7 +256,7 @@ def _survivors(texts: DataFrame, words: DataFrame, bounds: Broadcast, bar: int)
 
 def _spellings(texts: DataFrame, words: DataFrame) -> DataFrame:
     """(word, spelling) of these words, read from the texts."""
-    wanted = words.sparkSession.sparkContext.broadcast(_filter(words.select(_cell(F.col("word"), F.lit(0).cast("long")).alias("cell"))))
+    wanted = words.sparkSession.sparkContext.broadcast(_Cells(words.select(_cell(F.col("word"), F.lit(0).cast("long")).alias("cell"))))
 
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
