@@ -12,7 +12,6 @@ from pyspark.sql import types as T
 MONEY_PATTERN = r"^€?([0-9]+(?:[.][0-9]+)?)([KM]?)\z"
 
 MONEY_TYPE = T.DecimalType(20, 2)
-_NUMBER_TYPE = T.DecimalType(26, 8)
 
 
 def _col(c: str | Column) -> Column:
@@ -26,14 +25,11 @@ def parse_money(text: str | Column) -> Column:
     result is the same with ANSI mode on or off.
     """
     c = _col(text)
-    number = F.regexp_extract(c, MONEY_PATTERN, 1).try_cast(_NUMBER_TYPE)
     suffix = F.regexp_extract(c, MONEY_PATTERN, 2)
-    factor = (
-        F.when(suffix == "K", F.lit(1000).cast(T.DecimalType(7, 0)))
-        .when(suffix == "M", F.lit(1000000).cast(T.DecimalType(7, 0)))
-        .otherwise(F.lit(1).cast(T.DecimalType(7, 0)))
-    )
-    return F.when(c.rlike(MONEY_PATTERN), (number * factor).try_cast(MONEY_TYPE))
+    # The suffix becomes an exponent of the digits, so the amount is rounded only once.
+    exponent = F.when(suffix == "K", "E3").when(suffix == "M", "E6").otherwise("")
+    amount = F.concat(F.regexp_extract(c, MONEY_PATTERN, 1), exponent).try_cast(MONEY_TYPE)
+    return F.when(c.rlike(MONEY_PATTERN), amount)
 
 
 def is_bad_money(text: str | Column) -> Column:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from squadlens import schema
 from squadlens.functions.dates import stamp_for_day
 from squadlens.operators.players import on_latest_day, split_latest_day
-from squadlens.plans import approx, export, ingest, models, players, reports, rows, squads, validation
+from squadlens.plans import approx, export, ingest, market, models, players, reports, rows, squads, timelines, validation
 from squadlens.plans import daily_run as daily
 from squadlens.session import scratch_folder
 from squadlens.sources import csv_lines, history
@@ -355,6 +355,35 @@ def replacement_shortlist(spark: SparkSession, folder: str) -> DataFrame:
     return squads.replacement_shortlist(_latest_day_rows(spark, folder, squads.SHORTLIST_COLUMNS))
 
 
+def best_eleven_on_budget(spark: SparkSession, folder: str) -> DataFrame:
+    return market.best_eleven_on_budget(_latest_day_rows(spark, folder, market.BUDGET_COLUMNS))
+
+
+# The market and how things stood over time
+def transfer_influence(spark: SparkSession, folder: str) -> DataFrame:
+    return market.transfer_influence(_day_rows(spark, folder, market.INFLUENCE_COLUMNS))
+
+
+def value_cube(spark: SparkSession, folder: str) -> DataFrame:
+    return market.value_cube(_day_rows(spark, folder, market.CUBE_COLUMNS))
+
+
+def name_typo_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    return market.name_typo_pairs(roster(spark, folder))
+
+
+def batch_values_as_of(spark: SparkSession, folder: str) -> DataFrame:
+    return timelines.batch_values_as_of(roster(spark, folder), read_table(spark, folder, "roster_history"))
+
+
+def squad_size_timeline(spark: SparkSession, folder: str) -> DataFrame:
+    return timelines.squad_size_timeline(_day_rows(spark, folder, timelines.SQUAD_COLUMNS), roster(spark, folder))
+
+
+def value_break_days(spark: SparkSession, folder: str) -> DataFrame:
+    return timelines.value_break_days(_day_rows(spark, folder, timelines.VALUE_COLUMNS))
+
+
 # Estimates
 def approx_players_by_nation(spark: SparkSession, folder: str) -> DataFrame:
     return approx.approx_players_by_nation(roster(spark, folder))

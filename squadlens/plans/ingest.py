@@ -22,7 +22,7 @@ from squadlens import schema
 from squadlens.functions.dates import batch_stamp, stamp_for_day
 from squadlens.session import cut_lineage
 from squadlens.sources.csv_lines import FILE, parse_lines, read_lines, write_malformed
-from squadlens.sources.history import BATCH, history_keys, landed_keys, write_batch, write_batches
+from squadlens.sources.history import BATCH, history_keys, landed_keys, write_batches
 
 DAY = "snapshot_date"
 KEY = "rownum"
@@ -70,7 +70,7 @@ def ingest_day(
     keys = (known_keys if known_keys is not None else history_keys(history)).unionByName(landed_keys(incoming.sparkSession, root))
     delta = cut_lineage(_landed_form(new_rows(todays, keys), stamp))
     if not delta.isEmpty():
-        write_batch(delta, root, stamp)
+        write_batches(delta, root)
     return delta
 
 

@@ -178,9 +178,11 @@ def skill_clusters(day_rows: DataFrame, k: int = 8, seed: int = 7) -> DataFrame:
     """Playing-style clusters of the latest day's players (k-means on the 34 skills).
 
     Returns each player's cluster, the cluster's size and the player's distance
-    to its centre.
+    to its centre. Without players there are no rows.
     """
     rows = complete_skill_rows(day_rows)
+    if rows.isEmpty():
+        return rows.select(KEY, DAY, "position", *[F.lit(None).cast(kind).alias(c) for c, kind in (("cluster", "int"), ("distance", "double"), ("cluster_size", "long"))])
     model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster", maxIter=40).fit(rows)
     centres = model.clusterCenters()
     spark = rows.sparkSession
@@ -204,12 +206,15 @@ def position_classifier(day_rows: DataFrame, test_share: float = 0.3, seed: int
     Players are split by a hash of rownum, so no player is in both the
     training and the held-out set. Missing skills count as 0. Output: one row
     per held-out position plus an `ALL` row, with rows and accuracy, beside the
-    accuracy of always guessing the most common training position.
+    accuracy of always guessing the most common training position. Without players to
+    learn from there are no rows.
     """
     rows = day_rows.where(F.col("position").isNotNull())
     rows = rows.select(KEY, "position", *[F.coalesce(F.col(s), F.lit(0)).alias(s) for s in schema.SKILLS])
     bucket = F.abs(F.xxhash64(F.col(KEY), F.lit(seed))) % 1000
     rows = rows.withColumn("_test", bucket < int(test_share * 1000))
+    if rows.where(~F.col("_test")).isEmpty():
+        return rows.limit(0).select("position", *[F.lit(None).cast(kind).alias(c) for c, kind in (("rows", "long"), ("accuracy", "double"), ("baseline_accuracy", "double"))])
     rows = VectorAssembler(inputCols=schema.SKILLS, outputCol="features").transform(rows)
     indexer = StringIndexer(inputCol="position", outputCol="label", handleInvalid="keep").fit(rows.where(~F.col("_test")))
     rows = indexer.transform(rows)

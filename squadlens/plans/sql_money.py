@@ -4,8 +4,8 @@
 # optional upper-case K or M, nothing else.
 MONEY_SQL = (
     "(CASE WHEN regexp_full_match({c}, '€?[0-9]+([.][0-9]+)?[KM]?') THEN "
-    "TRY_CAST(TRY_CAST(regexp_extract({c}, '[0-9]+([.][0-9]+)?', 0) AS DECIMAL(26,8)) * "
-    "(CASE WHEN suffix({c}, 'K') THEN 1000 WHEN suffix({c}, 'M') THEN 1000000 ELSE 1 END) AS DECIMAL(20,2)) END)"
+    "TRY_CAST(regexp_extract({c}, '[0-9]+([.][0-9]+)?', 0) || "
+    "(CASE WHEN suffix({c}, 'K') THEN 'E3' WHEN suffix({c}, 'M') THEN 'E6' ELSE '' END) AS DECIMAL(20,2)) END)"
 )
 
 # Joined text to DATE: ISO yyyy-mm-dd, else `Mar 31, 2014`; impossible days are null.

@@ -7,7 +7,8 @@ filters on batch_id lists only the matching folders.
 
 A batch is complete once the root's log names its attempt. The log is written last,
 after the rows and their key index, so a run that stopped part-way leaves an attempt
-that doesn't count, and its stamp can land again.
+that can be made again. Readers take one attempt of each batch: the complete one, else
+the latest.
 
 CSV cannot tell an empty string from a missing value: both are read back as
 null. A root has a single writer; plain files offer no transactions.
@@ -15,6 +16,7 @@ null. A root has a single writer; plain files offer no transactions.
 
 from __future__ import annotations
 
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -87,9 +89,12 @@ def completed_attempts(spark: SparkSession, root: str) -> dict[str, str]:
 
 
 def write_batch(df: DataFrame, root: str, batch_id: str) -> str:
-    """Write rows as the batch `batch_id`; fails if that batch is complete already."""
+    """Write rows as the folder of batch `batch_id`; fails if that folder exists, complete or not."""
+    path = batch_path(root, batch_id)
+    if path_exists(df.sparkSession, path):
+        raise FileExistsError(f"batch folder exists: {path}")
     write_batches(df.withColumn(BATCH, F.lit(batch_id)), root)
-    return batch_path(root, batch_id)
+    return path
 
 
 def write_batches(df: DataFrame, root: str) -> list[str]:
@@ -99,14 +104,19 @@ def write_batches(df: DataFrame, root: str) -> list[str]:
     ingests read instead of the text. Spark skips folders starting with `_` when it reads
     the root as CSV. Refuses to write if any of the batches is complete already.
     """
-    spark, root, attempt = df.sparkSession, root.rstrip("/"), uuid.uuid4().hex
-    wanted = sorted(r[0] for r in df.select(BATCH).distinct().collect())
+    # Attempts are named after their time, so the greatest name is the latest.
+    spark, root, attempt = df.sparkSession, root.rstrip("/"), f"{time.time_ns():020d}-{uuid.uuid4().hex}"
+    sizes = dict(map(tuple, df.groupBy(BATCH).count().collect()))
+    wanted = sorted(sizes)
     if clash := sorted(set(wanted) & set(completed_attempts(spark, root).values())):
         raise FileExistsError(f"batches already landed under {root}: {clash[:5]}")
     if not wanted:
         return []
     labels = [F.col(BATCH), F.lit(attempt).alias(ATTEMPT)]
-    df.select(*[F.col(c).cast("string").alias(c) for c in schema.FEED_COLUMNS], *labels).write.mode("append").partitionBy(
+    # Rows of a batch come together in as many parts as it fills files, not in one file for each task.
+    parts = F.create_map(*[F.lit(x) for b, n in sizes.items() for x in (b, -(-n // ROWS_PER_FILE))])[F.col(BATCH)]
+    text = df.select(*[F.col(c).cast("string").alias(c) for c in schema.FEED_COLUMNS], *labels)
+    text.repartition(BATCH, F.pmod(F.xxhash64(*schema.FEED_COLUMNS), parts)).write.mode("append").partitionBy(
         BATCH, ATTEMPT).options(**CSV_OPTIONS, maxRecordsPerFile=ROWS_PER_FILE).csv(root)
     df.select(_key_column(), *labels).where(F.col("rownum").isNotNull()).distinct().write.mode("append").partitionBy(
         BATCH, ATTEMPT).parquet(f"{root}/{KEYS}")
@@ -115,6 +125,16 @@ def write_batches(df: DataFrame, root: str) -> list[str]:
     return [batch_path(root, b) for b in wanted]
 
 
+def _attempts_to_read(spark: SparkSession, root: str) -> list[str]:
+    """One attempt for each batch folder: the complete one, else the latest (folder listings, no data read)."""
+    done, out = set(completed_attempts(spark, root)), []
+    for batch in landed_batch_ids(spark, root):
+        p, fs = _jvm_path(spark, batch_path(root, batch))
+        found = [st.getPath().getName().split("=", 1)[1] for st in fs.listStatus(p) if st.getPath().getName().startswith(f"{ATTEMPT}=")]
+        out += sorted(found, key=lambda attempt: (attempt in done, attempt))[-1:]
+    return out
+
+
 def history_text_schema() -> T.StructType:
     return T.StructType(schema.feed_schema(as_text=True).fields + [T.StructField(c, T.StringType(), True) for c in (BATCH, ATTEMPT)])
 
@@ -122,7 +142,7 @@ def history_text_schema() -> T.StructType:
 def read_history(spark: SparkSession, root: str) -> DataFrame:
     """Every batch under a root, complete or not, as one text table: batch_id, then the 51 feed columns.
 
-    A missing root is an empty history. The header of each file is checked
+    A batch that was written again after a stop counts once. A missing root is an empty history. The header of each file is checked
     against the feed's column names (a file in another order fails rather than
     binding columns by position). Quoted fields may span lines.
     """
@@ -136,7 +156,7 @@ def read_history(spark: SparkSession, root: str) -> DataFrame:
         .option("enforceSchema", "false")
         .csv(root)
     )
-    return df.select(*cols)
+    return df.where(F.col(ATTEMPT).isin(_attempts_to_read(spark, root))).select(*cols)
 
 
 def history_keys(history: DataFrame) -> DataFrame:

@@ -199,3 +199,33 @@ def wage_bill_now(spark: SparkSession, work: str) -> DataFrame:
     return latest.groupBy(F.col("cur.club").alias("club")).agg(
         F.count(F.lit(1)).alias("players"), F.sum(parse_money(F.col("cur.wage"))).alias("wage_bill")
     )
+
+
+# ------------------------------------------------------------ missing players
+
+DAYS_SEEN_SCHEMA = "rownum bigint, days array<date>"
+
+
+def missing_players(spark: SparkSession, source: str, work: str, absent_days: int = 3) -> DataFrame:
+    """Players absent from the feed for several days, reported once for each absence.
+
+    The state store keeps the days on which each player was seen, so a late row corrects
+    what was reported, however late it comes. Rows without a key only tell how far the feed
+    has come.
+    """
+    seen = roster_stream(spark, source).groupBy(KEY).agg(F.collect_set(DAY).alias("days"))
+    run_until_caught_up(seen, f"{work}/checkpoint", _changelog(work))
+    return missing_players_now(spark, work, absent_days)
+
+
+def missing_players_now(spark: SparkSession, work: str, absent_days: int = 3) -> DataFrame:
+    """(rownum, last_seen, alert_date, returned_on) as far as the stream has come.
+
+    A player's days only grow, so the longest list is the latest.
+    """
+    latest = read_batches(spark, f"{work}/updates", DAYS_SEEN_SCHEMA).groupBy(KEY).agg(F.max_by("days", F.size("days")).alias("days"))
+    now = latest.agg(F.max(F.array_max("days")).alias("now"))
+    stays = latest.where(F.col(KEY).isNotNull()).withColumn("days", F.array_sort("days")).select(KEY, "days", F.posexplode("days").alias("_place", "last_seen"))
+    gaps = stays.select(KEY, "last_seen", F.date_add("last_seen", absent_days).alias("alert_date"), F.get("days", F.col("_place") + 1).alias("returned_on"))
+    return gaps.withColumn("_now", now.scalar()).where(
+        (F.col("alert_date") <= F.col("_now")) & (F.col("returned_on").isNull() | (F.col("returned_on") > F.col("alert_date")))).drop("_now")

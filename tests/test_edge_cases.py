@@ -7,7 +7,7 @@ from squadlens import schema
 from squadlens.functions.dates import batch_stamp, contract_end_year, parse_joined
 from squadlens.functions.money import parse_money
 from squadlens.operators.graph import connected_components
-from squadlens.plans import ingest, reports
+from squadlens.plans import ingest, models, reports
 from squadlens.session import scratch_folder
 from squadlens.sources import history
 
@@ -24,6 +24,7 @@ def roster_rows(spark, rows):
 
 @pytest.mark.parametrize("text,amount", [
     ("€565K", "565000.00"), ("€110.5M", "110500000.00"), ("€8.1M", "8100000.00"), ("€1.5K", "1500.00"),
+    ("€0.123454999K", "123.45"), ("€5.0049999999", "5.00"), ("€0.0000001M", "0.10"), ("€1.005", "1.01"),
     ("€500", "500.00"), ("€0", "0.00"), ("0", "0.00"), ("€100000K", "100000000.00"),
     ("n/a", None), ("", None), (None, None), (" €5K", None), ("€5k", None), ("€5K\n", None), ("€1.2.3K", None),
 ])
@@ -143,3 +144,7 @@ def test_components_of_a_long_chain(spark):
     edges = spark.range(600).selectExpr("id AS src", "id + 1 AS dst")
     out = connected_components(spark.range(602).withColumnRenamed("id", "node"), edges)
     assert {tuple(r) for r in out.select("component", "component_size").distinct().collect()} == {(0, 601), (601, 1)}
+
+
+def test_models_of_no_players_have_no_rows(spark):
+    assert models.skill_clusters(roster_rows(spark, [])).count() == models.position_classifier(roster_rows(spark, [])).count() == 0

@@ -89,6 +89,30 @@ def test_stop_before_the_log_loses_and_repeats_nothing(spark, data_root, monkeyp
     want = ingest.ingest_day(roster, hist, scratch_folder(spark, "history"), f"{root}_q")
     assert landed.count() == want.count() > 0
     assert ingest.ingest_day(roster, hist, root, f"{root}_q").count() == 0
+    assert history.read_history(spark, root).count() == landed.count()
+
+
+def test_sink_refuses_any_existing_folder(spark, data_root, monkeypatch):
+    roster = _tables(spark, f"{data_root}/sf0.001")[0].limit(5)
+    root = scratch_folder(spark, "batches")
+    with monkeypatch.context() as stopped:
+        stopped.setattr(history, "LOG", "_missing/\0")  # a run that stops before its log
+        with pytest.raises(Exception):
+            history.write_batch(roster, root, "20190101000000")
+    before = sorted(map(tuple, history.read_history(spark, root).collect()), key=str)
+    with pytest.raises(FileExistsError):
+        history.write_batch(roster, root, "20190101000000")
+    assert len(before) == 5 and sorted(map(tuple, history.read_history(spark, root).collect()), key=str) == before
+
+
+def test_files_follow_rows_not_tasks(spark, data_root, monkeypatch):
+    hist = _tables(spark, f"{data_root}/sf0.001")[1]
+    root = scratch_folder(spark, "history")
+    monkeypatch.setattr(history, "ROWS_PER_FILE", 500)
+    history.write_batches(hist.repartition(16), root)
+    sizes = [r["count"] for r in hist.groupBy("batch_id").count().collect()]
+    read = history.read_history(spark, root)
+    assert read.count() == sum(sizes) and len(read.inputFiles()) <= 2 * sum(-(-n // 500) for n in sizes)
 
 
 def test_batch_csv_sink_round_trip(spark, data_root):
