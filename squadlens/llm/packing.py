@@ -15,6 +15,7 @@ where it fits most tightly. That leaves about a thousandth of the space empty.
 from __future__ import annotations
 
 import base64
+import json
 import os
 import re
 import zlib
@@ -47,7 +48,9 @@ _BLANKS = re.compile(r"\s\s")
 def _encodings(path: str) -> tuple[tiktoken.Encoding, tiktoken.Encoding]:
     with open(path, "rb") as file:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
-    return tuple(tiktoken.Encoding(f"bpe-{k}", pat_str=_SPLIT + end, mergeable_ranks=ranks, special_tokens={})
+    with open(f"{os.path.splitext(path)[0]}.json", encoding="utf-8") as file:
+        special = {token["content"]: token["id"] for token in json.load(file)["added_tokens"]}
+    return tuple(tiktoken.Encoding(f"bpe-{k}", pat_str=_SPLIT + end, mergeable_ranks=ranks, special_tokens=special)
                  for k, end in enumerate((r"|\s", r"|\s+(?!\S)|\s+")))
 
 
@@ -56,10 +59,13 @@ def tokenizer_file(folder: str | None = None) -> str:
 
 
 def encode(text: str | None, path: str) -> list[int]:
-    """Token ids of a text; strings of special tokens are ordinary text."""
+    """Token ids of a text; where a special token is spelled out, its own id stands."""
     plain, full = _encodings(path)
     text = text or ""
-    return (full if _BLANKS.search(text) else plain).encode_ordinary(text)
+    encoding = full if _BLANKS.search(text) else plain
+    if any(token in text for token in encoding.special_tokens_set):
+        return encoding.encode(text, allowed_special="all")
+    return encoding.encode_ordinary(text)
 
 
 def piece_starts(n: int, length: int) -> range:
@@ -68,8 +74,9 @@ def piece_starts(n: int, length: int) -> range:
     return range(short - length if short else 0, n, length)
 
 
-def cut_pieces(docs: DataFrame, path: str, length: int = SEQUENCE_LENGTH, end_id: int = END_ID) -> DataFrame:
-    """(doc_id, piece, start, length, ids_crc32), one row per piece of each document."""
+def cut_pieces(docs: DataFrame, path: str, length: int = SEQUENCE_LENGTH, end_id: int = END_ID, with_ids: bool = False) -> DataFrame:
+    """(doc_id, piece, start, length, ids_crc32), one row per piece of each document; `with_ids`, also its ids."""
+    names = ["doc_id", "piece", "start", "length", "ids_crc32", *(["ids"] if with_ids else [])]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -78,12 +85,12 @@ def cut_pieces(docs: DataFrame, path: str, length: int = SEQUENCE_LENGTH, end_id
                 ids = np.array([*encode(text.as_py(), path), end_id], "<u4")
                 for piece, start in enumerate(piece_starts(len(ids), length)):
                     part = ids[max(start, 0):start + length]
-                    rows.append((doc_id, piece, max(start, 0), len(part), zlib.crc32(part.tobytes())))
-            columns = list(zip(*rows)) or [[]] * 5
-            kinds = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64())
-            yield pa.record_batch([pa.array(c, k) for c, k in zip(columns, kinds)], ["doc_id", "piece", "start", "length", "ids_crc32"])
+                    rows.append((doc_id, piece, max(start, 0), len(part), zlib.crc32(part.tobytes()), part.astype(np.int32))[:len(names)])
+            columns = list(zip(*rows)) or [[]] * len(names)
+            kinds = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int32()))
+            yield pa.record_batch([pa.array(c, k) for c, k in zip(columns, kinds)], names)
 
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(cut, PIECES)
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(cut, f"{PIECES}, ids array<int>" if with_ids else PIECES)
 
 
 def pack_sizes(sizes: list[int], length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -144,14 +151,12 @@ def pack_documents(docs: DataFrame, path: str | None = None, length: int = SEQUE
 
 
 def write_sequences(docs: DataFrame, places: DataFrame, path: str | None = None, length: int = SEQUENCE_LENGTH, end_id: int = END_ID) -> DataFrame:
-    """(sequence_id, ids): the packed sequences themselves, for documents with distinct ids."""
-    tokenizer = path or tokenizer_file()
+    """(sequence_id, ids): the packed sequences themselves.
 
-    @F.pandas_udf("array<int>")
-    def ids(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda text: [*encode(text, tokenizer), end_id])
-
-    tokens = docs.select("doc_id", ids("text").alias("_ids"))
-    parts = places.join(tokens, "doc_id").select(
-        "sequence_id", F.struct("offset", F.slice("_ids", (F.col("start") + 1).cast("int"), F.col("length").cast("int")).alias("ids")).alias("part"))
+    `docs` are the documents that were packed. Rows that share an id are told apart by the
+    checksums of their pieces, so repeated documents are written as often as they were packed.
+    """
+    keys = ["doc_id", "piece", "start", "length", "ids_crc32"]
+    pieces = cut_pieces(docs, path or tokenizer_file(), length, end_id, with_ids=True).dropDuplicates(keys)
+    parts = places.join(pieces, [places[k].eqNullSafe(pieces[k]) for k in keys]).select("sequence_id", F.struct("offset", "ids").alias("part"))
     return parts.groupBy("sequence_id").agg(F.flatten(F.transform(F.array_sort(F.collect_list("part")), lambda p: p["ids"])).alias("ids"))
