@@ -214,29 +214,31 @@ class _Texts:
 
 
 def _near_pairs(members: DataFrame, *kept: str) -> DataFrame:
-    """(src, dst, _n, _m, _times): pairs of classes of like size, and how many prefix shingles they share."""
-    left, right = (members.select("token", F.col("class").alias(name), F.col("n").alias(n), *[F.col(c).alias(f"{name}_{c}") for c in kept])
-                   for name, n in (("src", "_n"), ("dst", "_m")))
-    near = (F.col("src") < F.col("dst")) & (F.least("_n", "_m") * 100 >= F.greatest("_n", "_m") * PERCENT)
-    pairs = left.join(right, "token").where(near)
+    """(src, dst, _n, _m, _times, _left): pairs of classes that can be linked as far as one prefix shingle tells.
+
+    No shingle before the first common one is common, so what follows it in both sets must
+    be enough for a link. `_times` counts the common prefix shingles of which this holds, and
+    `_left` is how many can follow the last of them.
+    """
+    left, right = (members.select("token", F.col("class").alias(name), F.col("n").alias(n), (F.col("n") - F.col("place")).alias(f"{n}_left"),
+                                  *[F.col(c).alias(f"{name}_{c}") for c in kept]) for name, n in (("src", "_n"), ("dst", "_m")))
+    follow = F.least("_n_left", "_m_left")
+    near = (F.col("src") < F.col("dst")) & (F.least("_n", "_m") * 100 >= F.greatest("_n", "_m") * PERCENT) & (follow >= _matched(F.col("_n"), F.col("_m")))
     for c in kept:
-        pairs = pairs.where(F.col(f"src_{c}") != F.col(f"dst_{c}"))
-    return pairs.groupBy("src", "dst").agg(F.first("_n").alias("_n"), F.first("_m").alias("_m"), F.count(F.lit(1)).alias("_times"))
+        near &= F.col(f"src_{c}") != F.col(f"dst_{c}")
+    return left.join(right, (left["token"] == right["token"]) & near).groupBy("src", "dst").agg(
+        F.first("_n").alias("_n"), F.first("_m").alias("_m"), F.count(F.lit(1)).alias("_times"), (F.min(follow) - 1).alias("_left"))
 
 
 def _with_prospects(shared: DataFrame) -> DataFrame:
     """The classes that can have a link at all.
 
-    Pairs are counted over the tokens of few classes. Tokens of many might all be common
-    to a pair too, so they are added to its count, and a class that has any is kept.
+    Pairs are looked at over the shingles of few classes. A class that has a shingle of many
+    is kept.
     """
-    wide = cut_lineage(shared.where(F.col("holders") > FEW_CLASSES).groupBy("class").agg(F.count(F.lit(1)).alias("wide")))
-    pairs = _near_pairs(shared.where(F.col("holders") <= FEW_CLASSES))
-    for side in ("src", "dst"):
-        pairs = pairs.join(wide.select(F.col("class").alias(side), F.col("wide").alias(f"_{side}")), side, "left")
-    more = F.least(F.coalesce("_src", F.lit(0)), F.coalesce("_dst", F.lit(0)))
-    fitting = pairs.where(_fits(F.col("_times") + more, F.col("_n"), F.col("_m")))
-    return fitting.select(F.explode(F.array("src", "dst")).alias("class")).unionByName(wide.select("class")).distinct()
+    wide = shared.where(F.col("holders") > FEW_CLASSES).select("class")
+    pairs = _near_pairs(shared.where(F.col("holders") <= FEW_CLASSES)).select(F.explode(F.array("src", "dst")).alias("class"))
+    return pairs.unionByName(wide).distinct()
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -255,23 +257,26 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     def first_prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
         for batch in batches:
-            tokens, owners, counts = [], [], []
+            tokens, owners, counts, places = [], [], [], []
             for shingles in shingle_sets(batch["text"]):
                 if len(shingles) and (name := _class_of(shingles)) not in seen:
                     seen.add(name)
                     tokens.append(prefix(shingles, sketch.value, 0))
                     owners.append(np.full(len(tokens[-1]), name))
                     counts.append(np.full(len(tokens[-1]), len(shingles)))
+                    places.append(np.arange(len(tokens[-1])))
             if tokens:
-                yield pa.record_batch([pa.array(np.concatenate(tokens).astype(np.int64)), pa.array(np.concatenate(owners)), pa.array(np.concatenate(counts))], ["token", "class", "n"])
+                columns = [np.concatenate(tokens).astype(np.int64), *map(np.concatenate, (owners, counts, places))]
+                yield pa.record_batch(list(map(pa.array, columns)), ["token", "class", "n", "place"])
 
-    postings = rows.where("doc_id is not null").select("text").mapInArrow(first_prefixes, "token long, class long, n long")
+    postings = rows.where("doc_id is not null").select("text").mapInArrow(first_prefixes, "token long, class long, n long, place long")
     of_token = Window.partitionBy("token")
     several = postings.withColumn("_low", F.min("class").over(of_token)).withColumn("_high", F.max("class").over(of_token)).where("_low <> _high")
-    shared = _written(several.select("token", "class", "n").dropDuplicates().withColumn("holders", F.count(F.lit(1)).over(of_token)), "prefixes")
-    chosen = cut_lineage(_with_prospects(shared).join(classes, "class").select("class", "doc_id"))
+    shared = several.select("token", "class", "n", "place").dropDuplicates(["token", "class"]).withColumn("holders", F.count(F.lit(1)).over(of_token))
+    prefixes = _written(shared.groupBy("class", "n").agg(F.collect_list(F.struct("token", "place", "holders")).alias("prefix")), "prefixes")
+    chosen = cut_lineage(_with_prospects(prefixes.select("class", "n", F.inline("prefix"))).join(classes, "class").select("class", "doc_id"))
 
-    links = _link_components(shared, _Texts(rows, chosen, sketch))
+    links = _link_components(prefixes.join(chosen.select("class"), "class"), _Texts(rows, chosen, sketch))
     components = connected_components(links.select(F.explode(F.array("src", "dst")).alias("node")), links)
     named = classes.join(components.select(F.col("node").alias("class"), "component"), "class")
     smallest = named.groupBy("component").agg(F.min("doc_id").alias("component_id"))
@@ -291,28 +296,33 @@ def drop_near_copies(docs: DataFrame) -> DataFrame:
     return docs.join(extra, docs["doc_id"].cast("long") == extra["_id"], "left_anti")
 
 
-def _link_components(shared: DataFrame, texts: _Texts) -> DataFrame:
-    """Links (src, dst) between classes that give the same components as all links."""
-    links = shared.select(F.col("class").alias("src"), F.col("class").alias("dst")).limit(0)
-    members = shared.select("token", "class", "n", F.col("class").alias("component"))
-    pairs, rows = shared.agg(F.coalesce(F.sum(F.col("holders") - 1) / 2, F.lit(0)), F.count(F.lit(1))).first()
+def _link_components(prefixes: DataFrame, texts: _Texts) -> DataFrame:
+    """Links (src, dst) between classes that give the same components as all links.
+
+    `prefixes` has a row for each class. What is found about components is joined to these
+    rows before their shingles are laid out, so the prefixes are written only once.
+    """
+    links = prefixes.select(F.col("class").alias("src"), F.col("class").alias("dst")).limit(0)
+    merged = None
     for draw in range(HUB_ROUNDS):
+        named = prefixes.join(merged, "class", "left").withColumn("component", F.coalesce("component", "class")) if merged else prefixes.withColumn("component", F.col("class"))
+        members = named.select("class", "n", "component", F.inline("prefix"))
+        # Pairs that a join within each token would give, of classes not yet connected.
+        parts = members.groupBy("token", "component").agg(F.count(F.lit(1)).alias("n")).groupBy("token").agg(
+            F.sum("n").alias("n"), F.sum(F.col("n") * F.col("n")).alias("within"))
+        pairs, rows = parts.agg(F.coalesce(F.sum(F.col("n") * F.col("n") - F.col("within")) / 2, F.lit(0)), F.coalesce(F.sum("n"), F.lit(0))).first()
         if pairs <= FEW_CLASSES * rows:
             break
-        hub = F.min_by(F.struct("class", "component"), F.xxhash64("class", F.lit(draw)))
-        hubs = members.groupBy("token").agg(hub.alias("hub")).select("token", F.col("hub.class").alias("src"), F.col("hub.component").alias("_other"))
+        # A shingle's place tells how many rarer ones a text has, mostly changes of its own.
+        # Texts with few of them are like most others; later rounds draw from more of them.
+        order = F.struct(F.shiftright("place", draw), F.xxhash64("class", F.lit(draw)))
+        hubs = members.groupBy("token").agg(F.min_by(F.struct("class", "component"), order).alias("hub")).select("token", F.col("hub.class").alias("src"), F.col("hub.component").alias("_other"))
         offers = members.join(hubs, "token").where(F.col("component") != F.col("_other")).groupBy("src", F.col("class").alias("dst"), "n").agg(F.count(F.lit(1)).alias("_times"))
         # Worth a look: a tenth of the prefix meets the hub. What this leaves out comes last.
         found = cut_lineage(texts.linked(offers.where(F.col("_times") * 40 >= F.col("n"))))
         if found.isEmpty():
             break
         links = cut_lineage(links.unionByName(found))
-        merged = connected_components(links.select(F.explode(F.array("src", "dst")).alias("node")), links)
-        members = _written(members.drop("component").join(merged.select(F.col("node").alias("class"), "component"), "class", "left").select(
-            "token", "class", "n", F.coalesce("component", "class").alias("component")), "prefixes")
-        # Pairs that a join within each token would give, of classes not yet connected.
-        parts = members.groupBy("token", "component").agg(F.count(F.lit(1)).alias("n")).groupBy("token").agg(
-            F.sum("n").alias("n"), F.sum(F.col("n") * F.col("n")).alias("within"))
-        pairs, rows = parts.agg(F.coalesce(F.sum(F.col("n") * F.col("n") - F.col("within")) / 2, F.lit(0)), F.coalesce(F.sum("n"), F.lit(0))).first()
+        merged = connected_components(links.select(F.explode(F.array("src", "dst")).alias("node")), links).select(F.col("node").alias("class"), "component")
     counted = _near_pairs(members, "component")
-    return cut_lineage(links.unionByName(texts.linked(counted.where(_fits(F.col("_times"), F.col("_n"), F.col("_m"))))))
+    return cut_lineage(links.unionByName(texts.linked(counted.where(F.col("_times") + F.col("_left") >= _matched(F.col("_n"), F.col("_m"))))))
