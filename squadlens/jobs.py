@@ -275,6 +275,16 @@ def landed_history_refresh(spark: SparkSession, folder: str) -> DataFrame:
     return ingest.refresh_landed(_history_table(spark, folder), current, scratch_folder(spark, "refreshed"))
 
 
+def landed_roster_typed(spark: SparkSession, folder: str) -> DataFrame:
+    """The landed history as one typed row a player; unreadable text is written beside it."""
+    return ingest.type_landed(_history_table(spark, folder), scratch_folder(spark, "unreadable"))
+
+
+def delivery_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Differences between delivered files and what was loaded of them."""
+    return ingest.reconcile_delivery(read_table(spark, folder, "snapshot_lines"), roster(spark, folder))
+
+
 def history_consolidate(spark: SparkSession, folder: str) -> DataFrame:
     return ingest.history_consolidate(_history_table(spark, folder))
 
@@ -376,6 +386,10 @@ def batch_values_as_of(spark: SparkSession, folder: str) -> DataFrame:
     return timelines.batch_values_as_of(roster(spark, folder), read_table(spark, folder, "roster_history"))
 
 
+def roster_change_feed(spark: SparkSession, folder: str) -> DataFrame:
+    return timelines.roster_change_feed(players.day_rows_of(roster(spark, folder)), roster(spark, folder))
+
+
 def squad_size_timeline(spark: SparkSession, folder: str) -> DataFrame:
     return timelines.squad_size_timeline(_day_rows(spark, folder, timelines.SQUAD_COLUMNS), roster(spark, folder))
 

@@ -15,13 +15,15 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from squadlens import schema
-from squadlens.functions.dates import batch_stamp, stamp_for_day
+from squadlens.functions.dates import batch_stamp, parse_joined, stamp_for_day
+from squadlens.functions.money import parse_money
+from squadlens.plans.sql_money import joined, money
 from squadlens.session import cut_lineage
-from squadlens.sources.csv_lines import FILE, parse_lines, read_lines, write_malformed
+from squadlens.sources.csv_lines import FILE, INTEGER_TEXT, parse_lines, read_lines, write_malformed
 from squadlens.sources.history import BATCH, history_keys, landed_keys, write_batches
 
 DAY = "snapshot_date"
@@ -162,6 +164,16 @@ FROM k WHERE snapshot_date = first_day AND rownum NOT IN ({HISTORY_KEYS_SQL.form
 
 # ----------------------------------------------------------- history reports
 
+def last_landed(history: DataFrame) -> DataFrame:
+    """The landed row that counts for each player, with its key as number `_key`.
+
+    It is that of the last batch; of several there, the first by the other columns.
+    """
+    key = F.trim(F.col(KEY)).try_cast("bigint")
+    last = Window.partitionBy("_key").orderBy(F.col(BATCH).desc(), *[F.col(c).asc_nulls_first() for c in schema.FEED_COLUMNS])
+    return history.withColumn("_key", key).where(F.col("_key").isNotNull()).withColumn("_n", F.row_number().over(last)).where(F.col("_n") == 1).drop("_n")
+
+
 def refresh_landed(history: DataFrame, current: DataFrame, folder: str) -> DataFrame:
     """Every value by which a player's last landed row differs from its current row.
 
@@ -171,9 +183,7 @@ def refresh_landed(history: DataFrame, current: DataFrame, folder: str) -> DataF
     landed_value and current_value.
     """
     columns = [c for c in schema.FEED_COLUMNS if c != KEY]
-    key = F.trim(F.col(KEY)).try_cast("bigint")
-    last = Window.partitionBy("_key").orderBy(F.col(BATCH).desc(), *[F.col(c).asc_nulls_first() for c in schema.FEED_COLUMNS])
-    landed = history.withColumn("_key", key).where(F.col("_key").isNotNull()).withColumn("_n", F.row_number().over(last)).where(F.col("_n") == 1)
+    landed = last_landed(history)
 
     def text(df: DataFrame, key: str, name: str) -> DataFrame:
         return df.select(F.col(key).alias(KEY), F.array(*[F.nullif(F.trim(F.col(c).cast("string")), F.lit("")) for c in columns]).alias(name))
@@ -186,6 +196,70 @@ def refresh_landed(history: DataFrame, current: DataFrame, folder: str) -> DataF
     return found
 
 
+#: Columns that land as text and hold amounts.
+MONEY_COLUMNS = ["value", "wage", "release_clause"]
+
+
+def type_landed(history: DataFrame, folder: str) -> DataFrame:
+    """One typed row for each landed player: batch_id, then the feed's columns.
+
+    Integers may have blanks around them, amounts and dates follow the rules of the roster.
+    Text that can't be read leaves its column null and is written to `folder` as rownum,
+    column_name and landed_text; the player stays.
+    """
+    def typed(c: str) -> Column:
+        if c == KEY:
+            return F.col("_key")
+        if c in MONEY_COLUMNS:
+            return parse_money(c)
+        if c == "joined":
+            return parse_joined(c)
+        if c in schema.INTEGER_FEED_COLUMNS:
+            text = F.trim(c)
+            return F.when(text.rlike(INTEGER_TEXT), text.try_cast(schema.FEED_TYPES[c]))
+        return F.col(c)
+
+    landed = last_landed(history)
+    read = cut_lineage(landed.select(BATCH, *[typed(c).alias(c) for c in schema.FEED_COLUMNS], F.struct(*schema.FEED_COLUMNS).alias("_text")))
+    parsed = [c for c in schema.FEED_COLUMNS if c in {*MONEY_COLUMNS, "joined", *schema.INTEGER_FEED_COLUMNS} - {KEY}]
+    unread = F.filter(F.array(*[F.when(F.col(c).isNull(), F.struct(F.lit(c).alias("column_name"), F.col("_text")[c].alias("landed_text"))) for c in parsed]),
+                      lambda v: v["landed_text"].isNotNull())
+    read.select(KEY, F.inline(unread)).write.mode("errorifexists").parquet(folder)
+    return read.drop("_text")
+
+
+def _typed_sql(c: str) -> str:
+    if c in MONEY_COLUMNS:
+        return money(c)
+    if c in ("joined", KEY):
+        return joined(c) if c == "joined" else "key"
+    kind = {"bigint": "BIGINT", "int": "INTEGER"}.get(schema.FEED_TYPES[c].simpleString())
+    return f"CASE WHEN regexp_full_match(trim({c}), '[+-]?[0-9]+') THEN TRY_CAST(trim({c}) AS {kind}) END" if kind else c
+
+
+LANDED_ROSTER_TYPED_SQL = f"""
+WITH k AS (SELECT *, TRY_CAST(trim(rownum) AS BIGINT) AS key FROM roster_history),
+l AS (SELECT *, row_number() OVER (PARTITION BY key ORDER BY batch_id DESC, {", ".join(f"{c} ASC NULLS FIRST" for c in schema.FEED_COLUMNS)}) AS n FROM k WHERE key IS NOT NULL)
+SELECT batch_id, {", ".join(f"{_typed_sql(c)} AS {c}" for c in schema.FEED_COLUMNS)} FROM l WHERE n = 1
+"""
+
+
+def reconcile_delivery(lines: DataFrame, roster: DataFrame) -> DataFrame:
+    """Records that a delivered file and the loaded table hold a different number of times.
+
+    Malformed lines count as missing from the file, and empty text as null. Only files with
+    lines are compared; one that was loaded completely gives no rows. Both sides are counted
+    in one aggregation.
+    """
+    well_formed, _ = parse_lines(lines)
+    loaded = roster.join(lines.select(FILE).distinct(), FILE, "left_semi")
+    record = [F.when(F.col(c) != "", F.col(c)).alias(c) if c not in schema.INTEGER_FEED_COLUMNS else F.col(c) for c in schema.FEED_COLUMNS]
+    one, none = F.lit(1), F.lit(0)
+    both = well_formed.select(FILE, *record, one.alias("_file"), none.alias("_table")).unionByName(
+        loaded.select(FILE, *record, none.alias("_file"), one.alias("_table")))
+    copies = both.groupBy(FILE, *schema.FEED_COLUMNS).agg(F.sum("_file").alias("file_copies"), F.sum("_table").alias("table_copies"))
+    return copies.where(F.col("file_copies") != F.col("table_copies"))
+
 
 def history_consolidate(history: DataFrame) -> DataFrame:
     """One row per landed rownum: first batch holding it, batches and rows with it."""

@@ -1,15 +1,18 @@
-"""How things stood over time: landed values as of a row's arrival, squad sizes, and breaks in a club's value."""
+"""How things stood over time: landed values as of a row's arrival, squad sizes, breaks in value, and changes from day to day."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from squadlens import schema
 from squadlens.functions.money import parse_money
 from squadlens.operators.as_of import as_of_join
-from squadlens.plans.players import DAY, KEY, day_rows_sql
+from squadlens.plans.players import DAY, KEY, PLAYER_DAY_ROWS_SQL, day_rows_sql
 from squadlens.plans.sql_money import money
 
+#: What a player's row says besides its key.
+ATTRIBUTES = [c for c in schema.FEED_COLUMNS if c != KEY]
 VALUE_COLUMNS = ["club", "value"]
 SQUAD_COLUMNS = ["club"]
 
@@ -111,3 +114,35 @@ e AS (SELECT m.club, m.day, m1, m2, sum((a.v - CASE WHEN a.day < m.day THEN m1 E
 b AS (SELECT *, min(error) OVER (PARTITION BY club) AS least FROM e)
 SELECT club, min(day) AS break_day, arg_min(m1, day) AS mean_before, arg_min(m2, day) AS mean_after FROM b WHERE error <= least * (1 + 1e-9) GROUP BY club
 """
+
+
+def roster_change_feed(day_rows: DataFrame, days: DataFrame) -> DataFrame:
+    """Each day's inserts, updates and deletes, so that a copy of the player table never needs a full reload.
+
+    `days` has the table's snapshot dates. A player's row counts on its own day and, as what
+    was before, on the next one; the two meet in one aggregation. Deletes show the values of
+    the day before. Applying all changes in date order gives each day's players.
+    """
+    order = Window.orderBy(DAY)
+    dates = days.select(DAY).distinct().select(DAY, F.lead(DAY).over(order).alias("_next"))
+    rows = day_rows.join(dates, DAY).select(DAY, "_next", KEY, F.struct(*ATTRIBUTES).alias("_row"))
+    none = F.lit(None).cast(rows.schema["_row"].dataType)
+    now = rows.select(DAY, KEY, F.col("_row").alias("now"), none.alias("before"))
+    before = rows.where(F.col("_next").isNotNull()).select(F.col("_next").alias(DAY), KEY, none.alias("now"), F.col("_row").alias("before"))
+    met = now.unionByName(before).groupBy(DAY, KEY).agg(F.first("now", True).alias("now"), F.first("before", True).alias("before"))
+    change = F.when(F.col("before").isNull(), "insert").when(F.col("now").isNull(), "delete").when(~F.col("now").eqNullSafe(F.col("before")), "update")
+    return met.withColumn("change", change).where(F.col("change").isNotNull()).select(DAY, KEY, "change", F.coalesce("now", "before").alias("_row")).select(
+        DAY, KEY, "change", "_row.*")
+
+
+_CHANGED = " OR ".join(f"n.{c} IS DISTINCT FROM b.{c}" for c in ATTRIBUTES)
+ROSTER_CHANGE_FEED_SQL = f"""
+WITH d AS ({PLAYER_DAY_ROWS_SQL}),
+t AS (SELECT snapshot_date, lead(snapshot_date) OVER (ORDER BY snapshot_date) AS following FROM (SELECT DISTINCT snapshot_date FROM roster_snapshots)),
+b AS (SELECT following, d.* FROM d JOIN t USING (snapshot_date) WHERE following IS NOT NULL)
+SELECT coalesce(n.snapshot_date, b.following) AS snapshot_date, coalesce(n.rownum, b.rownum) AS rownum,
+       CASE WHEN b.rownum IS NULL THEN 'insert' WHEN n.rownum IS NULL THEN 'delete' ELSE 'update' END AS change,
+       {", ".join(f"CASE WHEN n.rownum IS NULL THEN b.{c} ELSE n.{c} END AS {c}" for c in ATTRIBUTES)}
+FROM d n FULL JOIN b ON n.snapshot_date = b.following AND n.rownum = b.rownum
+WHERE n.rownum IS NULL OR b.rownum IS NULL OR {_CHANGED}
+"""

@@ -1,5 +1,6 @@
 import csv
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -212,3 +213,35 @@ def test_long_quoted_fields_parse(spark):
     good, bad = csv_lines.parse_lines(lines)
     row = good.first()
     assert (row["rownum"], row["name"], row["age"]) == (7, name.replace('""', '"'), 30) and bad.isEmpty()
+
+
+@pytest.mark.parametrize("folder_name", ["sf0.001", "odd"])
+def test_landed_roster_is_typed(spark, data_root, folder_name):
+    folder = f"{data_root}/{folder_name}"
+    assert_same(jobs.landed_roster_typed(spark, folder), duck(folder), ingest.LANDED_ROSTER_TYPED_SQL)
+
+
+def test_unreadable_landed_text_is_set_aside(spark):
+    text = schema.feed_schema(as_text=True).add("batch_id", "string")
+    # made-up rows with unreadable text
+    values = [{"rownum": " 7 ", "age": " 21 ", "value": "lots", "joined": "Feb 30, 2018", "overall": "99999999999", "batch_id": "2"},
+              {"rownum": "7", "age": "x", "batch_id": "1"}, {"rownum": "none", "age": "x", "batch_id": "3"}]
+    folder = scratch_folder(spark, "unreadable")
+    rows = ingest.type_landed(spark.createDataFrame([tuple(v.get(c) for c in text.fieldNames()) for v in values], text), folder).collect()
+    assert [(r["batch_id"], r["rownum"], r["age"], r["value"], r["joined"], r["overall"]) for r in rows] == [("2", 7, 21, None, None, None)]
+    assert {tuple(r) for r in spark.read.parquet(folder).collect()} == {(7, "value", "lots"), (7, "joined", "Feb 30, 2018"), (7, "overall", "99999999999")}
+
+
+@pytest.mark.parametrize("folder_name", ["sf0.001", "odd"])
+def test_reconciliation_equals_counted_records(spark, data_root, folder_name):
+    folder = f"{data_root}/{folder_name}"
+    lines = spark.read.parquet(f"{folder}/snapshot_lines.parquet")
+    files = {r[0] for r in lines.select("source_file").distinct().collect()}
+
+    def records(df):
+        return Counter(tuple(None if v == "" else v for v in r) for r in df.select("source_file", *schema.FEED_COLUMNS).collect() if r[0] in files)
+
+    in_file, in_table = records(csv_lines.parse_lines(lines)[0]), records(spark.read.parquet(f"{folder}/roster_snapshots.parquet"))
+    want = {(*r, in_file[r], in_table[r]) for r in in_file | in_table if in_file[r] != in_table[r]}
+    got = [tuple(r) for r in jobs.delivery_reconciliation(spark, folder).collect()]
+    assert len(got) == len(want) and set(got) == want

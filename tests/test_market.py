@@ -19,7 +19,8 @@ from tests.oracle import assert_same, duck
 @pytest.mark.parametrize("folder_name", ["sf0.001", "odd"])
 @pytest.mark.parametrize("job,sql", [
     (jobs.batch_values_as_of, timelines.BATCH_VALUES_AS_OF_SQL), (jobs.squad_size_timeline, timelines.SQUAD_SIZE_TIMELINE_SQL),
-    (jobs.value_break_days, timelines.VALUE_BREAK_DAYS_SQL), (jobs.value_cube, market.VALUE_CUBE_SQL)], ids=["as_of", "squad_size", "break_days", "cube"])
+    (jobs.value_break_days, timelines.VALUE_BREAK_DAYS_SQL), (jobs.value_cube, market.VALUE_CUBE_SQL),
+    (jobs.roster_change_feed, timelines.ROSTER_CHANGE_FEED_SQL)], ids=["as_of", "squad_size", "break_days", "cube", "change_feed"])
 def test_matches_reference_sql(spark, data_root, folder_name, job, sql):
     folder = f"{data_root}/{folder_name}"
     assert_same(job(spark, folder), duck(folder), sql)
