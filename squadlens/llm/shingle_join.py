@@ -37,7 +37,7 @@ WORDS = 5
 PERCENT = 75
 SKETCH_BITS = 20
 SKETCH_PARTS = 16
-HUB_ROUNDS = 8
+HUB_ROUNDS = 4
 FILTER_BITS = 24
 #: Up to so many classes with the same prefix shingle are compared with each other directly.
 FEW_CLASSES = 32
