@@ -277,8 +277,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     chosen = cut_lineage(_with_prospects(prefixes.select("class", "n", F.inline("prefix"))).join(classes, "class").select("class", "doc_id"))
 
     links = _link_components(prefixes.join(chosen.select("class"), "class"), _Texts(rows, chosen, sketch))
-    components = connected_components(links.select(F.explode(F.array("src", "dst")).alias("node")), links)
-    named = classes.join(components.select(F.col("node").alias("class"), "component"), "class")
+    named = classes.join(_components(links), "class")
     smallest = named.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     linked = named.join(smallest, "component").select("class", "component_id")
     alone = classes.select("class", F.col("doc_id").alias("_first"))
@@ -296,6 +295,12 @@ def drop_near_copies(docs: DataFrame) -> DataFrame:
     return docs.join(extra, docs["doc_id"].cast("long") == extra["_id"], "left_anti")
 
 
+def _components(links: DataFrame) -> DataFrame:
+    """(class, component) of all linked classes, kept, as it is read several times."""
+    found = connected_components(links.select(F.explode(F.array("src", "dst")).alias("node")), links)
+    return cut_lineage(found.select(F.col("node").alias("class"), "component"))
+
+
 def _link_components(prefixes: DataFrame, texts: _Texts) -> DataFrame:
     """Links (src, dst) between classes that give the same components as all links.
 
@@ -323,6 +328,6 @@ def _link_components(prefixes: DataFrame, texts: _Texts) -> DataFrame:
         if found.isEmpty():
             break
         links = cut_lineage(links.unionByName(found))
-        merged = connected_components(links.select(F.explode(F.array("src", "dst")).alias("node")), links).select(F.col("node").alias("class"), "component")
+        merged = _components(links)
     counted = _near_pairs(members, "component")
     return cut_lineage(links.unionByName(texts.linked(counted.where(F.col("_times") + F.col("_left") >= _matched(F.col("_n"), F.col("_m"))))))
