@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -276,8 +277,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     prefixes = _written(shared.groupBy("class", "n").agg(F.collect_list(F.struct("token", "place", "holders")).alias("prefix")), "prefixes")
     chosen = cut_lineage(_with_prospects(prefixes.select("class", "n", F.inline("prefix"))).join(classes, "class").select("class", "doc_id"))
 
-    links = _link_components(prefixes.join(chosen.select("class"), "class"), _Texts(rows, chosen, sketch))
-    named = classes.join(_components(links), "class")
+    named = classes.join(_connected_classes(prefixes.join(chosen.select("class"), "class"), _Texts(rows, chosen, sketch)), "class")
     smallest = named.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     linked = named.join(smallest, "component").select("class", "component_id")
     alone = classes.select("class", F.col("doc_id").alias("_first"))
@@ -295,23 +295,47 @@ def drop_near_copies(docs: DataFrame) -> DataFrame:
     return docs.join(extra, docs["doc_id"].cast("long") == extra["_id"], "left_anti")
 
 
-def _components(links: DataFrame) -> DataFrame:
-    """(class, component) of all linked classes, kept, as it is read several times."""
-    found = connected_components(links.select(F.explode(F.array("src", "dst")).alias("node")), links)
-    return cut_lineage(found.select(F.col("node").alias("class"), "component"))
+def _renamed(links: DataFrame, merged: DataFrame | None) -> DataFrame:
+    """The links as pairs (src, dst) of different components; `merged` has what is known of them."""
+    for side in ("src", "dst") if merged else ():
+        names = merged.select(F.col("class").alias(side), F.col("component").alias("_name"))
+        links = links.join(names, side, "left").withColumn(side, F.coalesce("_name", side)).drop("_name")
+    return links.select("src", "dst").where("src <> dst").distinct()
 
 
-def _link_components(prefixes: DataFrame, texts: _Texts) -> DataFrame:
-    """Links (src, dst) between classes that give the same components as all links.
+def _moved(merged: DataFrame | None, targets: DataFrame) -> DataFrame:
+    """(class, component) after each component `node` of `targets` went over to `target`; kept, as it is read several times."""
+    known = targets.select(F.col("node").alias("class"), F.col("node").alias("component"))
+    known = merged.unionByName(known).distinct() if merged else known
+    moved = known.join(targets.select(F.col("node").alias("component"), "target"), "component", "left")
+    return cut_lineage(moved.select("class", F.coalesce("target", "component").alias("component")))
+
+
+def _contract(merged: DataFrame | None, links: DataFrame) -> DataFrame:
+    """(class, component) after each component went over to its neighbour with the most links, if that has more than itself.
+
+    Classes of one component are connected. Not all connected classes share one yet, but a
+    hub's whole surroundings do, at the cost of one step.
+    """
+    pairs = _renamed(links, merged)
+    ends = cut_lineage(pairs.unionByName(pairs.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct())
+    counts = ends.groupBy(F.col("src").alias("dst")).agg(F.count(F.lit(1)).alias("links"))
+    best = ends.join(counts, "dst").groupBy(F.col("src").alias("node")).agg(F.count(F.lit(1)).alias("links"), F.max(F.struct("links", "dst")).alias("best"))
+    target = F.when(F.col("best") > F.struct("links", "node"), F.col("best.dst")).otherwise(F.col("node"))
+    targets = cut_lineage(best.select("node", target.alias("target")))
+    beyond = targets.select(F.col("node").alias("target"), F.col("target").alias("next"))
+    return _moved(merged, targets.join(beyond, "target").select("node", F.col("next").alias("target")))
+
+
+def _connected_classes(prefixes: DataFrame, texts: _Texts) -> DataFrame:
+    """(class, component) of all classes that have a link.
 
     `prefixes` has a row for each class. What is found about components is joined to these
     rows before their shingles are laid out, so the prefixes are written only once.
     """
-    links = prefixes.select(F.col("class").alias("src"), F.col("class").alias("dst")).limit(0)
-    merged = None
+    links, merged = [], None
     for draw in range(HUB_ROUNDS):
-        named = prefixes.join(merged, "class", "left").withColumn("component", F.coalesce("component", "class")) if merged else prefixes.withColumn("component", F.col("class"))
-        members = named.select("class", "n", "component", F.inline("prefix"))
+        members = _members(prefixes, merged)
         # Pairs that a join within each token would give, of classes not yet connected.
         parts = members.groupBy("token", "component").agg(F.count(F.lit(1)).alias("n")).groupBy("token").agg(
             F.sum("n").alias("n"), F.sum(F.col("n") * F.col("n")).alias("within"))
@@ -327,7 +351,17 @@ def _link_components(prefixes: DataFrame, texts: _Texts) -> DataFrame:
         found = cut_lineage(texts.linked(offers.where(F.col("_times") * 40 >= F.col("n"))))
         if found.isEmpty():
             break
-        links = cut_lineage(links.unionByName(found))
-        merged = _components(links)
-    counted = _near_pairs(members, "component")
-    return cut_lineage(links.unionByName(texts.linked(counted.where(F.col("_times") + F.col("_left") >= _matched(F.col("_n"), F.col("_m"))))))
+        links.append(found)
+        merged = _contract(merged, found)
+    counted = _near_pairs(_members(prefixes, merged), "component")
+    links.append(cut_lineage(texts.linked(counted.where(F.col("_times") + F.col("_left") >= _matched(F.col("_n"), F.col("_m"))))))
+    # What the rounds left apart is few components with few links between them.
+    rest = cut_lineage(_renamed(reduce(DataFrame.unionByName, links), merged))
+    found = connected_components(rest.select(F.explode(F.array("src", "dst")).alias("node")), rest)
+    return _moved(merged, found.select("node", F.col("component").alias("target")))
+
+
+def _members(prefixes: DataFrame, merged: DataFrame | None) -> DataFrame:
+    """(class, n, component, token, place, holders): each class's prefix shingles."""
+    named = prefixes.join(merged, "class", "left") if merged else prefixes.withColumn("component", F.col("class"))
+    return named.select("class", "n", F.coalesce("component", "class").alias("component"), F.inline("prefix"))
