@@ -14,7 +14,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from squadlens.llm.cuckoo import CuckooIndex
@@ -85,11 +85,13 @@ def update_index(index: DataFrame, added: DataFrame, removed: DataFrame) -> Data
 
 def find_copies(docs: DataFrame) -> DataFrame:
     """(doc_id, keep_id, group_size, kept, text_sha256) for every row of `docs`."""
-    digests = cut_lineage(text_digests(docs).select("doc_id", "text_sha256"))
-    joined = digests.join(build_index(digests), "text_sha256")
-    same_row = Window.partitionBy("text_sha256", "doc_id").orderBy("doc_id")
-    kept = F.col("doc_id").eqNullSafe(F.col("keep_id")) & (F.row_number().over(same_row) == 1)
-    return joined.select("doc_id", "keep_id", "group_size", kept.alias("kept"), "text_sha256")
+    digests = cut_lineage(text_digests(docs).select("doc_id", "text_sha256", F.monotonically_increasing_id().alias("_row")))
+    # Of rows that share text and id, the first stays. With these known beforehand, nothing has
+    # to gather a text's rows after the last join, and Spark can split it where a text is hot.
+    firsts = digests.groupBy("text_sha256", F.col("doc_id").alias("_id")).agg(F.min("_row").alias("_first"))
+    index = build_index(digests)
+    stays = index.join(firsts, (index["text_sha256"] == firsts["text_sha256"]) & index["keep_id"].eqNullSafe(firsts["_id"])).select(index["*"], "_first")
+    return digests.join(stays, "text_sha256").select("doc_id", "keep_id", "group_size", (F.col("_row") == F.col("_first")).alias("kept"), "text_sha256")
 
 
 def drop_copies(docs: DataFrame) -> DataFrame:
