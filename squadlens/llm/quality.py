@@ -25,9 +25,12 @@ from pyspark.sql import functions as F
 
 from squadlens.llm.calibration import logistic_curve, probability
 from squadlens.llm.words import hash_spans, mix, text_slices, word_bounds
+from squadlens.session import cut_lineage
 
 BITS = 18
 TRAINING_DOCUMENTS = 12_000
+#: Features of the training documents are held in memory up to this many bytes; very long texts fill it sooner.
+TRAINING_BYTES = 256 << 20
 RUNS = (4, 8)
 PASSES = 12
 PENALTY = 0.01
@@ -113,10 +116,12 @@ def _descend(rows: list[np.ndarray], signs: np.ndarray, ratio: np.ndarray) -> np
     return weights
 
 
-def train(docs: DataFrame, labels: DataFrame, sample: int = TRAINING_DOCUMENTS) -> Model:
+def train(docs: DataFrame, labels: DataFrame, sample: int = TRAINING_DOCUMENTS, most_bytes: int = TRAINING_BYTES) -> Model:
     """Learn from at most `sample` documents of `labels` (doc_id, label), drawn by a hash of their ids.
 
-    Rows without an id, or with a label other than 0 and 1, are left out.
+    Drawing stops earlier when the documents' features take `most_bytes`. Rows without an id,
+    or with a label other than 0 and 1, are left out. Of rows that share an id, the one with
+    the largest text counts.
     """
     order = F.xxhash64("doc_id", F.lit(7))
     drawn = labels.where("doc_id is not null and label in (0, 1)").select("doc_id", "label").orderBy(order, "doc_id").limit(sample)
@@ -129,7 +134,15 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = TRAINING_DOCUMENTS)
     # The ids of a sample of this size always fit into memory.
     chosen = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(
         F.broadcast(drawn.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("label").cast("int").alias("label"))), "doc_id")
-    rows = chosen.mapInArrow(describe, "doc_id long, label int, found binary").collect()
+    single = chosen.groupBy("doc_id", "label").agg(F.max("text").alias("text"))
+    described = cut_lineage(single.mapInArrow(describe, "doc_id long, label int, found binary")).withColumn("place", order)
+    room, last = most_bytes, None
+    for place, size in sorted(map(tuple, described.select("place", F.octet_length("found")).collect())):
+        room -= size
+        if room < 0 and last is not None:
+            break
+        last = place
+    rows = described.where(F.col("place") <= F.lit(last)).drop("place").collect()
     rows.sort(key=lambda r: (r["doc_id"], r["found"]))
     rng = np.random.default_rng(1)
     rows = [rows[k] for k in rng.permutation(len(rows))]

@@ -7,8 +7,9 @@ the strongest of a word's forms counts. Words without clear evidence cost a litt
 One scan then finds every maximal segment whose sum no shorter or longer one beats.
 
 How large such sums become by chance follows an extreme-value law. Its scale and rate are
-fitted on non-toxic documents that the evidence wasn't counted on. By it, a document's
-best segment has a significance, which a logistic curve turns into a probability.
+fitted on non-toxic documents that the evidence wasn't counted on. By it, each segment has
+a significance. A document's significant segments count together: several weaker passages
+can weigh as much as a strong one. A logistic curve turns the result into a probability.
 """
 
 from __future__ import annotations
@@ -32,6 +33,8 @@ ERRORS = 3
 LEAST_EVIDENCE = 1.0
 COST = 0.3
 COUNTED_TENTHS = 7
+#: Minus the logarithm of how many segments so strong an ordinary text of that length has, from which on one is significant.
+SIGNIFICANT = 3.0
 _SCREEN = np.uint64((1 << 20) - 1)
 
 
@@ -103,17 +106,38 @@ class Model:
             for first, end, lo, hi in zip(firsts[:-1], firsts[1:], bounds[:-1], bounds[1:]):
                 yield int(end - first), maximal_segments(hits[lo:hi] - first, best[hits[lo:hi]])
 
+    def strength(self, words: int, evidence: float) -> float:
+        """Minus the logarithm of how many segments with this sum ordinary text of this length has."""
+        return self.scale * evidence - math.log(max(words, 1) * self.rate)
+
     def significance(self, words: int, segments: list[tuple[int, int, float]]) -> float:
-        """Minus the logarithm of the chance that ordinary text of this length has a segment like the best."""
+        """Minus the logarithm of the chance that ordinary text of this length has segments like these.
+
+        The best one counts alone, or the r best together if that is less likely by chance. For
+        large sums t of r strengths, the chance is exp(-t) t^(r-1) / (r! (r-1)!); each further
+        segment halves what is left of the claim, as r is chosen afterwards.
+        """
         if not segments:
             return 0.0
-        expected = max(words, 1) * self.rate * math.exp(-self.scale * max(s for _, _, s in segments))
-        return -math.log(-math.expm1(-expected))
+        strengths = sorted((self.strength(words, s) for _, _, s in segments), reverse=True)
+        best, total = chance_of_one(strengths[0]), strengths[0]
+        for r, more in enumerate(strengths[1:], 2):
+            if more < SIGNIFICANT:
+                break
+            total += more
+            best = max(best, total - (r - 1) * math.log(2 * total) + math.lgamma(r + 1) + math.lgamma(r))
+        return best
 
     def score(self, words: int, segments: list[tuple[int, int, float]]) -> float:
         return probability(self.significance(words, segments), self.slope, self.middle)
 
 
+def chance_of_one(strength: float) -> float:
+    """Minus the logarithm of the chance of one or more segments, given that exp(-strength) are expected."""
+    expected = math.exp(-strength)
+    return -math.log(-math.expm1(-expected)) if expected > 1e-12 else strength
+
+
 def log_odds(toxic: np.ndarray, other: np.ndarray, n_toxic: float, n_other: float) -> np.ndarray:
     """Log-odds of forms found in so many documents of each kind, less ERRORS standard errors.
 
@@ -176,18 +200,19 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = TRAINING_DOCUMENTS)
 def score_toxicity(docs: DataFrame, model: Model) -> DataFrame:
     """(doc_id, score, passages): how likely each document is toxic, and where.
 
-    A passage has its first and last word, counted from 0, and its sum of evidence. Null
-    text counts as empty.
+    A passage has its first and last word, counted from 0, its sum of evidence, and its
+    significance: minus the logarithm of the chance that ordinary text of the document's
+    length has one like it. Null text counts as empty.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    passage = pa.struct([("first_word", pa.int64()), ("last_word", pa.int64()), ("evidence", pa.float64())])
+    passage = pa.struct([("first_word", pa.int64()), ("last_word", pa.int64()), ("evidence", pa.float64()), ("significance", pa.float64())])
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = list(shared.value.passages(batch["text"]))
             scores = pa.array([shared.value.score(*x) for x in found], pa.float64())
-            rows = [[{"first_word": a, "last_word": b, "evidence": s} for a, b, s in x] for _, x in found]
+            rows = [[{"first_word": a, "last_word": b, "evidence": s, "significance": chance_of_one(shared.value.strength(n, s))} for a, b, s in x] for n, x in found]
             yield pa.record_batch([batch["doc_id"], scores, pa.array(rows, pa.list_(passage))], ["doc_id", "score", "passages"])
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
-        score, "doc_id long, score double, passages array<struct<first_word: long, last_word: long, evidence: double>>")
+        score, "doc_id long, score double, passages array<struct<first_word: long, last_word: long, evidence: double, significance: double>>")
