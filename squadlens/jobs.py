@@ -394,6 +394,10 @@ def squad_size_timeline(spark: SparkSession, folder: str) -> DataFrame:
     return timelines.squad_size_timeline(_day_rows(spark, folder, timelines.SQUAD_COLUMNS), roster(spark, folder))
 
 
+def nation_value_restatements(spark: SparkSession, folder: str) -> DataFrame:
+    return timelines.nation_value_restatements(roster(spark, folder))
+
+
 def value_break_days(spark: SparkSession, folder: str) -> DataFrame:
     return timelines.value_break_days(_day_rows(spark, folder, timelines.VALUE_COLUMNS))
 

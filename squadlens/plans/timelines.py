@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from squadlens import schema
 from squadlens.functions.money import parse_money
 from squadlens.operators.as_of import as_of_join
+from squadlens.operators.players import pick_order_sql, player_day_rows
 from squadlens.plans.players import DAY, KEY, PLAYER_DAY_ROWS_SQL, day_rows_sql
 from squadlens.plans.sql_money import money
 
@@ -146,3 +147,53 @@ SELECT coalesce(n.snapshot_date, b.following) AS snapshot_date, coalesce(n.rownu
 FROM d n FULL JOIN b ON n.snapshot_date = b.following AND n.rownum = b.rownum
 WHERE n.rownum IS NULL OR b.rownum IS NULL OR {_CHANGED}
 """
+
+
+def nation_value_restatements(roster: DataFrame) -> DataFrame:
+    """(snapshot_date, nationality, known_value, final_value, restatement): what late rows changed in each nation's value.
+
+    For each day, the final roster holds every player's last row up to that day, the known
+    roster only what had arrived by the end of the day. A row replaces a player's earlier one
+    from the first day on which it counts, so each replacement moves value between nations
+    once, and running sums give the days in between. The work follows changes until the
+    result is laid out by day.
+    """
+    days = roster.select(DAY).where(F.col(DAY).isNotNull()).distinct()
+    arrived = F.to_date("received_at")
+    dated = roster.where(F.col(DAY).isNotNull()).withColumn("_arrival", F.struct(F.col(DAY).alias("day"), arrived.alias("arrived")))
+    rows = player_day_rows(dated, day="_arrival", columns=[DAY, "nationality", "value"])
+    amount = F.coalesce(parse_money("value"), F.lit(0).cast("decimal(20,2)")).alias("amount")
+    row = F.struct(DAY, "received_at", "nationality", amount).alias("row")
+    # Without a time of arrival, a row is in the final roster only.
+    known = rows.where(arrived.isNotNull()).select(KEY, F.lit(True).alias("known"), F.greatest(F.col(DAY), arrived).alias("since"), row)
+    counted = known.unionByName(rows.select(KEY, F.lit(False).alias("known"), F.col(DAY).alias("since"), row)).groupBy(KEY, "known", "since").agg(F.max("row").alias("row"))
+    of_player = Window.partitionBy(KEY, "known").orderBy("since")
+    held = counted.select("known", "since", F.lead("since").over(of_player).alias("until"), F.max("row").over(of_player).alias("row"))
+    ends = F.array(F.struct(F.col("since").alias("day"), F.lit(1).alias("sign")), F.struct(F.col("until").alias("day"), F.lit(-1).alias("sign")))
+    moves = held.select("known", "row.nationality", "row.amount", F.inline(ends)).where("day is not null")
+
+    def moved(side):
+        return F.sum(F.when(side, F.col("amount") * F.col("sign")).otherwise(0)).cast("decimal(30,2)")
+
+    changes = moves.groupBy("nationality", "day").agg(F.sum("sign").alias("players"), moved(F.col("known")).alias("known"), moved(~F.col("known")).alias("final"))
+    of_nation = Window.partitionBy("nationality").orderBy("day")
+    totals = changes.select("nationality", "day", F.lead("day").over(of_nation).alias("until"),
+                            *[F.sum(c).over(of_nation).alias(c) for c in ("players", "known", "final")]).where("players > 0")
+    # Rows that arrive after the last day change nothing any more.
+    last = days.agg(F.max(DAY)).scalar()
+    lasting = totals.withColumn("_last", F.least(F.date_sub("until", 1), last)).where("day <= _last")
+    laid_out = lasting.select("nationality", "known", "final", F.explode(F.sequence("day", "_last")).alias(DAY)).join(days, DAY)
+    return laid_out.select(DAY, "nationality", F.col("known").cast("decimal(30,2)").alias("known_value"), F.col("final").cast("decimal(30,2)").alias("final_value"),
+                           (F.col("final") - F.col("known")).cast("decimal(30,2)").alias("restatement"))
+
+
+NATION_VALUE_RESTATEMENTS_SQL = f"""
+WITH t AS (SELECT DISTINCT snapshot_date AS day FROM roster_snapshots),
+r AS (SELECT day, known, nationality, coalesce({money('value')}, 0) AS amount,
+             row_number() OVER (PARTITION BY day, known, rownum ORDER BY snapshot_date DESC, {pick_order_sql(schema.ROSTER_COLUMNS, [KEY, DAY])}) AS place
+      FROM t JOIN roster_snapshots ON snapshot_date <= day CROSS JOIN (VALUES (true), (false)) k(known)
+      WHERE rownum IS NOT NULL AND (NOT known OR received_at < day + INTERVAL 1 DAY)),
+v AS (SELECT day, nationality, CAST(sum(CASE WHEN known THEN amount ELSE 0 END) AS DECIMAL(30,2)) AS known_value,
+             CAST(sum(CASE WHEN known THEN 0 ELSE amount END) AS DECIMAL(30,2)) AS final_value FROM r WHERE place = 1 GROUP BY 1, 2)
+SELECT day AS snapshot_date, nationality, known_value, final_value, final_value - known_value AS restatement FROM v
+"""

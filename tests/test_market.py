@@ -20,12 +20,30 @@ from tests.oracle import assert_same, duck
 @pytest.mark.parametrize("job,sql", [
     (jobs.batch_values_as_of, timelines.BATCH_VALUES_AS_OF_SQL), (jobs.squad_size_timeline, timelines.SQUAD_SIZE_TIMELINE_SQL),
     (jobs.value_break_days, timelines.VALUE_BREAK_DAYS_SQL), (jobs.value_cube, market.VALUE_CUBE_SQL),
-    (jobs.roster_change_feed, timelines.ROSTER_CHANGE_FEED_SQL)], ids=["as_of", "squad_size", "break_days", "cube", "change_feed"])
+    (jobs.roster_change_feed, timelines.ROSTER_CHANGE_FEED_SQL), (jobs.nation_value_restatements, timelines.NATION_VALUE_RESTATEMENTS_SQL)],
+    ids=["as_of", "squad_size", "break_days", "cube", "change_feed", "restatements"])
 def test_matches_reference_sql(spark, data_root, folder_name, job, sql):
     folder = f"{data_root}/{folder_name}"
     assert_same(job(spark, folder), duck(folder), sql)
 
 
+def test_late_rows_restate_past_days(spark):
+    def day(n, hour=0):
+        return dt.datetime(2024, 1, n, hour)
+
+    rows = [
+        (day(1), day(1, 9), 1, "A", "€1M"), (day(1), day(1, 9), 2, "B", "€2M"),
+        (day(2), day(3, 9), 1, "B", "€5M"),  # arrives a day late, and the player changed nation
+        (day(3), day(9, 9), 2, "B", "€7M"),  # arrives after the last day
+        (day(3), None, 3, None, "n/a"), (day(4), day(4, 9), None, "C", "€9M")]
+    table = spark.createDataFrame(rows, "snapshot_date timestamp_ntz, received_at timestamp_ntz, rownum long, nationality string, value string").selectExpr(
+        "cast(snapshot_date as date) snapshot_date", "received_at", "rownum", "nationality", "value", "'' wage")
+    got = {(r["snapshot_date"].day, r["nationality"]): (int(r["known_value"]) // 10**6, int(r["final_value"]) // 10**6, int(r["restatement"]) // 10**6)
+           for r in timelines.nation_value_restatements(table).collect()}
+    assert got == {(1, "A"): (1, 1, 0), (1, "B"): (2, 2, 0), (2, "A"): (1, 0, -1), (2, "B"): (2, 7, 5), (3, "B"): (7, 12, 5), (3, None): (0, 0, 0),
+                   (4, "B"): (7, 12, 5), (4, None): (0, 0, 0)}
+
+
 def test_as_of_join_equals_a_search_for_each_row(spark):
     draw, start = random.Random(1), dt.datetime(2024, 1, 1)
     times = [start + dt.timedelta(hours=6 * k) for k in range(60)]
