@@ -5,6 +5,8 @@ the source, and returns its current result as a DataFrame.
 Rerunning a job with the same work folder resumes from its checkpoint: files
 already processed are not read again, and a micro-batch that was interrupted
 is replayed into the same output folder.
+
+A micro-batch takes `files_per_trigger` files, in order of their times.
 """
 
 from __future__ import annotations
@@ -43,7 +45,7 @@ def _changelog(root: str):
 NEW_PLAYERS_SCHEMA = "rownum bigint, first_received_at timestamp_ntz, first_snapshot_date date"
 
 
-def new_players(spark: SparkSession, source: str, work: str) -> DataFrame:
+def new_players(spark: SparkSession, source: str, work: str, files_per_trigger: int = 1) -> DataFrame:
     """Each player the first time the feed shows it, with its earliest arrival and day.
 
     A streaming aggregation keyed by rownum keeps the minima in the state
@@ -51,7 +53,7 @@ def new_players(spark: SparkSession, source: str, work: str) -> DataFrame:
     first update of a rownum is its first sighting.
     """
     firsts = (
-        roster_stream(spark, source).where(F.col(KEY).isNotNull())
+        roster_stream(spark, source, files_per_trigger).where(F.col(KEY).isNotNull())
         .groupBy(KEY).agg(F.min("received_at").alias("first_received_at"), F.min(DAY).alias("first_snapshot_date"))
     )
     run_until_caught_up(firsts, f"{work}/checkpoint", _changelog(work))
@@ -67,14 +69,14 @@ def first_sightings(spark: SparkSession, work: str) -> DataFrame:
 
 # ---------------------------------------------------------- club head counts
 
-def club_counts(spark: SparkSession, source: str, work: str) -> DataFrame:
+def club_counts(spark: SparkSession, source: str, work: str, files_per_trigger: int = 1) -> DataFrame:
     """Running rows and distinct players per (day, club); late rows update their own day.
 
     State is one running count per (day, club, rownum); the head counts are
     an aggregate over the latest counts, so a repeated row never counts a
     player twice.
     """
-    counts = roster_stream(spark, source).groupBy(DAY, "club", KEY).agg(F.count(F.lit(1)).alias("rows"))
+    counts = roster_stream(spark, source, files_per_trigger).groupBy(DAY, "club", KEY).agg(F.count(F.lit(1)).alias("rows"))
     run_until_caught_up(counts, f"{work}/checkpoint", _changelog(work))
     return club_counts_now(spark, work)
 
@@ -87,14 +89,14 @@ def club_counts_now(spark: SparkSession, work: str) -> DataFrame:
 
 # ------------------------------------------------- daily counts, late dropped
 
-def daily_counts_with_watermark(spark: SparkSession, source: str, work: str, lateness: str = "2 days") -> DataFrame:
+def daily_counts_with_watermark(spark: SparkSession, source: str, work: str, lateness: str = "2 days", files_per_trigger: int = 1) -> DataFrame:
     """Rows per delivered day, dropping rows for a day once the feed has moved past it.
 
     The event time is the day a row describes; the watermark trails the latest
     day seen by `lateness`, and rows for days behind it are dropped rather
     than reopening a finished count. State for finished days is evicted.
     """
-    rows = roster_stream(spark, source).withColumn("_day_ts", F.col(DAY).cast("timestamp"))
+    rows = roster_stream(spark, source, files_per_trigger).withColumn("_day_ts", F.col(DAY).cast("timestamp"))
     counts = rows.withWatermark("_day_ts", lateness).groupBy("_day_ts").agg(F.count(F.lit(1)).alias("rows"))
     run_until_caught_up(counts, f"{work}/checkpoint", _changelog(work))
     return daily_counts_now(spark, work)
@@ -107,7 +109,7 @@ def daily_counts_now(spark: SparkSession, work: str) -> DataFrame:
 
 # --------------------------------------------------------- streamed CSV lines
 
-def parse_line_stream(spark: SparkSession, source: str, work: str) -> DataFrame:
+def parse_line_stream(spark: SparkSession, source: str, work: str, files_per_trigger: int = 1) -> DataFrame:
     """Parse raw CSV lines as they stream in; a file's header may come in an earlier batch.
 
     Headers seen so far are kept per batch; data lines of files whose header
@@ -129,7 +131,7 @@ def parse_line_stream(spark: SparkSession, source: str, work: str) -> DataFrame:
         known = header_lines.select("source_file").distinct()
         write_for_batch(candidates.join(known, "source_file", "left_anti"), pending_root, b)
 
-    run_until_caught_up(lines_stream(spark, source), f"{work}/checkpoint", handle, "append")
+    run_until_caught_up(lines_stream(spark, source, files_per_trigger), f"{work}/checkpoint", handle, "append")
     return read_batches(spark, parsed_root, csv_parse_schema())
 
 
@@ -144,7 +146,7 @@ def landed_schema() -> T.StructType:
     return T.StructType([T.StructField("batch_id", T.StringType())] + list(schema.feed_schema().fields))
 
 
-def ingest_delta(spark: SparkSession, source: str, history: DataFrame, work: str) -> DataFrame:
+def ingest_delta(spark: SparkSession, source: str, history: DataFrame, work: str, files_per_trigger: int = 1) -> DataFrame:
     """Land streamed rows whose player is neither in the history nor landed earlier by the stream.
 
     Within a micro-batch each new player lands its earliest row (arrival,
@@ -169,13 +171,13 @@ def ingest_delta(spark: SparkSession, source: str, history: DataFrame, work: str
         new = best.join(known_history, KEY, "left_anti").join(earlier, KEY, "left_anti")
         write_for_batch(new.select(batch_stamp("received_at").alias("batch_id"), *schema.FEED_COLUMNS), landed_root, b)
 
-    run_until_caught_up(roster_stream(spark, source), f"{work}/checkpoint", handle, "append")
+    run_until_caught_up(roster_stream(spark, source, files_per_trigger), f"{work}/checkpoint", handle, "append")
     return read_batches(spark, landed_root, landed_schema())
 
 
 # --------------------------------------------------------------- wage bills
 
-def wage_bill(spark: SparkSession, source: str, work: str) -> DataFrame:
+def wage_bill(spark: SparkSession, source: str, work: str, files_per_trigger: int = 1) -> DataFrame:
     """Each club's current wage bill as players' rows stream in and players move.
 
     The state store keeps, per rownum, the largest (day, arrival, wage text,
@@ -183,7 +185,7 @@ def wage_bill(spark: SparkSession, source: str, work: str) -> DataFrame:
     player who moves leaves its old club's bill.
     """
     current = (
-        roster_stream(spark, source).where(F.col(KEY).isNotNull())
+        roster_stream(spark, source, files_per_trigger).where(F.col(KEY).isNotNull())
         .groupBy(KEY).agg(F.max(F.struct(DAY, "received_at", "wage", "club")).alias("cur"))
     )
     run_until_caught_up(current, f"{work}/checkpoint", _changelog(work))
@@ -206,14 +208,14 @@ def wage_bill_now(spark: SparkSession, work: str) -> DataFrame:
 DAYS_SEEN_SCHEMA = "rownum bigint, days array<date>"
 
 
-def missing_players(spark: SparkSession, source: str, work: str, absent_days: int = 3) -> DataFrame:
+def missing_players(spark: SparkSession, source: str, work: str, absent_days: int = 3, files_per_trigger: int = 1) -> DataFrame:
     """Players absent from the feed for several days, reported once for each absence.
 
     The state store keeps the days on which each player was seen, so a late row corrects
     what was reported, however late it comes. Rows without a key only tell how far the feed
     has come.
     """
-    seen = roster_stream(spark, source).groupBy(KEY).agg(F.collect_set(DAY).alias("days"))
+    seen = roster_stream(spark, source, files_per_trigger).groupBy(KEY).agg(F.collect_set(DAY).alias("days"))
     run_until_caught_up(seen, f"{work}/checkpoint", _changelog(work))
     return missing_players_now(spark, work, absent_days)
 
