@@ -23,7 +23,7 @@ from squadlens.functions.dates import batch_stamp, parse_joined, stamp_for_day
 from squadlens.functions.money import parse_money
 from squadlens.plans.sql_money import joined, money
 from squadlens.session import cut_lineage
-from squadlens.sources.csv_lines import FILE, INTEGER_TEXT, parse_lines, read_lines, write_malformed
+from squadlens.sources.csv_lines import FILE, INTEGER_TEXT, parse_lines, read_lines, typed_lines, write_malformed
 from squadlens.sources.history import BATCH, history_keys, landed_keys, write_batches
 
 DAY = "snapshot_date"
@@ -251,8 +251,9 @@ def reconcile_delivery(lines: DataFrame, roster: DataFrame) -> DataFrame:
     lines are compared; one that was loaded completely gives no rows. Both sides are counted
     in one aggregation.
     """
-    well_formed, _ = parse_lines(lines)
-    loaded = roster.join(lines.select(FILE).distinct(), FILE, "left_semi")
+    well_formed = typed_lines(lines).where("_well_formed")
+    # The files' names go to the rows, so rows of other files are left out where they are read.
+    loaded = roster.join(F.broadcast(lines.select(FILE).distinct()), FILE, "left_semi")
     record = [F.when(F.col(c) != "", F.col(c)).alias(c) if c not in schema.INTEGER_FEED_COLUMNS else F.col(c) for c in schema.FEED_COLUMNS]
     one, none = F.lit(1), F.lit(0)
     both = well_formed.select(FILE, *record, one.alias("_file"), none.alias("_table")).unionByName(

@@ -86,7 +86,8 @@ def bound_lines(lines: DataFrame) -> DataFrame:
     data = lines.where((F.col(LINE_NO) > 1) & (F.col(LINE) != "")).select(
         FILE, LINE_NO, LINE, split_fields(F.col(LINE)).alias("_fields")
     )
-    joined = data.join(headers(lines), FILE, "inner")
+    # A header is one short row, so a file with very many lines stays in the tasks that read it.
+    joined = data.join(F.broadcast(headers(lines)), FILE, "inner")
     return joined.withColumn("_well_formed", F.size("_fields") == F.col("_width"))
 
 
@@ -102,22 +103,25 @@ def _typed(name: str, text: Column) -> Column:
     return F.when(text.rlike(INTEGER_TEXT), text.try_cast(t))
 
 
+def typed_lines(lines: DataFrame) -> DataFrame:
+    """Non-empty data lines as typed roster columns with a well-formed flag; malformed ones keep their text."""
+    malformed = ~F.col("_well_formed")
+    return bound_lines(lines).select(
+        FILE, LINE_NO, *[_typed(c, _field(c)).alias(c) for c in schema.FEED_COLUMNS], "_well_formed",
+        F.when(malformed, F.col(LINE)).alias(LINE), F.size("_fields").alias("fields"), F.col("_width").alias("header_fields"))
+
+
 def parse_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(typed roster rows, malformed lines).
 
     A line whose field count differs from its header's is malformed; other
     data lines give one row each. Integer columns take integer text, else null.
     """
-    # Both outputs come from one parse: the bound lines are written once to the
+    # Both outputs come from one parse: the typed lines are written once to the
     # shared checkpoint folder instead of being split and matched twice.
-    bound = cut_lineage(bound_lines(lines))
-    good = bound.where(F.col("_well_formed")).select(
-        FILE, LINE_NO, *[_typed(c, _field(c)).alias(c) for c in schema.FEED_COLUMNS]
-    )
-    bad = bound.where(~F.col("_well_formed")).select(
-        FILE, LINE_NO, LINE,
-        F.size("_fields").alias("fields"), F.col("_width").alias("header_fields"),
-    )
+    typed = cut_lineage(typed_lines(lines))
+    good = typed.where(F.col("_well_formed")).select(FILE, LINE_NO, *schema.FEED_COLUMNS)
+    bad = typed.where(~F.col("_well_formed")).select(FILE, LINE_NO, LINE, "fields", "header_fields")
     return good, bad
 
 
