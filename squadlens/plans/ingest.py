@@ -28,6 +28,8 @@ from squadlens.sources.history import BATCH, history_keys, landed_keys, write_ba
 
 DAY = "snapshot_date"
 KEY = "rownum"
+#: So many landing players are sent to all tasks, so that the delivered rows stay where they are read.
+SENT_PLAYERS = 1_000_000
 
 
 def new_rows(incoming: DataFrame, known_keys: DataFrame) -> DataFrame:
@@ -82,13 +84,13 @@ def first_landing_rows(incoming: DataFrame, known_keys: DataFrame) -> DataFrame:
     Replaying days in date order, each landing adds its keys to the history,
     so a key lands exactly on its first delivered day (all of that day's rows
     with it) unless it was known beforehand. The first day per key is a grouped
-    minimum (combined map-side) joined back on (key, day), so even a key with a
-    huge number of repeated rows never gathers them into one task.
+    minimum (combined map-side). Known keys are left out of these days before whole
+    rows are matched with them, so only rows that land are moved.
     """
     keyed = incoming.where(F.col(KEY).isNotNull())
-    first_days = keyed.groupBy(KEY).agg(F.min(DAY).alias(DAY))
-    firsts = keyed.join(first_days, [KEY, DAY], "left_semi")
-    return new_rows(firsts, known_keys)
+    first_days = cut_lineage(new_rows(keyed.groupBy(KEY).agg(F.min(DAY).alias(DAY)), known_keys))
+    few = first_days.count() <= SENT_PLAYERS
+    return keyed.join(F.broadcast(first_days) if few else first_days, [KEY, DAY], "left_semi")
 
 
 def backfill(incoming: DataFrame, history: DataFrame, root: str, quarantine: str) -> DataFrame:

@@ -1,4 +1,5 @@
 import csv
+import datetime as dt
 import re
 from collections import Counter
 
@@ -245,3 +246,33 @@ def test_reconciliation_equals_counted_records(spark, data_root, folder_name):
     want = {(*r, in_file[r], in_table[r]) for r in in_file | in_table if in_file[r] != in_table[r]}
     got = [tuple(r) for r in jobs.delivery_reconciliation(spark, folder).collect()]
     assert len(got) == len(want) and set(got) == want
+
+
+def _plan_without_size_rules(spark, make):
+    """The plan of a table when Spark sends only what the code asks it to send to all tasks."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        return make()._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def _delivered(spark, keys):
+    """Rows of players on days in January 2024, with all other columns null."""
+    rows = [{"rownum": key, "source_file": "a.csv", "snapshot_date": dt.date(2024, 1, day), "received_at": dt.datetime(2024, 1, day, 9)} for key, day in keys]
+    return spark.createDataFrame([tuple(r.get(c) for c in schema.ROSTER_COLUMNS) for r in rows], schema.roster_schema())
+
+
+def test_rows_that_do_not_land_are_not_moved(spark):
+    rows, known = _delivered(spark, [(1, 1), (1, 2), (2, 2), (2, 2), (2, 3), (3, 1), (None, 1)]), spark.createDataFrame([(3,)], "rownum long")
+    plan = _plan_without_size_rules(spark, lambda: ingest.first_landing_rows(rows, known))
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+    landing = ingest.first_landing_rows(rows, known).select("rownum", F.dayofmonth("snapshot_date")).collect()
+    assert sorted(map(tuple, landing)) == [(1, 1), (2, 2), (2, 2)]
+
+
+def test_rows_of_files_without_lines_are_not_moved(spark):
+    rows = _delivered(spark, [(1, 1)])
+    lines = spark.createDataFrame([("a.csv", 1, ",Name"), ("a.csv", 2, "1,")], "source_file string, line_no long, line string")
+    assert ingest.reconcile_delivery(lines, rows).isEmpty()
+    assert "SortMergeJoin" not in _plan_without_size_rules(spark, lambda: ingest.reconcile_delivery(lines, rows))
