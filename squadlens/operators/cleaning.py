@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from squadlens import schema
@@ -36,17 +36,18 @@ def split_null_keys(df: DataFrame, key: str = "rownum") -> tuple[DataFrame, Data
     return df.where(F.col(key).isNotNull()), df.where(F.col(key).isNull())
 
 
+def count_conflicts(df: DataFrame, keys: tuple[str, ...] = ("snapshot_date", "rownum")) -> DataFrame:
+    """Distinct rows with a key, and as `conflict_rows` how many of them share their key pair.
+
+    Rows are dealt by key pair once; repeats are dropped and counted where they are then.
+    """
+    dealt = df.where(F.col(keys[-1]).isNotNull()).repartition(*keys)
+    return drop_exact_repeats(dealt).withColumn("conflict_rows", F.count(F.lit(1)).over(Window.partitionBy(*keys)).cast("int"))
+
+
 def conflicting_rows(df: DataFrame, keys: tuple[str, ...] = ("snapshot_date", "rownum")) -> DataFrame:
     """Distinct rows whose key pair still has two or more distinct rows.
 
-    Exact repeats count once; `conflict_rows` is the number of distinct rows of
-    the pair. The count is an aggregate joined back on the key, so a hot key
-    never gathers its rows into one window task.
+    Exact repeats count once; `conflict_rows` is the number of distinct rows of the pair.
     """
-    distinct = drop_exact_repeats(df).where(F.col(keys[-1]).isNotNull())
-    counts = (
-        distinct.groupBy(*keys)
-        .agg(F.count(F.lit(1)).cast("int").alias("conflict_rows"))
-        .where(F.col("conflict_rows") >= 2)
-    )
-    return distinct.join(counts, list(keys), "inner").select(*df.columns, "conflict_rows")
+    return count_conflicts(df, keys).where("conflict_rows >= 2")

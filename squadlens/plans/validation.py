@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from squadlens.functions.dates import parse_joined
 from squadlens.functions.money import is_bad_money
-from squadlens.operators.cleaning import conflicting_rows, drop_exact_repeats, split_null_keys
+from squadlens.operators.cleaning import conflicting_rows, count_conflicts, drop_exact_repeats, split_null_keys
 from squadlens.plans.sql_money import joined, money
 
 DAY = "snapshot_date"
@@ -50,18 +50,17 @@ SELECT d.*, c.conflict_rows FROM d JOIN c USING (snapshot_date, rownum)
 """
 
 
-def write_conflict_split(roster: DataFrame, folder: str) -> tuple[str, str]:
-    """Write conflicting rows to `<folder>/conflicts` and the rest to `<folder>/accepted`.
+def write_conflict_split(roster: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Write conflicting rows to `<folder>/part=conflicts` and the rest to `<folder>/part=accepted`, and read both.
 
     Accepted rows are the distinct keyed rows whose (day, rownum) is not in
-    conflict; the anti-join is on the two key columns only.
+    conflict. Both parts are written in one pass, which moves the rows once.
     """
-    bad = conflicting_rows(roster)
-    bad.write.mode("errorifexists").parquet(f"{folder}/conflicts")
-    bad_keys = roster.sparkSession.read.parquet(f"{folder}/conflicts").select(DAY, "rownum").distinct()
-    accepted = drop_exact_repeats(roster).where(F.col("rownum").isNotNull()).join(bad_keys, [DAY, "rownum"], "left_anti")
-    accepted.write.mode("errorifexists").parquet(f"{folder}/accepted")
-    return f"{folder}/accepted", f"{folder}/conflicts"
+    counted = count_conflicts(roster)
+    parts = counted.withColumn("part", F.when(F.col("conflict_rows") >= 2, "conflicts").otherwise("accepted"))
+    parts.write.mode("errorifexists").partitionBy("part").parquet(folder)
+    written = roster.sparkSession.read.schema(parts.schema).parquet(folder)
+    return written.where("part = 'accepted'").select(*roster.columns), written.where("part = 'conflicts'").drop("part")
 
 
 def snapshot_validation(roster: DataFrame) -> DataFrame:
