@@ -50,7 +50,7 @@ def squad_size_timeline(day_rows: DataFrame, days: DataFrame) -> DataFrame:
     order = Window.orderBy(DAY)
     dates = days.select(DAY).distinct().select(DAY, F.lag(DAY).over(order).alias("_previous"), F.lead(DAY).over(order).alias("_next"))
     of_player = Window.partitionBy(KEY).orderBy(DAY)
-    rows = day_rows.select(KEY, DAY, "club").join(dates, DAY)
+    rows = day_rows.select(KEY, DAY, "club").join(F.broadcast(dates), DAY)
 
     def stays(move, day: str):
         return F.coalesce((move(DAY).over(of_player) == F.col(day)) & (move("club").over(of_player) == F.col("club")), F.lit(False))
@@ -120,20 +120,21 @@ SELECT club, min(day) AS break_day, arg_min(m1, day) AS mean_before, arg_min(m2,
 def roster_change_feed(day_rows: DataFrame, days: DataFrame) -> DataFrame:
     """Each day's inserts, updates and deletes, so that a copy of the player table never needs a full reload.
 
-    `days` has the table's snapshot dates. A player's row counts on its own day and, as what
-    was before, on the next one; the two meet in one aggregation. Deletes show the values of
-    the day before. Applying all changes in date order gives each day's players.
+    `days` has the table's snapshot dates. A player's row is compared with that of the day
+    before, and is deleted on the next day if the player has none there. Deletes show the
+    values of the day before. Applying all changes in date order gives each day's players.
     """
     order = Window.orderBy(DAY)
-    dates = days.select(DAY).distinct().select(DAY, F.lead(DAY).over(order).alias("_next"))
-    rows = day_rows.join(dates, DAY).select(DAY, "_next", KEY, F.struct(*ATTRIBUTES).alias("_row"))
-    none = F.lit(None).cast(rows.schema["_row"].dataType)
-    now = rows.select(DAY, KEY, F.col("_row").alias("now"), none.alias("before"))
-    before = rows.where(F.col("_next").isNotNull()).select(F.col("_next").alias(DAY), KEY, none.alias("now"), F.col("_row").alias("before"))
-    met = now.unionByName(before).groupBy(DAY, KEY).agg(F.first("now", True).alias("now"), F.first("before", True).alias("before"))
-    change = F.when(F.col("before").isNull(), "insert").when(F.col("now").isNull(), "delete").when(~F.col("now").eqNullSafe(F.col("before")), "update")
-    return met.withColumn("change", change).where(F.col("change").isNotNull()).select(DAY, KEY, "change", F.coalesce("now", "before").alias("_row")).select(
-        DAY, KEY, "change", "_row.*")
+    dates = days.select(DAY).distinct().select(DAY, F.lag(DAY).over(order).alias("_previous"), F.lead(DAY).over(order).alias("_next"))
+    of_player = Window.partitionBy(KEY).orderBy(DAY)
+    rows = day_rows.join(F.broadcast(dates), DAY).select(DAY, "_previous", "_next", KEY, F.struct(*ATTRIBUTES).alias("_row"))
+    beside = rows.withColumns({"_before": F.lag("_row").over(of_player), "_came": F.lag(DAY).over(of_player), "_goes": F.lead(DAY).over(of_player)})
+    stayed = F.coalesce(F.col("_came") == F.col("_previous"), F.lit(False))
+    here = F.when(~stayed, "insert").when(~F.col("_row").eqNullSafe(F.col("_before")), "update")
+    gone = F.when(F.col("_next").isNotNull() & ~F.col("_next").eqNullSafe(F.col("_goes")), "delete")
+    changes = F.filter(F.array(F.struct(F.col(DAY).alias("day"), here.alias("change")), F.struct(F.col("_next").alias("day"), gone.alias("change"))),
+                       lambda c: c["change"].isNotNull())
+    return beside.select(KEY, "_row", F.explode(changes).alias("_change")).select(F.col("_change.day").alias(DAY), KEY, "_change.change", "_row.*")
 
 
 _CHANGED = " OR ".join(f"n.{c} IS DISTINCT FROM b.{c}" for c in ATTRIBUTES)
@@ -182,7 +183,7 @@ def nation_value_restatements(roster: DataFrame) -> DataFrame:
     # Rows that arrive after the last day change nothing any more.
     last = days.agg(F.max(DAY)).scalar()
     lasting = totals.withColumn("_last", F.least(F.date_sub("until", 1), last)).where("day <= _last")
-    laid_out = lasting.select("nationality", "known", "final", F.explode(F.sequence("day", "_last")).alias(DAY)).join(days, DAY)
+    laid_out = lasting.select("nationality", "known", "final", F.explode(F.sequence("day", "_last")).alias(DAY)).join(F.broadcast(days), DAY)
     return laid_out.select(DAY, "nationality", F.col("known").cast("decimal(30,2)").alias("known_value"), F.col("final").cast("decimal(30,2)").alias("final_value"),
                            (F.col("final") - F.col("known")).cast("decimal(30,2)").alias("restatement"))
 

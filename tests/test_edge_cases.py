@@ -3,11 +3,12 @@ from decimal import Decimal
 
 import pytest
 
-from squadlens import schema
+from squadlens import jobs, schema
 from squadlens.functions.dates import batch_stamp, contract_end_year, parse_joined
 from squadlens.functions.money import parse_money
+from squadlens.operators.cleaning import conflicting_rows
 from squadlens.operators.graph import connected_components
-from squadlens.plans import ingest, models, reports
+from squadlens.plans import ingest, models, reports, validation
 from squadlens.session import scratch_folder
 from squadlens.sources import history
 
@@ -148,3 +149,20 @@ def test_components_of_a_long_chain(spark):
 
 def test_models_of_no_players_have_no_rows(spark):
     assert models.skill_clusters(roster_rows(spark, [])).count() == models.position_classifier(roster_rows(spark, [])).count() == 0
+
+
+def test_conflicts_and_changes_move_whole_rows_once(spark, tmp_path):
+    rows = roster_rows(spark, [{"rownum": 1, "club": "A"}, {"rownum": 1, "club": "B"}, {"rownum": 2, "snapshot_date": dt.date(2019, 1, 2)}])
+    rows.write.parquet(f"{tmp_path}/roster_snapshots.parquet")
+    changes = jobs.roster_change_feed(spark, str(tmp_path))
+    assert sorted((r["snapshot_date"].day, r["rownum"], r["change"], r["club"]) for r in changes.collect()) == [(1, 1, "insert", "A"), (2, 1, "delete", "A"), (2, 2, "insert", None)]
+    for found in (conflicting_rows(rows), jobs.roster_change_feed(spark, str(tmp_path))):
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert sum("Exchange hashpartitioning" in line and "rownum" in line for line in plan.splitlines()) == 1
+        assert "SortMergeJoin" not in plan
+
+
+def test_conflict_split_without_conflicts(spark, tmp_path):
+    rows = spark.createDataFrame([(1, 1, "a"), (1, 1, "a"), (1, None, "b"), (2, 1, "c")], "snapshot_date int, rownum int, club string")
+    accepted, conflicts = validation.write_conflict_split(rows, f"{tmp_path}/split")
+    assert sorted(map(tuple, accepted.collect())) == [(1, 1, "a"), (2, 1, "c")] and conflicts.count() == 0
