@@ -41,30 +41,26 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     return text.join(first, FILE).select(FILE, number.cast("bigint").alias(LINE_NO), LINE)
 
 
-def split_fields(line: Column) -> Column:
-    """Array of a CSV line's fields, unquoted; empty fields become null."""
-    raw = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(FIELD_PATTERN), 1)
+# The columns of a parsed line are written as SQL text. Built call by call they take seconds
+# for each plan, which a stream would spend on every micro-batch.
 
-    def unquote(f: Column) -> Column:
-        quoted = f.startswith('"') & f.endswith('"') & (F.length(f) >= 2)
-        inner = f.substr(F.lit(2), F.length(f) - 2)
-        return (
-            F.when((f == "") | (f == '""'), F.lit(None).cast("string"))
-            .when(quoted, F.regexp_replace(inner, '""', '"'))
-            .otherwise(f)
-        )
 
-    return F.transform(raw, unquote)
+def split_fields(line: str) -> Column:
+    """Array of the fields of the CSV line in a column, unquoted; empty fields become null."""
+    return F.expr(f"""transform(regexp_extract_all(concat(',', {line}), r'{FIELD_PATTERN}', 1), f -> case
+        when f = '' or f = '""' then null
+        when startswith(f, '"') and endswith(f, '"') and length(f) >= 2 then regexp_replace(substr(f, 2, length(f) - 2), '""', '"')
+        else f end)""")
 
 
-def feed_name(header_cell: Column) -> Column:
-    """Feed header name to roster column name: `Preferred Foot` -> preferred_foot,
+def feed_names(header: str) -> Column:
+    """The feed header names in a column to roster column names: `Preferred Foot` -> preferred_foot,
     `FKAccuracy` -> fk_accuracy, `GKReflexes` -> gk_reflexes; a blank cell is rownum."""
-    c = F.trim(F.coalesce(header_cell, F.lit("")))
-    c = F.regexp_replace(c, r"([a-z0-9])([A-Z])", "$1_$2")
-    c = F.regexp_replace(c, r"([A-Z]+)([A-Z][a-z])", "$1_$2")
-    c = F.lower(F.regexp_replace(c, r"[\s_]+", "_"))
-    return F.when(c == "", F.lit("rownum")).otherwise(c)
+    name = "trim(coalesce(cell, ''))"
+    name = f"regexp_replace({name}, r'([a-z0-9])([A-Z])', '$1_$2')"
+    name = f"regexp_replace({name}, r'([A-Z]+)([A-Z][a-z])', '$1_$2')"
+    name = f"lower(regexp_replace({name}, r'[\s_]+', '_'))"
+    return F.expr(f"transform({header}, cell -> coalesce(nullif({name}, ''), 'rownum'))")
 
 
 def headers(lines: DataFrame) -> DataFrame:
@@ -76,39 +72,45 @@ def headers(lines: DataFrame) -> DataFrame:
     first = lines.where(F.col(LINE_NO) == 1).select(
         FILE, F.regexp_replace(F.col(LINE), f"^{BOM}", "").alias("_h")
     )
-    named = first.select(FILE, F.transform(split_fields(F.col("_h")), feed_name).alias("_header"))
-    idx = F.array(*[F.array_position(F.col("_header"), F.lit(c)).cast("int") for c in schema.FEED_COLUMNS])
+    named = first.select(FILE, split_fields("_h").alias("_cells")).select(FILE, feed_names("_cells").alias("_header"))
+    columns = ", ".join(f"'{c}'" for c in schema.FEED_COLUMNS)
+    idx = F.expr(f"transform(array({columns}), c -> cast(array_position(_header, c) as int))")
     return named.select(FILE, F.size("_header").alias("_width"), idx.alias("_idx"))
 
 
-def bound_lines(lines: DataFrame) -> DataFrame:
-    """Non-empty data lines with their fields, their file's header and a well-formed flag."""
+def bound_lines(lines: DataFrame, how: str = "inner") -> DataFrame:
+    """Non-empty data lines with their fields, their file's header and a well-formed flag.
+
+    Lines of files without a header are left out, or have a null flag if `how` is `left`.
+    """
     data = lines.where((F.col(LINE_NO) > 1) & (F.col(LINE) != "")).select(
-        FILE, LINE_NO, LINE, split_fields(F.col(LINE)).alias("_fields")
+        FILE, LINE_NO, LINE, split_fields(LINE).alias("_fields")
     )
     # A header is one short row, so a file with very many lines stays in the tasks that read it.
-    joined = data.join(F.broadcast(headers(lines)), FILE, "inner")
+    joined = data.join(F.broadcast(headers(lines)), FILE, how)
     return joined.withColumn("_well_formed", F.size("_fields") == F.col("_width"))
 
 
-def _field(name: str) -> Column:
-    pos = F.col("_idx")[schema.FEED_COLUMNS.index(name)]
-    return F.when(pos > 0, F.try_element_at(F.col("_fields"), pos))
+def _field(name: str) -> str:
+    pos = f"_idx[{schema.FEED_COLUMNS.index(name)}]"
+    return f"if({pos} > 0, try_element_at(_fields, {pos}), null)"
 
 
-def _typed(name: str, text: Column) -> Column:
-    t = schema.FEED_TYPES[name]
+def _typed(name: str) -> str:
+    text, t = _field(name), schema.FEED_TYPES[name]
     if isinstance(t, T.StringType):
         return text
-    return F.when(text.rlike(INTEGER_TEXT), text.try_cast(t))
+    return f"if({text} rlike r'{INTEGER_TEXT}', try_cast({text} as {t.simpleString()}), null)"
 
 
-def typed_lines(lines: DataFrame) -> DataFrame:
-    """Non-empty data lines as typed roster columns with a well-formed flag; malformed ones keep their text."""
-    malformed = ~F.col("_well_formed")
-    return bound_lines(lines).select(
-        FILE, LINE_NO, *[_typed(c, _field(c)).alias(c) for c in schema.FEED_COLUMNS], "_well_formed",
-        F.when(malformed, F.col(LINE)).alias(LINE), F.size("_fields").alias("fields"), F.col("_width").alias("header_fields"))
+def typed_lines(lines: DataFrame, how: str = "inner") -> DataFrame:
+    """Non-empty data lines as typed roster columns with a well-formed flag; all but well-formed ones keep their text.
+
+    `how` is that of `bound_lines`.
+    """
+    return bound_lines(lines, how).selectExpr(
+        FILE, LINE_NO, *[f"{_typed(c)} as {c}" for c in schema.FEED_COLUMNS], "_well_formed",
+        f"if(_well_formed, null, {LINE}) as {LINE}", "size(_fields) as fields", "_width as header_fields")
 
 
 def parse_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -131,7 +133,7 @@ def scan_strings(lines: DataFrame) -> DataFrame:
     Short lines leave trailing columns null, extra fields are dropped, and
     columns a file lacks are null.
     """
-    return bound_lines(lines).select(FILE, LINE_NO, *[_field(c).alias(c) for c in schema.FEED_COLUMNS])
+    return bound_lines(lines).selectExpr(FILE, LINE_NO, *[f"{_field(c)} as {c}" for c in schema.FEED_COLUMNS])
 
 
 NUMBER_TEXT = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?\z"

@@ -112,27 +112,22 @@ def daily_counts_now(spark: SparkSession, work: str) -> DataFrame:
 def parse_line_stream(spark: SparkSession, source: str, work: str, files_per_trigger: int = 1) -> DataFrame:
     """Parse raw CSV lines as they stream in; a file's header may come in an earlier batch.
 
-    Headers seen so far are kept per batch; data lines of files whose header
-    has not arrived wait in a pending set and are parsed once it does.
-    Malformed lines go to their own folder.
+    A micro-batch writes all it has in one go, in a folder for each kind: headers, parsed
+    lines, malformed lines, and lines that wait as their file's header has not arrived.
     """
-    headers_root, pending_root = f"{work}/headers", f"{work}/pending"
-    parsed_root, bad_root = f"{work}/parsed", f"{work}/malformed"
+    root = f"{work}/lines"
 
     def handle(batch: DataFrame, b: int) -> None:
-        write_for_batch(batch.where(F.col("line_no") == 1), headers_root, b)
-        header_lines = read_batches(spark, headers_root, LINES_SCHEMA, before=b + 1)
+        header_lines = read_batches(spark, root, LINES_SCHEMA, before=b, part="kind=header")
         # Each batch hands on all lines that still wait, so only the last set is read.
-        waiting = read_batches(spark, pending_root, LINES_SCHEMA, before=b, since=b - 1)
-        candidates = batch.where(F.col("line_no") > 1).unionByName(waiting)
-        good, bad = csv_lines.parse_lines(header_lines.unionByName(candidates))
-        write_for_batch(good, parsed_root, b)
-        write_for_batch(bad, bad_root, b)
-        known = header_lines.select("source_file").distinct()
-        write_for_batch(candidates.join(known, "source_file", "left_anti"), pending_root, b)
+        waiting = read_batches(spark, root, LINES_SCHEMA, before=b, since=b - 1, part="kind=waiting")
+        typed = csv_lines.typed_lines(header_lines.unionByName(batch).unionByName(waiting), "left")
+        kind = F.when(F.col("_well_formed"), "parsed").when(~F.col("_well_formed"), "malformed").otherwise("waiting")
+        headers = batch.where(F.col("line_no") == 1).withColumn("kind", F.lit("header"))
+        write_for_batch(typed.withColumn("kind", kind).drop("_well_formed").unionByName(headers, allowMissingColumns=True), root, b, "kind")
 
     run_until_caught_up(lines_stream(spark, source, files_per_trigger), f"{work}/checkpoint", handle, "append")
-    return read_batches(spark, parsed_root, csv_parse_schema())
+    return read_batches(spark, root, csv_parse_schema(), part="kind=parsed")
 
 
 def csv_parse_schema() -> T.StructType:
