@@ -59,7 +59,7 @@ def feed_names(header: str) -> Column:
     name = "trim(coalesce(cell, ''))"
     name = f"regexp_replace({name}, r'([a-z0-9])([A-Z])', '$1_$2')"
     name = f"regexp_replace({name}, r'([A-Z]+)([A-Z][a-z])', '$1_$2')"
-    name = f"lower(regexp_replace({name}, r'[\s_]+', '_'))"
+    name = rf"lower(regexp_replace({name}, r'[\s_]+', '_'))"
     return F.expr(f"transform({header}, cell -> coalesce(nullif({name}, ''), 'rownum'))")
 
 
