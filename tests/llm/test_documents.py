@@ -5,6 +5,7 @@ import math
 import zlib
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -99,6 +100,18 @@ def test_near_duplicates_equal_brute_force(make_docs, odd_docs):
     assert shingle_join.drop_near_copies(odd_docs).count() == odd_docs.count() - 1
 
 
+def test_a_large_group_of_near_copies_is_linked_through_few_leaders():
+    base = [f"t{n}" for n in range(150)]
+    # Made up for the test: most texts have a word or two of their own.
+    texts = [" ".join(f"own{k}" if n in {k * 7 % 150, k * 31 % 150} and k % 4 else w for n, w in enumerate(base)) + f" end{k}" for k in range(400)]
+    sets = list(shingle_join.shingle_sets(pa.array(texts)))
+    rows = pa.table({"key": [1] * 400, "class": range(400), "shingles": pa.array([x.view("int64") for x in sets], pa.list_(pa.int64()))})
+    links = [(r["src"], r["dst"]) for b in shingle_join._to_leaders(iter(rows.to_batches(max_chunksize=64))) for r in b.to_pylist()]
+    assert 399 <= len(links) <= 400 * shingle_join.LEADERS and len({dst for _, dst in links}) >= 399
+    plain = [set(x.tolist()) for x in sets]
+    assert all(100 * len(plain[a] & plain[b]) >= 75 * len(plain[a] | plain[b]) for a, b in links)
+
+
 def test_mix_comes_near_its_targets(make_docs, odd_docs):
     sizes = {"a": 900, "b": 300, "c": 60, None: 240}
     docs = make_docs([(i, "w " * (1 + i % 9), source) for i, source in enumerate(s for s, n in sizes.items() for _ in range(n))])
