@@ -112,6 +112,18 @@ def test_a_large_group_of_near_copies_is_linked_through_few_leaders():
     assert all(100 * len(plain[a] & plain[b]) >= 75 * len(plain[a] | plain[b]) for a, b in links)
 
 
+def test_long_texts_that_share_half_are_ruled_out_by_their_parities(spark):
+    words = [f"w{n}" for n in range(9000)]
+    # Made up for the test: the first text, one with a few words changed, a shorter part of it, and one that shares half of it.
+    texts = [words[:3000], words[:2900] + words[8000:8100], words[:2300], words[:1500] + words[5000:6500]]
+    sets = list(shingle_join.shingle_sets(pa.array([" ".join(t) for t in texts])))
+    rows = spark.createDataFrame([(k, len(x), shingle_join.long_parities(x).tolist()) for k, x in enumerate(sets)], "id int, n long, bits array<long>")
+    first = rows.where("id = 0").select(F.col("n").alias("m"), F.col("bits").alias("others"))
+    for n, a, m, b in (("n", "bits", "m", "others"), ("m", "others", "n", "bits")):
+        likely = rows.crossJoin(first).where(shingle_join.may_be_linked(*map(F.col, (n, a, m, b))))
+        assert sorted(r["id"] for r in likely.collect()) == [0, 1, 2]
+
+
 def test_mix_comes_near_its_targets(make_docs, odd_docs):
     sizes = {"a": 900, "b": 300, "c": 60, None: 240}
     docs = make_docs([(i, "w " * (1 + i % 9), source) for i, source in enumerate(s for s, n in sizes.items() for _ in range(n))])
